@@ -1,0 +1,4 @@
+-- Each customer's newest credit profile, cleaned.
+SELECT * FROM cleaned_financial_versions
+WHERE customer_id IS NOT NULL
+QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY customer_id)
