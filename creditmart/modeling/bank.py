@@ -96,7 +96,7 @@ class ModelBank:
         folders = [
             self._part(name, "card").folder(self._revision(name)) for name in names or self.names()
         ]
-        return self.spark.read.schema(CARD_SCHEMA).parquet(*folders)
+        return self.spark.read.load(folders, "parquet", CARD_SCHEMA)
 
     def _revision(self, name: str) -> int:
         revision = self._part(name, "card").newest()

@@ -1,20 +1,19 @@
 """The default model: gradient-boosted trees over standardised clickstream measures."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.modeling.dataset import SEED
 from creditmart.modeling.scaling import Scaler
 from creditmart.schemas import MEASURES
-from creditmart.session import literal_table, run_concurrently
+from creditmart.session import checkpoint, run_concurrently
 
 # Every level of every tree is one pass over the examples. Below the first size a partition costs
 # more to schedule than to scan; the second keeps a partition well inside an executor's memory.
@@ -50,16 +49,18 @@ class DefaultModel:
 
 @dataclass(frozen=True)
 class Examples:
-    """Train rows as cached `label`, `fold` and `features`, ready for any number of fits."""
+    """Train rows as `label`, `fold` and `features`, stored for any number of fits."""
 
     scaler: Scaler
     vectors: DataFrame
     row_count: int
 
 
-@contextmanager
-def prepare_examples(train: DataFrame, features: Sequence[str] = MEASURES) -> Iterator[Examples]:
-    """Fit a scaler on `train` and keep the scaled rows cached while the block runs."""
+def prepare_examples(train: DataFrame, features: Sequence[str] = MEASURES) -> Examples:
+    """Fit a scaler on `train` and checkpoint the scaled rows.
+
+    Boosting runs hundreds of stages, each of which would otherwise carry the whole lineage.
+    """
     spark = train.sparkSession
     row_count, scaler = run_concurrently(spark, train.count, partial(Scaler.fit, train, features))
     if not row_count:
@@ -71,16 +72,12 @@ def prepare_examples(train: DataFrame, features: Sequence[str] = MEASURES) -> It
     # Row sampling goes by position, so rows are laid out by content to make a fit repeatable.
     # The source partition joins the shuffle key to spread many copies of one row.
     vectors = (
-        train.withColumn("_content", F.xxhash64("*"))
-        .repartition(partitions, "_content", F.spark_partition_id())
+        train.withColumns({"_content": F.xxhash64("*"), "_origin": F.spark_partition_id()})
+        .repartition(partitions, "_content", "_origin")
         .sortWithinPartitions("_content")
         .select("label", "fold", scaler.vector().alias("features"))
-        .persist()
     )
-    try:
-        yield Examples(scaler, vectors, row_count)
-    finally:
-        vectors.unpersist()
+    return Examples(scaler, checkpoint(vectors), row_count)
 
 
 def fit_trees(vectors: DataFrame, setting: Setting, seed: int = SEED) -> GBTClassificationModel:
@@ -111,8 +108,8 @@ def predict(trees: GBTClassificationModel, vectors: DataFrame, output: str) -> D
 
 def train_gbt(train: DataFrame, setting: Setting = Setting(), seed: int = SEED) -> DefaultModel:
     """Fit scaler and trees on the train rows of a split."""
-    with prepare_examples(train) as examples:
-        return DefaultModel(examples.scaler, fit_trees(examples.vectors, setting, seed))
+    examples = prepare_examples(train)
+    return DefaultModel(examples.scaler, fit_trees(examples.vectors, setting, seed))
 
 
 def batch_score(clicks: DataFrame, model: DefaultModel, model_name: str) -> DataFrame:
@@ -120,26 +117,3 @@ def batch_score(clicks: DataFrame, model: DefaultModel, model_name: str) -> Data
     return model.score(clicks, "model_predictions").select(
         "customer_id", "snapshot_date", F.lit(model_name).alias("model_name"), "model_predictions"
     )
-
-
-def loss_curve(model: DefaultModel, split: DataFrame) -> DataFrame:
-    """Each split's mean log loss after every number of trees, in one pass over its rows."""
-    vectors = split.select("split_name", "label", model.scaler.vector().alias("features"))
-
-    def curve(name: str, row_count: int) -> list[tuple]:
-        deviances = model.trees.evaluateEachIteration(vectors.where(F.col("split_name") == name))
-        # MLlib reports the deviance, which is twice the log loss.
-        return [(name, trees, row_count, value / 2) for trees, value in enumerate(deviances, 1)]
-
-    sizes = split.groupBy("split_name").count().collect()
-    points = [point for name, row_count in sizes for point in curve(name, row_count)]
-    schema = "split_name string, tree_count int, row_count bigint, log_loss double"
-    return literal_table(split.sparkSession, points, schema)
-
-
-def rank_features(spark: SparkSession, model: DefaultModel) -> DataFrame:
-    """Each feature's share of the gain from all splits, ranked; ties keep the features' order."""
-    shares = zip(model.scaler.features, model.trees.featureImportances.toArray().tolist())
-    ranked = sorted(shares, key=lambda share: -share[1])
-    rows = [(name, share, rank) for rank, (name, share) in enumerate(ranked, 1)]
-    return literal_table(spark, rows, "feature_name string, importance double, rank_no int")

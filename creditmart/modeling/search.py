@@ -28,7 +28,6 @@ SEARCH_SPACE = {
     "row_share": (0.6, 0.8),
     "column_share": (0.6, 0.8),
     "min_leaf_weight": (1, 3, 5),
-    "min_split_gain": (0.0, 0.001),
 }
 
 SETTING_SCHEMA = (
@@ -63,22 +62,22 @@ def random_search_cv(
     """Score each setting on every fold of `train`, fitted on the others, and refit the best.
 
     A fold that lacks either label has no score and is left out of the mean. Ties go to the
-    earliest trial. All fits share one cached copy of the rows.
+    earliest trial. All fits share one prepared copy of the rows.
     """
     if not settings:
         raise ValueError("there are no settings to search")
     spark = train.sparkSession
-    with prepare_examples(train) as examples:
-        usable = _usable_folds(examples.vectors)
-        fits = [
-            partial(_fold_score, examples.vectors, setting, fold, metric)
-            for setting in settings
-            for fold in usable
-        ]
-        results = iter(run_concurrently(spark, *fits, at_once=fits_at_once))
-        scores = [fmean(next(results) for _ in usable) if usable else None for _ in settings]
-        best = scores.index(max(scores)) if usable else 0
-        model = DefaultModel(examples.scaler, fit_trees(examples.vectors, settings[best]))
+    examples = prepare_examples(train)
+    folds = _usable_folds(examples.vectors)
+    fits = [
+        partial(_fold_score, examples.vectors, setting, fold, metric)
+        for setting in settings
+        for fold in folds
+    ]
+    results = iter(run_concurrently(spark, *fits, at_once=fits_at_once))
+    scores = [fmean(next(results) for _ in folds) if folds else None for _ in settings]
+    best = scores.index(max(scores)) if folds else 0
+    model = DefaultModel(examples.scaler, fit_trees(examples.vectors, settings[best]))
 
     rows = [
         (index + 1, *astuple(setting), examples.row_count, score, int(index == best))

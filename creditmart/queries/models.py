@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from creditmart.datamart import Datamart
 from creditmart.jobs import training
 from creditmart.jobs.scoring import score_dates
-from creditmart.modeling import boosting, dataset, evaluation
+from creditmart.modeling import boosting, dataset, diagnostics, evaluation
 from creditmart.modeling.logistic import odds_ratios
 from creditmart.modeling.scaling import Scaler
 from creditmart.modeling.search import draw_settings, random_search_cv
@@ -62,13 +62,13 @@ def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's log loss on each split, tree by tree."""
     split, model = _fitted(spark, data_dir)
-    return boosting.loss_curve(model, split)
+    return diagnostics.loss_curve(model, split)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clickstream measures, ranked by how much the model relies on them."""
-    _, model = _fitted(spark, data_dir)
-    return boosting.rank_features(spark, model)
+    split, model = _fitted(spark, data_dir)
+    return diagnostics.feature_importance(model, dataset.train_rows(split))
 
 
 def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
