@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from creditmart.analysis.profiling import NUMBER_TEXT_COLUMNS, Tables, per_table
+from creditmart.analysis.profiling import NUMBER_TEXT_COLUMNS, Tables
 from creditmart.features.attributes import FALLBACK_AGE, OLDEST_AGE, YOUNGEST_AGE
-from creditmart.functions.common import add_up, finite, flag, zero_if_null
+from creditmart.functions.common import add_up, flag, zero_if_null
 from creditmart.functions.parsing import parse_integer
 from creditmart.operators.cleaning import SKETCH_ACCURACY, conform
-from creditmart.operators.columns import feature_names, select_features
-from creditmart.operators.filters import filter_date_range, filter_present
+from creditmart.operators.columns import feature_names, melt, name_at, union_all
+from creditmart.operators.filters import filter_date_range
 from creditmart.operators.ranks import values_at_ranks
 from creditmart.schemas import DOUBLE, schema_of
 
@@ -29,32 +29,33 @@ def histograms(tables: Tables, bins: int = 30) -> DataFrame:
 
     The last bin includes its upper end. A constant column spans its value plus and minus a half.
     """
-
-    def numbers(rows: DataFrame) -> DataFrame:
+    owners, names, cells = [], [], []
+    for table_name, rows in tables.items():
         numeric = (*feature_names(rows, data_type=NumericType), *NUMBER_TEXT_COLUMNS)
         schema = schema_of(**{name: DOUBLE for name in rows.columns if name in numeric})
-        return conform(rows, schema).unpivot([], None, "column_name", "value")
+        cells.append(melt(conform(rows, schema), [], schema.names, first_no=len(names)))
+        owners += [table_name] * len(schema)
+        names += schema.names
 
-    column = ["table_name", "column_name"]
-    values = per_table(tables, numbers).where(finite(F.col("value")).isNotNull())
+    values = union_all(cells).where(F.abs("value") < float("inf"))
     padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    bounds = values.groupBy(*column).agg(
+    bounds = values.groupBy("column_no").agg(
         (F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high")
     )
-
-    low, width = F.col("low"), F.col("high") - F.col("low")
+    low, width, bin_no = F.col("low"), F.col("high") - F.col("low"), F.col("bin_no")
     position = F.floor(F.try_divide(bins * (F.col("value") - low), width))
     # One row of bounds per column.
     filled_bins = (
-        values.join(F.broadcast(bounds), column)
-        .groupBy(*column, "low", "high", F.least(position, F.lit(bins - 1)).alias("bin_no"))
-        .count()
-        .groupBy(*column, "low", "high")
+        values.join(F.broadcast(bounds), "column_no")
+        .groupBy("column_no", F.least(position, F.lit(bins - 1)).alias("bin_no"))
+        .agg(F.count("*").alias("count"), F.first("low").alias("low"), F.first("high").alias("high"))
+        .groupBy("column_no", "low", "high")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"))
     )
-    bin_no = F.col("bin_no")
-    return filled_bins.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
-        *column,
+    every_bin = F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))
+    return filled_bins.withColumn("bin_no", every_bin).select(
+        name_at(owners).alias("table_name"),
+        name_at(names).alias("column_name"),
         bin_no,
         (low + bin_no * width / bins).alias("bin_low"),
         (low + (bin_no + 1) * width / bins).alias("bin_high"),
@@ -149,50 +150,45 @@ def population_stability(
     Bins are cut at the baseline's exact quantiles, with one more bin for nulls. The index is null
     for a column without any baseline value.
     """
-    values = select_features(rows, ["snapshot_date", *columns]).unpivot(
-        "snapshot_date", None, "feature_name", "value"
-    )
+    values = melt(rows, ["snapshot_date"], columns)
     cuts = values_at_ranks(
         filter_date_range(values, baseline_start, baseline_end),
         F.col("value"),
-        ["feature_name"],
+        ["column_no"],
         lambda n: [F.ceil(step * n / bins) for step in range(1, bins)],
     )
     cuts_below = add_up(flag(F.col("picked")[index] < F.col("value")) for index in range(bins - 1))
     bin_no = F.when(F.col("value").isNull(), bins).otherwise(cuts_below)
-    in_bin = [f"bin_{number}" for number in range(bins + 1)]
-    # One row of cut points per column, and below it one row of counts per column and date.
+    month = ["column_no", "snapshot_date"]
+    # One row of cut points per column; from here on, one row per column, date and bin.
     counts = (
-        filter_present(values, "snapshot_date")
-        .join(F.broadcast(cuts), "feature_name", "left")
-        .groupBy("feature_name", "snapshot_date", "value_count", bin_no.alias("bin_no"))
+        values.join(F.broadcast(cuts), "column_no", "left")
+        .groupBy(*month, bin_no.alias("bin_no"))
         .count()
-        .groupBy("feature_name", "snapshot_date", "value_count")
+        .groupBy(*month)
         .agg(
             F.sum("count").alias("row_count"),
-            *(
-                F.sum(F.col("count") * flag(F.col("bin_no") == number)).alias(name)
-                for number, name in enumerate(in_bin)
-            ),
+            F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"),
         )
+        .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins))))
+        .withColumn("count", zero_if_null(F.col("counts")[F.col("bin_no")]))
     )
 
-    in_baseline = F.col("snapshot_date").between(baseline_start, baseline_end)
-    all_dates = Window.partitionBy("feature_name")
-    baseline = {
-        name: F.sum(F.when(in_baseline, F.col(name))).over(all_dates)
-        for name in ("row_count", *in_bin)
-    }
-
-    def divergence(name: str) -> Column:
-        actual = F.greatest(F.col(name) / F.col("row_count"), F.lit(LEAST_BIN_SHARE))
-        expected = F.greatest(baseline[name] / baseline["row_count"], F.lit(LEAST_BIN_SHARE))
-        return (actual - expected) * F.ln(actual / expected)
-
-    return counts.select(
-        "feature_name",
-        "snapshot_date",
-        "row_count",
-        F.col(in_bin[-1]).alias("missing_count"),
-        F.when(F.col("value_count") > 0, add_up(map(divergence, in_bin))).alias("psi"),
+    in_baseline = F.col("count") * flag(F.col("snapshot_date").between(baseline_start, baseline_end))
+    column, is_null_bin = Window.partitionBy("column_no"), flag(F.col("bin_no") == bins)
+    baseline_share = F.try_divide(
+        F.sum(in_baseline).over(column.orderBy("bin_no").rangeBetween(0, 0)),
+        F.sum(in_baseline).over(column),
+    )
+    shares = counts.withColumns(
+        {
+            "actual": F.greatest(F.col("count") / F.col("row_count"), F.lit(LEAST_BIN_SHARE)),
+            "expected": F.greatest(baseline_share, F.lit(LEAST_BIN_SHARE)),
+            "has_baseline": F.sum(in_baseline * (1 - is_null_bin)).over(column) > 0,
+        }
+    )
+    actual, expected = F.col("actual"), F.col("expected")
+    divergence = F.when(F.col("has_baseline"), (actual - expected) * F.ln(actual / expected))
+    return shares.groupBy(name_at(columns).alias("feature_name"), "snapshot_date", "row_count").agg(
+        F.sum(F.col("count") * is_null_bin).alias("missing_count"), F.sum(divergence).alias("psi")
     )

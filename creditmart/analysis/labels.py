@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditmart.features.loans import DEFAULT_DPD, DEFAULT_MOB, is_delinquent, label_name
 from creditmart.functions.common import add_up, first_match, flag, zero_if_null
-from creditmart.modeling.evaluation import auc_gini
+from creditmart.modeling.evaluation import auc_per_score
 from creditmart.operators.cleaning import conform
 from creditmart.operators.filters import filter_matured_loans, filter_present
 from creditmart.plans import silver
@@ -193,10 +193,5 @@ def default_rate_by_segment(
 
 def profile_score_auc(labels: DataFrame, profiles: DataFrame, scores: Sequence[str]) -> DataFrame:
     """Per date: how well each of the profiles' `scores` ranks defaults above other loans."""
-    scored = (
-        label_counts(labels)
-        .join(by_customer_month(profiles, scores), list(CUSTOMER_MONTH), "left")
-        .unpivot(["snapshot_date", "label_rows", "bad_rows"], list(scores), "score_name", "score")
-    )
-    by = ["snapshot_date", "score_name"]
-    return auc_gini(scored, by, "score", label="bad_rows", weight="label_rows")
+    scored = label_counts(labels).join(by_customer_month(profiles, scores), [*CUSTOMER_MONTH], "left")
+    return auc_per_score(scored, "snapshot_date", scores, label="bad_rows", weight="label_rows")

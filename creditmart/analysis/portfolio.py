@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from creditmart.features.loans import DEFAULT_DPD, is_delinquent
 from creditmart.functions.common import first_match, zero_if_null
+from creditmart.operators.columns import name_at
 from creditmart.operators.filters import filter_present
 from creditmart.schemas import LEDGER
 
@@ -56,15 +57,14 @@ def vintage_curves(loans: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
 def roll_rates(loans: DataFrame) -> DataFrame:
     """Per date: how many loans moved between each two buckets, and their share of the first."""
     moves = filter_present(_bucket_moves(loans), "origin")
-    names = F.lit(list(DPD_BUCKETS))
     moves_out = F.sum("count").over(Window.partitionBy("snapshot_date", "origin"))
     return (
         moves.groupBy("snapshot_date", "origin", "bucket")
         .count()
         .select(
             "snapshot_date",
-            F.get(names, "origin").alias("from_bucket"),
-            F.get(names, "bucket").alias("to_bucket"),
+            name_at(DPD_BUCKETS, "origin").alias("from_bucket"),
+            name_at(DPD_BUCKETS, "bucket").alias("to_bucket"),
             F.col("count").alias("loan_count"),
             (F.col("count") / moves_out).alias("roll_rate"),
         )

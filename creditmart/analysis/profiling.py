@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 from creditmart.functions.common import date_array, flag, zero_if_null
 from creditmart.functions.parsing import parse_date, parse_income, parse_number
 from creditmart.operators.cleaning import enforce_schema, normalize_missing
-from creditmart.operators.columns import feature_names, select_features, union_all
+from creditmart.operators.columns import feature_names, melt, name_at, union_all
 from creditmart.schemas import DATE, FINANCIAL_NUMBERS, amend
 
 Tables = Mapping[str, DataFrame]
@@ -45,7 +45,7 @@ def table_profile(tables: Tables) -> DataFrame:
         return size.select("row_count", F.posexplode(F.lit(list(names)))).select(
             F.col("col").alias("column_name"),
             (F.col("pos") + 1).alias("column_no"),
-            F.get(F.lit(list(types)), "pos").alias("data_type"),
+            name_at(types, "pos").alias("data_type"),
             "row_count",
             F.lit(len(names)).alias("column_count"),
         )
@@ -83,9 +83,11 @@ def top_values(tables: Tables, k: int = 10) -> DataFrame:
     """The `k` most frequent values of every text column. Missing counts as one value, null."""
 
     def frequencies(rows: DataFrame) -> DataFrame:
-        texts = normalize_missing(select_features(rows, feature_names(rows, data_type=StringType)))
-        cells = texts.unpivot([], None, "column_name", "value_text")
-        return cells.groupBy("column_name", "value_text").agg(F.count("*").alias("value_count"))
+        texts = feature_names(rows, data_type=StringType)
+        counts = melt(normalize_missing(rows), [], texts).groupBy("column_no", "value").count()
+        return counts.select(name_at(texts), "value", "count").toDF(
+            "column_name", "value_text", "value_count"
+        )
 
     # Spark keeps each task's own top k before this window's shuffle.
     by_frequency = Window.partitionBy("table_name", "column_name").orderBy(

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StringType
 
 from creditmart.features.loans import DEFAULT_MOB
 from creditmart.functions.common import zero_if_null
-from creditmart.operators.columns import feature_names, select_features, union_all
+from creditmart.operators.columns import feature_names, melt, name_at, select_features, union_all
 from creditmart.operators.filters import filter_present
 from creditmart.plans.gold import CUSTOMER_MONTH, join_features_labels
 from creditmart.session import literal_table
@@ -101,9 +101,8 @@ def label_correlations(labelled: DataFrame) -> DataFrame:
     names = feature_names(labelled, data_type=DoubleType)
     value = F.col("value")
     classes = (
-        select_features(labelled, ["label", *names])
-        .unpivot("label", None, "feature_name", "value")
-        .groupBy("feature_name", "label")
+        melt(labelled, ["label"], names)
+        .groupBy("column_no", "label")
         .agg(
             F.count(value).alias("n"),
             F.avg(value).alias("mean"),
@@ -112,13 +111,11 @@ def label_correlations(labelled: DataFrame) -> DataFrame:
             F.max(value).alias("greatest"),
         )
     )
-    every_name = labelled.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(names)).alias("feature_name")
-    )
+    every_column = literal_table(labelled.sparkSession, zip(range(len(names))), "column_no int")
     is_bad = F.col("label") == 1
     moments = (
-        union_all([classes, every_name])
-        .groupBy("feature_name")
+        union_all([classes, every_column])
+        .groupBy("column_no")
         .agg(
             zero_if_null(F.sum("n")).alias("row_count"),
             F.try_divide(F.sum(F.when(is_bad, F.col("n"))), F.sum("n")).alias("bad_share"),
@@ -133,7 +130,7 @@ def label_correlations(labelled: DataFrame) -> DataFrame:
     between = (F.col("mean_bad") - F.col("mean_good")) * F.sqrt(share * (1 - share))
     correlation = F.try_divide(between, F.hypot(between, F.sqrt("within")))
     return moments.select(
-        "feature_name",
+        name_at(names).alias("feature_name"),
         "row_count",
         F.when(F.col("varies"), correlation).alias("correlation"),
         "mean_good",
@@ -151,34 +148,28 @@ def feature_summary(
     """
     value = F.col("value")
 
-    def summarise(data_type: type, cast: str, default: object, **figures) -> DataFrame:
+    def summarise(data_type: type, default: object, **figures: Column) -> DataFrame:
         names = [name for name in feature_names(store, data_type=data_type) if name not in ids]
-        typed = store.selectExpr(
-            "snapshot_date", *(f"CAST(`{name}` AS {cast}) AS `{name}`" for name in names)
-        )
         informative_on = F.when(value != default, F.col("snapshot_date"))
-        cells = typed.unpivot("snapshot_date", None, "feature_name", "value")
-        return cells.groupBy("feature_name").agg(
+        columns = melt(store, ["snapshot_date"], names).groupBy("column_no")
+        summary = columns.agg(
             F.count("*").alias("row_count"),
             (1 - F.count(informative_on) / F.count("*")).alias("default_share"),
             F.min(informative_on).alias("first_date"),
             F.max(informative_on).alias("last_date"),
             *(figure.alias(name) for name, figure in figures.items()),
         )
+        types = [store.schema[name].dataType.simpleString() for name in names]
+        described = (name_at(names).alias("feature_name"), name_at(types).alias("data_type"))
+        return summary.select(*described, "*").drop("column_no")
 
     numbers = summarise(
         NumericType,
-        "double",
         0,
         min_value=F.min(value),
         mean_value=F.avg(value),
         max_value=F.max(value),
         std_value=F.stddev_pop(value),
     )
-    texts = summarise(
-        StringType, "string", unknown, category_count=F.hll_sketch_estimate(F.hll_sketch_agg(value))
-    )
-    names, types = zip(*store.dtypes)
-    data_type = F.map_from_arrays(F.lit(list(names)), F.lit(list(types)))[F.col("feature_name")]
-    summary = union_all([numbers, texts])
-    return summary.select("feature_name", data_type.alias("data_type"), *summary.columns[1:])
+    categories = F.hll_sketch_estimate(F.hll_sketch_agg(value))
+    return union_all([numbers, summarise(StringType, unknown, category_estimate=categories)])

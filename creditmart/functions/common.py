@@ -38,11 +38,6 @@ def ratio(numerator: Column, divisor: Column, otherwise: float = 0.0) -> Column:
     return F.when(divisor > 0, numerator / divisor).otherwise(otherwise)
 
 
-def finite(value: Column) -> Column:
-    """`value`, with NaN and the infinities as null."""
-    return F.when(F.abs(value) < float("inf"), value)
-
-
 def next_month_start(day: Column | str) -> Column:
     """The first of the month after `day`."""
     return F.date_add(F.last_day(day), 1)

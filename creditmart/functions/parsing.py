@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^ *[+-]?\d+ *\z"
 DECIMAL_TEXT = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 ISO_DATE_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-MONTH_FIRST_DATE_TEXT = r"^(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
+MONTH_FIRST_DATE_TEXT = r"^\d\d?/\d\d?/(?!0000)\d{4}\z"
 
 
 def parse_number(text: Column) -> Column:
@@ -36,7 +36,8 @@ def parse_income(text: Column, lenient: bool = False) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real day written yyyy-MM-dd or M/d/yyyy."""
-    year_first = F.regexp_replace(text, MONTH_FIRST_DATE_TEXT, "$3-$1-$2")
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_first = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
     return (
         F.when(text.rlike(ISO_DATE_TEXT), text)
         .when(text.rlike(MONTH_FIRST_DATE_TEXT), year_first)

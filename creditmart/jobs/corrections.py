@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from creditmart.datamart import Datamart
 from creditmart.functions.common import first_match
 from creditmart.operators.cleaning import conform, enforce_schema
-from creditmart.operators.columns import select_features, union_all
+from creditmart.operators.columns import union_all
 from creditmart.operators.filters import filter_present
-from creditmart.operators.versions import newest_row
+from creditmart.operators.versions import latest_per_key
 from creditmart.schemas import LATE_LEDGER, LEDGER, LONG, TEXT, schema_of
 from creditmart.session import run_concurrently
 from creditmart.sources.appended import AppendTable
@@ -65,15 +65,10 @@ def _rewrite_dates(mart: Datamart, late: DataFrame, dates: Sequence[date]) -> No
 
 
 def _one_row_per_key(rows: DataFrame) -> DataFrame:
-    merged = rows.groupBy(*KEY).agg(
-        newest_row(rows.drop("change_type"), KEY, ["received_at"]).alias("row"),
-        F.bool_or(F.col("change_type") != "inserted").alias("was_loaded"),
-    )
-    change_type = first_match(
-        [(F.col("row.received_at").isNull(), "kept"), (F.col("was_loaded"), "updated")], "inserted"
-    )
-    flat = merged.select(*KEY, "row.*", change_type.alias("change_type"))
-    return select_features(flat, rows.columns)
+    never_late = F.count("received_at") == 0
+    was_loaded = F.bool_or(F.col("change_type") != "inserted")
+    change_type = first_match([(never_late, "kept"), (was_loaded, "updated")], "inserted")
+    return latest_per_key(rows, KEY, ["received_at"], overall={"change_type": change_type})
 
 
 def _quarantine_keyless(mart: Datamart, delivered: DataFrame) -> None:

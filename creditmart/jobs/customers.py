@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from creditmart.datamart import Datamart
 from creditmart.operators.cleaning import conform
-from creditmart.operators.columns import select_features
 from creditmart.operators.filters import filter_present
-from creditmart.operators.versions import newest_row, version_intervals
+from creditmart.operators.versions import latest_per_key, version_intervals
 from creditmart.schemas import ATTRIBUTES
 
 
@@ -22,11 +21,8 @@ def upsert_attributes(mart: Datamart, load: DataFrame) -> None:
     if table.exists():
         loaded = versions.select("customer_id").distinct()
         rows = rows.unionByName(table.read().join(loaded, "customer_id", "left_semi"))
-    merged = rows.groupBy("customer_id").agg(
-        newest_row(versions, ["customer_id"], ["snapshot_date"]).alias("row"),
-        F.min("first_seen_date").alias("first_seen_date"),
-    )
-    table.upsert(select_features(merged.select("*", "row.*"), rows.columns))
+    first_seen = {"first_seen_date": F.min("first_seen_date")}
+    table.upsert(latest_per_key(rows, ["customer_id"], overall=first_seen))
 
 
 def store_attribute_history(mart: Datamart, attributes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditmart.functions.common import first_match, flag
 from creditmart.modeling.dataset import TrainingWindow
+from creditmart.operators.columns import melt, name_at
 from creditmart.operators.ranks import ordered_slices, rank_bands, total_before
 from creditmart.plans.gold import CUSTOMER_MONTH, label_counts
 
@@ -54,6 +55,16 @@ def auc_gini(
     ).drop("wins")
 
 
+def auc_per_score(
+    rows: DataFrame, by: str, scores: Sequence[str], label: str = "label", weight: str | None = None
+) -> DataFrame:
+    """The figures of `auc_gini` for several score columns at once, each under its `score_name`."""
+    cells = melt(rows, [by, label, weight] if weight else [by, label], scores)
+    figures = auc_gini(cells, [by, "column_no"], "value", label, weight)
+    named = figures.withColumn("column_no", name_at(scores))
+    return named.withColumnRenamed("column_no", "score_name")
+
+
 def gains_table(scored: DataFrame, by: str = "split_name", bands: int = 10) -> DataFrame:
     """Each group's rows in equal bands from riskiest to safest, with the defaults captured so far."""
     order = [(-F.col("probability")).alias("safety"), "loan_id", *CUSTOMER_MONTH, "label"]

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -60,6 +60,24 @@ def stamp_metadata(
     )
 
 
+def melt(
+    rows: DataFrame, keep: Sequence[str], columns: Sequence[str], first_no: int = 0
+) -> DataFrame:
+    """One row per cell of `columns`: the columns to `keep`, its `column_no` and its `value`.
+
+    Unlike `unpivot`, this lets the cells be grouped and joined by a number, which is about twice
+    as fast as by a name. `name_at` gives the names back once the rows are few.
+    """
+    cells = ", ".join(f"`{name}`" for name in columns)
+    numbered = rows.selectExpr(*keep, f"posexplode(array({cells})) AS (column_no, value)")
+    return numbered.withColumn("column_no", F.col("column_no") + first_no)
+
+
+def name_at(names: Iterable[str], position: str = "column_no") -> Column:
+    """The one of `names` at the zero-based `position` that a column holds."""
+    return F.get(F.lit(list(names)), position)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of `tables`, matched by column name; a column that one lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

@@ -7,7 +7,7 @@ map side, and a window holds at most one row per key and day.
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from creditmart.functions.common import date_array
@@ -16,23 +16,35 @@ from creditmart.operators.filters import filter_present, filter_upto
 from creditmart.operators.joins import join_on_keys
 
 
-def newest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """The aggregate that picks a group's greatest row by `order`, as a struct without `keys`.
+def latest_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = ("snapshot_date",),
+    overall: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Each key's greatest row by `order`, whole. A null key groups like a value.
 
-    Ties go to the greatest remaining columns in table order, nulls lowest, so the choice never
-    depends on the order of the rows.
+    Ties go to the greatest remaining columns in table order, nulls lowest, so the order of the
+    rows never matters. The columns named in `overall` take the given aggregates over all of the
+    key's rows instead. Works on streams too.
     """
-    remaining = [name for name in rows.columns if name not in (*keys, *order)]
+    overall = overall or {}
+    remaining = [name for name in rows.columns if name not in (*keys, *order, *overall)]
     fields = ", ".join(f"`{name}`" for name in (*order, *remaining))
-    return F.expr(f"max(struct({fields}))")
+    newest = _sorted_groups(rows, keys).agg(
+        F.expr(f"max(struct({fields})) AS _row"),
+        *(aggregate.alias(name) for name, aggregate in overall.items()),
+    )
+    return select_features(newest.select("*", "_row.*"), rows.columns)
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("snapshot_date",)
-) -> DataFrame:
-    """Each key's newest row, whole. A null key groups like a value. Works on streams too."""
-    newest = rows.groupBy(*keys).agg(newest_row(rows, keys, order).alias("_row"))
-    return select_features(newest.select(*keys, "_row.*"), rows.columns)
+def _sorted_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Groups for an aggregate over structs, which Spark computes by sorting.
+
+    The sort compares the first eight bytes before whole keys, and ids tend to start alike, so a
+    hash of the keys goes first.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
 
 
 def state_as_of(
@@ -107,9 +119,9 @@ def join_as_of(
         for name, history in histories.items()
     ]
     timeline = (
-        filter_present(union_all([asked, *events]), key, day)
-        .groupBy(key, day)
+        _sorted_groups(filter_present(union_all([asked, *events]), key, day), [key, day])
         .agg(*(F.max(name).alias(name) for name in ("_asked", *histories)))
+        .drop("_hash")
     )
     so_far = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
     known = timeline.withColumns(

@@ -7,7 +7,7 @@ from creditmart.features.loans import DEFAULT_DPD, DEFAULT_MOB, default_label
 from creditmart.functions.parsing import parse_income, parse_number
 from creditmart.operators.cleaning import conform
 from creditmart.operators.filters import filter_present
-from creditmart.operators.versions import join_as_of, newest_row
+from creditmart.operators.versions import join_as_of, latest_per_key
 from creditmart.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, MEASURES
 
 
@@ -16,8 +16,8 @@ def latest_profiles(attributes: DataFrame, financials: DataFrame) -> DataFrame:
 
     def newest(versions: DataFrame, name: str) -> DataFrame:
         usable = filter_present(versions, "customer_id", "snapshot_date")
-        row = newest_row(usable, ["customer_id"], ["snapshot_date"])
-        return usable.groupBy("customer_id").agg(row.alias(name))
+        rows = latest_per_key(usable, ["customer_id"])
+        return rows.select("customer_id", F.struct("*").alias(name))
 
     details = newest(conform(attributes, ATTRIBUTES), "attributes")
     credit = newest(conform(financials, FINANCIALS), "financials")

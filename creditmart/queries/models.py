@@ -41,9 +41,7 @@ def standard_scale(spark: SparkSession, data_dir: str, fit_on: str = "train_test
 
 def auc_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC and Gini per period, with each clickstream measure taken as a score."""
-    rows = _training_set(Inputs(spark, data_dir))
-    scores = rows.unpivot(["period_name", "label"], list(MEASURES), "score_name", "score")
-    return evaluation.auc_gini(scores, ["period_name", "score_name"], "score")
+    return evaluation.auc_per_score(_training_set(Inputs(spark, data_dir)), "period_name", MEASURES)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

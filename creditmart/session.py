@@ -22,8 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression dominates the set-up of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The extended feature store is wider than the default limit of whole-stage code generation.
-    "spark.sql.codegen.maxFields": "200",
+    # The JVM never compiles a longer method, and the widest tables would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
