@@ -48,7 +48,7 @@ def histograms(tables: Tables, bins: int = 30) -> DataFrame:
     filled_bins = (
         values.join(F.broadcast(bounds), "column_no")
         .groupBy("column_no", F.least(position, F.lit(bins - 1)).alias("bin_no"))
-        .agg(F.count("*").alias("count"), F.first("low").alias("low"), F.first("high").alias("high"))
+        .agg(F.count("*").alias("count"), F.min("low").alias("low"), F.max("high").alias("high"))
         .groupBy("column_no", "low", "high")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"))
     )
@@ -143,16 +143,16 @@ def age_repair_summary(bronze_attributes: DataFrame) -> DataFrame:
 
 
 def population_stability(
-    rows: DataFrame, columns: Sequence[str], baseline_start: date, baseline_end: date, bins: int = 10
+    rows: DataFrame, columns: Sequence[str], baseline: tuple[date, date], bins: int = 10
 ) -> DataFrame:
-    """The population stability index of each column and date against the baseline period.
+    """The population stability index of each column and date against the `baseline` days.
 
     Bins are cut at the baseline's exact quantiles, with one more bin for nulls. The index is null
     for a column without any baseline value.
     """
     values = melt(rows, ["snapshot_date"], columns)
     cuts = values_at_ranks(
-        filter_date_range(values, baseline_start, baseline_end),
+        filter_date_range(values, *baseline),
         F.col("value"),
         ["column_no"],
         lambda n: [F.ceil(step * n / bins) for step in range(1, bins)],
@@ -174,7 +174,7 @@ def population_stability(
         .withColumn("count", zero_if_null(F.col("counts")[F.col("bin_no")]))
     )
 
-    in_baseline = F.col("count") * flag(F.col("snapshot_date").between(baseline_start, baseline_end))
+    in_baseline = F.col("count") * flag(F.col("snapshot_date").between(*baseline))
     column, is_null_bin = Window.partitionBy("column_no"), flag(F.col("bin_no") == bins)
     baseline_share = F.try_divide(
         F.sum(in_baseline).over(column.orderBy("bin_no").rangeBetween(0, 0)),

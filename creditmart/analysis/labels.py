@@ -169,11 +169,12 @@ def default_rate_by_segment(
     labels: DataFrame, attributes: DataFrame, financials: DataFrame
 ) -> DataFrame:
     """The default rate by age bucket, occupation and credit mix, and its lift over all labels."""
+    keys = list(CUSTOMER_MONTH)
     segments = (
         label_counts(labels)
-        .join(by_customer_month(attributes, ["age_bucket", "occupation"]), [*CUSTOMER_MONTH], "left")
-        .join(by_customer_month(financials, ["credit_mix"]), [*CUSTOMER_MONTH], "left")
-        .drop(*CUSTOMER_MONTH)
+        .join(by_customer_month(attributes, ["age_bucket", "occupation"]), keys, "left")
+        .join(by_customer_month(financials, ["credit_mix"]), keys, "left")
+        .drop(*keys)
         .unpivot(["label_rows", "bad_rows"], None, "dimension_name", "segment")
         .fillna("Unknown", "segment")
         .groupBy("dimension_name", "segment")
@@ -193,5 +194,6 @@ def default_rate_by_segment(
 
 def profile_score_auc(labels: DataFrame, profiles: DataFrame, scores: Sequence[str]) -> DataFrame:
     """Per date: how well each of the profiles' `scores` ranks defaults above other loans."""
-    scored = label_counts(labels).join(by_customer_month(profiles, scores), [*CUSTOMER_MONTH], "left")
+    known = by_customer_month(profiles, scores)
+    scored = label_counts(labels).join(known, list(CUSTOMER_MONTH), "left")
     return auc_per_score(scored, "snapshot_date", scores, label="bad_rows", weight="label_rows")

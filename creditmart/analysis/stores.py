@@ -8,9 +8,16 @@ from pyspark.sql.types import DoubleType, NumericType, StringType
 
 from creditmart.features.loans import DEFAULT_MOB
 from creditmart.functions.common import zero_if_null
-from creditmart.operators.columns import feature_names, melt, name_at, select_features, union_all
-from creditmart.operators.filters import filter_present
-from creditmart.plans.gold import CUSTOMER_MONTH, join_features_labels
+from creditmart.operators.columns import (
+    feature_names,
+    melt,
+    name_at,
+    resolve_collisions,
+    select_features,
+    union_all,
+)
+from creditmart.operators.filters import filter_present, filter_snapshot
+from creditmart.plans.gold import CUSTOMER_MONTH
 from creditmart.session import literal_table
 
 # Words in a feature's name that suggest it gives the label away.
@@ -82,14 +89,16 @@ def joined_preview(features: DataFrame, labels: DataFrame, n: int = 5) -> DataFr
         .agg((F.min("is_feature") != F.max("is_feature")).alias("in_both"))
         .where("in_both")
     )
-    first_keys = preview(filter_present(in_both, *key_order), key_order, n).select(*key_order)
+    first_keys = preview(filter_present(in_both, *key_order), key_order, n).collect()
+    days, customers = ([key[name] for key in first_keys] for name in key_order)
 
     def leading(rows: DataFrame, *order: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*key_order).orderBy(*order))
-        candidates = rows.join(F.broadcast(first_keys), key_order)
+        candidates = filter_snapshot(rows, days).where(F.col("customer_id").isin(customers))
         return candidates.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
 
-    pairs = join_features_labels(leading(features, "loan_id"), leading(labels, "loan_id", "label"))
+    renamed = resolve_collisions(features, labels, key_order, "prefix")
+    pairs = leading(features, "loan_id").join(leading(renamed, "label_loan_id", "label"), key_order)
     return preview(pairs, [*key_order, "loan_id", "label_loan_id", "label"], n)
 
 

@@ -283,7 +283,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="creditmart")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (function, option_groups) in COMMANDS.items():
-        subparser = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        purpose = function.__doc__
+        subparser = subcommands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(function=function)
         for group in (*option_groups, "common"):
             for option, settings in OPTIONS[group].items():

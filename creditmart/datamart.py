@@ -59,8 +59,8 @@ class Datamart:
         self.extended_features = self._facts("gold/extended_feature_store")
         self.cumulative_features = self._table("gold/cumulative_feature_store", "run_date", None)
 
-        self.monthly_bronze = {name: self._facts(f"bronze/monthly_{name}") for name in MONTHLY_TABLES}
-        self.monthly_silver = {name: self._facts(f"silver/monthly_{name}") for name in MONTHLY_TABLES}
+        self.monthly_bronze = self._monthly("bronze")
+        self.monthly_silver = self._monthly("silver")
         self.monthly_labels = self._facts("gold/monthly_label_store")
         self.monthly_features = self._facts("gold/monthly_feature_store")
 
@@ -96,6 +96,9 @@ class Datamart:
         versions.write(rows, version)
         return versions.read([version], rows.schema).drop("version")
 
+    def _monthly(self, layer: str) -> dict[str, SnapshotTable]:
+        return {name: self._facts(f"{layer}/monthly_{name}") for name in MONTHLY_TABLES}
+
     def _keyed(self, name: str, *keys: str) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), keys)
 

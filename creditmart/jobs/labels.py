@@ -64,7 +64,8 @@ def rerun_late_dates(
     late = bronze.ledger(late_rows, dates)
     affected = sorted(late.agg(F.collect_set("snapshot_date")).first()[0])
     if affected:
-        backfill_labels(mart, union_all([bronze.ledger(ledger, affected), late]), affected, dpd, mob)
+        complete = union_all([bronze.ledger(ledger, affected), late])
+        backfill_labels(mart, complete, affected, dpd, mob)
     log.info("reran %d dates for late rows: %s", len(affected), ", ".join(map(str, affected)))
     return affected
 

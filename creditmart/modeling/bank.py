@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditmart.modeling.boosting import DefaultModel, Setting
 from creditmart.modeling.dataset import TrainingWindow, split_stats
@@ -82,7 +83,7 @@ class ModelBank:
             partial(model.scaler.save, self.spark, scaler.folder(revision)),
             partial(model.trees.write().session(self.spark).save, trees.folder(revision)),
         )
-        cards.write(card, revision)
+        cards.write(card.withColumn("model_version", F.lit(name)), revision)
 
     def load(self, name: str) -> DefaultModel:
         """The scaler and trees registered as `name`."""

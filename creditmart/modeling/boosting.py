@@ -20,6 +20,9 @@ from creditmart.session import checkpoint, run_concurrently
 MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 1_000_000
 
+# A smaller gain is floating-point error, on which MLlib would split even a node of one label.
+NOISE_GAIN = 1e-12
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -89,7 +92,7 @@ def fit_trees(vectors: DataFrame, setting: Setting, seed: int = SEED) -> GBTClas
         subsamplingRate=setting.row_share,
         featureSubsetStrategy=str(float(setting.column_share)),
         minInstancesPerNode=setting.min_leaf_weight,
-        minInfoGain=setting.min_split_gain,
+        minInfoGain=max(setting.min_split_gain, NOISE_GAIN),
         seed=seed,
     ).fit(vectors)
 

@@ -66,7 +66,7 @@ def auc_per_score(
 
 
 def gains_table(scored: DataFrame, by: str = "split_name", bands: int = 10) -> DataFrame:
-    """Each group's rows in equal bands from riskiest to safest, with the defaults captured so far."""
+    """Each group's rows in equal bands from riskiest to safest, with the defaults they capture."""
     order = [(-F.col("probability")).alias("safety"), "loan_id", *CUSTOMER_MONTH, "label"]
     banded = rank_bands(
         scored.select(by, "probability", *order[1:]),
@@ -85,7 +85,9 @@ def gains_table(scored: DataFrame, by: str = "split_name", bands: int = 10) -> D
     return table.withColumn("captured_share", F.try_divide(captured, F.sum("bad_rows").over(group)))
 
 
-def backtest_by_month(predictions: DataFrame, labels: DataFrame, window: TrainingWindow) -> DataFrame:
+def backtest_by_month(
+    predictions: DataFrame, labels: DataFrame, window: TrainingWindow
+) -> DataFrame:
     """Per label date: predicted against actual default rate, and the AUC of one model.
 
     A customer with several predictions on a date gets their mean. `period_name` places the date

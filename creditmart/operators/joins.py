@@ -4,14 +4,18 @@ Adaptive execution can split neither the right side of a left join nor a chain o
 one shuffle, and the feature stores need both. So heavy keys are found by a narrow count and salted.
 """
 
+import math
 from collections.abc import Sequence
-from typing import Literal
+from functools import reduce
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from creditmart.operators.columns import select_features
 from creditmart.operators.filters import filter_present
+from creditmart.schemas import INT, schema_of
 from creditmart.session import is_small, literal_table
 
 ROWS_PER_KEY_SETTING = "spark.creditmart.join.rowsPerKey"
@@ -23,6 +27,14 @@ MAX_HOT_KEYS = 10_000
 MAX_PARTS = 4096
 
 
+class HotKey(NamedTuple):
+    """A key whose rows on `split_side` are dealt over `parts`, with its other rows in each."""
+
+    values: Sequence
+    parts: int
+    split_side: Literal["base", "many"]
+
+
 def join_on_keys(
     base: DataFrame,
     keys: Sequence[str],
@@ -40,21 +52,18 @@ def join_on_keys(
     others = [table for table in (many, *lookups) if table is not None]
     added = [name for table in others for name in table.columns if name not in keys]
     repeating = [table for table in (base, many) if table is not None]
-    hot = None if not others or is_small(*repeating) else _hot_keys(base, many, keys)
+    hot = [] if not others or is_small(*repeating) else _hot_keys(base, many, keys)
 
-    if hot is None:
-        joined = base
-        for table in others:
-            joined = joined.join(table, list(keys), how)
-    else:
+    if hot:
         joined = _salted_join(base, keys, many, lookups, how, hot)
+    else:
+        joined = reduce(lambda rows, table: rows.join(table, list(keys), how), others, base)
     return select_features(joined, base.columns + added)
 
 
-def _hot_keys(base: DataFrame, many: DataFrame | None, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that give too many rows: into how many `_parts` to cut each, and on which side."""
-    spark = base.sparkSession
-    allowed = int(spark.conf.get(ROWS_PER_KEY_SETTING, str(ROWS_PER_KEY)))
+def _hot_keys(base: DataFrame, many: DataFrame | None, keys: Sequence[str]) -> list[HotKey]:
+    """The keys that would give too many rows, each to be split on its longer side."""
+    allowed = int(base.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(ROWS_PER_KEY)))
     sides = base.select(*keys, F.lit(True).alias("_is_base"))
     if many is not None:
         sides = sides.union(filter_present(many, *keys).select(*keys, F.lit(False)))
@@ -64,19 +73,16 @@ def _hot_keys(base: DataFrame, many: DataFrame | None, keys: Sequence[str]) -> D
         sides.groupBy(*keys)
         .agg(
             (in_base.cast("double") * F.greatest(in_many, F.lit(1))).alias("_rows"),
-            (in_base >= in_many).alias("_split_base"),
+            F.when(in_base >= in_many, "base").otherwise("many"),
         )
         .where(F.col("_rows") > allowed)
         .orderBy(F.desc("_rows"))
-        .limit(MAX_HOT_KEYS)
-        .select(
-            *(F.col(key).alias(f"_hot_{key}") for key in keys),
-            F.least(F.ceil(F.col("_rows") / allowed), F.lit(MAX_PARTS)).cast("int").alias("_parts"),
-            "_split_base",
-        )
+        .take(MAX_HOT_KEYS)
     )
-    found = heaviest.collect()
-    return literal_table(spark, found, heaviest.schema) if found else None
+    return [
+        HotKey(values, min(math.ceil(rows / allowed), MAX_PARTS), side)
+        for *values, rows, side in heaviest
+    ]
 
 
 def _salted_join(
@@ -85,31 +91,40 @@ def _salted_join(
     many: DataFrame | None,
     lookups: Sequence[DataFrame],
     how: str,
-    hot: DataFrame,
+    hot: Sequence[HotKey],
 ) -> DataFrame:
     salted_keys = [*keys, "_salt"]
-    joined = _salt(base, keys, hot, split=F.col("_split_base"))
+    joined = _salt(base, "base", keys, hot)
     if many is not None:
-        matches = _salt(many, keys, hot, split=~F.col("_split_base")).drop("_copied")
+        matches = _salt(many, "many", keys, hot).drop("_copied")
         joined = joined.join(matches.withColumn("_matched", F.lit(True)), salted_keys, how)
         # A copied base row has matches in some part, so a part without any adds nothing.
         joined = joined.where(F.col("_matched") | ~F.col("_copied"))
     for lookup in lookups:
-        copies = _salt(lookup, keys, hot, split=F.lit(False)).drop("_copied")
-        joined = joined.join(copies, salted_keys, how)
+        joined = joined.join(_salt(lookup, "lookup", keys, hot).drop("_copied"), salted_keys, how)
     return joined
 
 
-def _salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, split: Column) -> DataFrame:
-    """Add `_salt`. A hot key's row goes to one part where `split` holds, else to every part."""
+def _salt(rows: DataFrame, side: str, keys: Sequence[str], hot: Sequence[HotKey]) -> DataFrame:
+    """Add `_salt`. A hot key's row goes to one part if its `side` is split, else to every part."""
+    key_types = {f"_hot_{key}": rows.schema[key].dataType for key in keys}
+    plan = literal_table(
+        rows.sparkSession,
+        [(*key.values, key.parts, key.split_side != side) for key in hot],
+        schema_of(**key_types, _parts=INT, _copied=BooleanType()),
+    )
     # The partition number spreads exact copies of a row. Unlike a random number or a row counter
     # it is the same when a lost task is run again, so no row is lost or doubled then.
-    scattered = rows.withColumn("_scatter", F.hash("*", F.spark_partition_id()))
-    parts = F.col("_parts")
-    tagged = scattered.join(
-        F.broadcast(hot), [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys], "left"
-    ).withColumn("_copied", parts.isNotNull() & ~split)
-    salts = F.when(F.col("_copied"), F.sequence(F.lit(0), parts - 1)).otherwise(
-        F.array(F.pmod("_scatter", F.coalesce(parts, F.lit(1))))
+    is_split = any(key.split_side == side for key in hot)
+    scatter = F.hash("*", F.spark_partition_id()) if is_split else F.lit(0)
+    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    salts = F.when(F.col("_copied"), F.sequence(F.lit(0), F.col("_parts") - 1)).otherwise(
+        F.array(F.pmod("_scatter", "_parts"))
+    )
+    return (
+        rows.withColumn("_scatter", scatter)
+        .join(F.broadcast(plan), same_key, "left")
+        .fillna({"_parts": 1, "_copied": False})
+        .withColumn("_salt", F.explode(salts))
+        .drop("_scatter", "_parts", *key_types)
     )
-    return tagged.withColumn("_salt", F.explode(salts)).drop("_scatter", *hot.columns)

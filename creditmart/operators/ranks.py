@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart.functions.common import add_up, flag
-from creditmart.session import is_small, materialize
+from creditmart.session import is_small, materialize, pin
 
 # Maps the size of a group to positions within it.
 Positions = Callable[[Column], Sequence[Column]]
@@ -109,5 +109,5 @@ def rank_bands(
     band_count = len(cuts(F.lit(0)))
     band = add_up(flag(F.col("_sort_key") >= F.col("picked")[index]) for index in range(band_count))
     # One row per group.
-    joined = keyed.join(F.broadcast(first_keys), list(by), "left")
+    joined = keyed.join(F.broadcast(pin(first_keys)), list(by), "left")
     return joined.select(*rows.columns, band.alias("band"))

@@ -140,9 +140,8 @@ def extended_features(
         return resolve_collisions(rows, keyed, keys, "drop")
 
     visits = None if clicks is None else joinable(clicks, "snapshot_date")
-    profiles = [
-        joinable(table, "processing_date") for table in (attributes, financials) if table is not None
-    ]
+    given = [table for table in (attributes, financials) if table is not None]
+    profiles = [joinable(table, "processing_date") for table in given]
     if point_in_time:
         joined = join_on_keys(rows, keys, many=visits, lookups=profiles)
     else:
@@ -150,7 +149,8 @@ def extended_features(
             latest_per_key(profile, ["customer_id"], order=["run_date"]).drop("run_date")
             for profile in profiles
         ]
-        joined = join_on_keys(join_on_keys(rows, keys, many=visits), ["customer_id"], lookups=newest)
+        with_visits = join_on_keys(rows, keys, many=visits)
+        joined = join_on_keys(with_visits, ["customer_id"], lookups=newest)
 
     features = (
         joined.transform(combined.comprehensive_risk_score)

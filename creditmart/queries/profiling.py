@@ -45,7 +45,8 @@ def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many customers each source and daily feed covers, per month and overall."""
-    return profiling.distinct_customers(Sources(spark, data_dir).tables(*CORE_SOURCES, *DAILY_FEEDS))
+    tables = Sources(spark, data_dir).tables(*CORE_SOURCES, *DAILY_FEEDS)
+    return profiling.distinct_customers(tables)
 
 
 def income_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +67,15 @@ def approx_median_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_financial_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of every credit-profile number at each run date."""
-    return distributions.sketched_quantiles(
-        Inputs(spark, data_dir).financials, "processing_date", FINANCIAL_NUMBERS, (5, 25, 50, 75, 95)
-    )
+    profiles, points = Inputs(spark, data_dir).financials, (5, 25, 50, 75, 95)
+    return distributions.sketched_quantiles(profiles, "processing_date", FINANCIAL_NUMBERS, points)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model input has drifted from the fitting period, month by month."""
     clicks = bronze.clickstream(Inputs(spark, data_dir).raw_clickstream, RUN_DATES)
-    return distributions.population_stability(
-        clicks, MEASURES, TRAINING_WINDOW.fit_start, TRAINING_WINDOW.fit_end
-    )
+    baseline = (TRAINING_WINDOW.fit_start, TRAINING_WINDOW.fit_end)
+    return distributions.population_stability(clicks, MEASURES, baseline)
 
 
 def _core_sources(spark: SparkSession, data_dir: str) -> profiling.Tables:

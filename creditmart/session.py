@@ -94,6 +94,11 @@ def literal_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def pin(few_rows: DataFrame) -> DataFrame:
+    """Compute a result of known small size now, so that no later use computes it again."""
+    return few_rows.sparkSession.createDataFrame(few_rows.toArrow(), few_rows.schema)
+
+
 def run_concurrently(
     spark: SparkSession, *jobs: Callable[[], T], at_once: int | None = None
 ) -> list[T]:

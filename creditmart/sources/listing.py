@@ -19,6 +19,13 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
+def any_entry(spark: SparkSession, folder: str) -> str | None:
+    """The name of one entry of `folder`, None if it is empty, without listing them all."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    return entries.next().getPath().getName() if entries.hasNext() else None
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

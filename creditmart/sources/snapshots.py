@@ -4,21 +4,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from creditmart.operators.columns import select_features
 from creditmart.operators.filters import filter_snapshot
-from creditmart.session import is_small
-from creditmart.sources.listing import partition_values
+from creditmart.session import is_small, literal_table
+from creditmart.sources.listing import any_entry, partition_values, path_exists
 
 FORMAT_OPTIONS = {
     "parquet": {},
-    # These make text survive unchanged, with its outer spaces, quotes and line breaks.
+    # These make text survive unchanged, with its outer spaces, quotes and line breaks. A file whose
+    # records may span lines is read by one task, hence the limit on its length.
     "csv": {
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": True,
+        "maxRecordsPerFile": 1_000_000,
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
@@ -41,6 +44,10 @@ class SnapshotTable:
         values = partition_values(self.spark, self.path, self.date_column)
         return sorted(map(date.fromisoformat, values))
 
+    def folder(self, day: date) -> str:
+        """The path of one date."""
+        return f"{self.path}/{self.date_column}={day.isoformat()}"
+
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """The whole table, or only `dates`, whose folders are then the only ones listed."""
         return self._load(dates, self.schema)
@@ -53,15 +60,17 @@ class SnapshotTable:
         """
         if not dates:
             raise ValueError(f"no dates to write to {self.path}")
-        filled = Observation()
-        observed = (self._regroup(rows) if regroup else rows).observe(
-            filled, F.collect_set(self.date_column).alias("dates")
-        )
-        self._overwrite_partitions(filter_snapshot(observed, dates, self.date_column))
-
-        # Dynamic overwrite never visits a date without rows, which would keep its old ones.
-        for day in sorted(set(dates) - set(filled.get["dates"])):
-            self._writer(self._no_rows(rows.schema)).save(self._folder(day))
+        old_files = {
+            day: any_entry(self.spark, self.folder(day)) for day in self.dates() if day in dates
+        }
+        own_rows = filter_snapshot(rows, dates, self.date_column)
+        self._overwrite_partitions(self._regroup(own_rows) if regroup else own_rows)
+
+        # Dynamic overwrite never visits a date without rows, which stays absent or keeps its files.
+        absent = set(dates).difference(self.dates())
+        stale = {day for day, name in old_files.items() if self._still_holds(day, name)}
+        for day in absent | stale:
+            self._writer(self._no_rows(rows.schema)).save(self.folder(day))
         return self._load(dates, rows.schema)
 
     def write_present_dates(self, rows: DataFrame) -> None:
@@ -83,16 +92,16 @@ class SnapshotTable:
         writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
         return writer.mode("overwrite")
 
+    def _still_holds(self, day: date, old_file: str | None) -> bool:
+        if old_file is None:
+            return any_entry(self.spark, self.folder(day)) is None
+        return path_exists(self.spark, f"{self.folder(day)}/{old_file}")
+
     def _no_rows(self, schema: StructType) -> DataFrame:
-        row = F.lit(None).cast(schema).alias("row")
-        return self.spark.range(0).select(row).select("row.*").drop(self.date_column)
+        return literal_table(self.spark, [], schema).drop(self.date_column)
 
     def _load(self, dates: Sequence[date] | None, schema: StructType | None) -> DataFrame:
-        folders = self.path if dates is None else [self._folder(day) for day in sorted(set(dates))]
-        rows = self.spark.read.load(
-            folders, self.file_format, schema, basePath=self.path, **FORMAT_OPTIONS[self.file_format]
-        )
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names)) if schema else rows
-
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/{self.date_column}={day.isoformat()}"
+        folders = self.path if dates is None else [self.folder(day) for day in sorted(set(dates))]
+        reader = self.spark.read.options(basePath=self.path, **FORMAT_OPTIONS[self.file_format])
+        rows = reader.load(folders, self.file_format, schema)
+        return select_features(rows, schema.names) if schema else rows

@@ -58,7 +58,9 @@ class KeyedTable:
     `compact_after` upserts the merged table is written whole, and older folders are no longer read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
+    ):
         self.path = path
         self.keys = keys
         self.compact_after = compact_after

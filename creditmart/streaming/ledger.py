@@ -17,7 +17,7 @@ from creditmart.operators.cleaning import conform, enforce_schema
 from creditmart.operators.filters import filter_present
 from creditmart.plans import silver
 from creditmart.schemas import LEDGER, TEXT, amend
-from creditmart.streaming.sinks import append_stream, upsert_stream
+from creditmart.streaming.sinks import append_by_date, stream_writer, upsert_stream
 
 LANDED = "live/bronze_ledger"
 UNDATED = "quarantine/undated_ledger_rows"
@@ -32,8 +32,8 @@ def land_ledger(
         F.col("snapshot_date").isNull()
     )
     return (
-        append_stream(dated, mart.path(LANDED), ["snapshot_date"], interval),
-        append_stream(undated, mart.path(UNDATED), [], interval),
+        append_by_date(dated, mart.path(LANDED), interval),
+        stream_writer(undated, mart.path(UNDATED), interval).start(mart.path(UNDATED), "parquet"),
     )
 
 

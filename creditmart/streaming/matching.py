@@ -9,20 +9,22 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditmart.datamart import Datamart
 from creditmart.features.loans import DEFAULT_DPD, DEFAULT_MOB, default_label
 from creditmart.operators.columns import select_features, union_all
-from creditmart.operators.filters import filter_present, filter_snapshot
+from creditmart.operators.filters import filter_present
 from creditmart.operators.joins import join_on_keys
 from creditmart.plans import bronze, silver
 from creditmart.plans.gold import CUSTOMER_MONTH
 from creditmart.schemas import CLICKSTREAM, DATE, DOUBLE, INT, MEASURES, TEXT, amend, schema_of
+from creditmart.sources.listing import path_exists
+from creditmart.sources.snapshots import SnapshotTable
 from creditmart.sources.versioned import NumberedFolders
-from creditmart.streaming.sinks import stream_writer
+from creditmart.streaming.sinks import group_by_date, stream_writer
 
 FOLDER = "live/label_feature_match"
 LABEL_SCHEMA = schema_of(loan_id=TEXT, customer_id=TEXT, snapshot_date=DATE, label=INT)
@@ -51,37 +53,35 @@ def match_labels_to_clicks(
 
 def matched_pairs(mart: Datamart) -> DataFrame:
     """The pairs stored so far."""
-    pairs = _folders(mart, "pairs")
+    pairs = _pair_folders(mart)
     return pairs.read(pairs.complete(), PAIR_SCHEMA).drop("version")
 
 
 def _match_batch(mart: Datamart, batch: DataFrame, batch_id: int) -> None:
     """Store the pairs that `batch` completes. A repeat of the batch replaces its own folders."""
-    seen = _folders(mart, "seen")
-    # Sorted rows let later scans skip the other side and other dates by Parquet statistics.
-    seen.write(batch.sortWithinPartitions("is_label", "snapshot_date"), batch_id)
-    rows = seen.read(range(batch_id + 1), batch.schema)
+    tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    seen = SnapshotTable(mart.spark, mart.path(f"{FOLDER}/seen"), schema=tagged.schema)
+    group_by_date(tagged).write.option("partitionOverwriteMode", "dynamic").parquet(
+        seen.path, mode="overwrite", partitionBy=["snapshot_date", "batch_id"]
+    )
 
-    is_new = F.col("version") == batch_id
-    touched = rows.where(is_new).select("is_label", "snapshot_date").distinct().collect()
-    labels, clicks = rows.where("is_label"), rows.where("NOT is_label")
+    def is_touched(day: date) -> bool:
+        return path_exists(mart.spark, f"{seen.folder(day)}/batch_id={batch_id}")
 
-    def pairs(labels: DataFrame, clicks: DataFrame, days: Sequence[date]) -> DataFrame:
+    rows = seen.read([day for day in seen.dates() if is_touched(day)])
+    is_label, is_new = F.col("is_label"), F.col("batch_id") == batch_id
+
+    def pairs(labels: Column, clicks: Column) -> DataFrame:
         return join_on_keys(
-            select_features(filter_snapshot(labels, days), LABEL_SCHEMA.names),
+            select_features(rows.where(labels), LABEL_SCHEMA.names),
             CUSTOMER_MONTH,
-            many=select_features(filter_snapshot(clicks, days), CLICKSTREAM.names),
+            many=select_features(rows.where(clicks), CLICKSTREAM.names),
             how="inner",
         )
 
-    label_days = [day for is_label, day in touched if is_label]
-    click_days = [day for is_label, day in touched if not is_label]
-    completed = [
-        pairs(labels.where(is_new), clicks, label_days),
-        pairs(labels.where(~is_new), clicks.where(is_new), click_days),
-    ]
-    _folders(mart, "pairs").write(union_all(completed), batch_id)
+    completed = [pairs(is_label & is_new, ~is_label), pairs(is_label & ~is_new, ~is_label & is_new)]
+    _pair_folders(mart).write(union_all(completed), batch_id)
 
 
-def _folders(mart: Datamart, name: str) -> NumberedFolders:
-    return NumberedFolders(mart.spark, mart.path(f"{FOLDER}/{name}"))
+def _pair_folders(mart: Datamart) -> NumberedFolders:
+    return NumberedFolders(mart.spark, mart.path(f"{FOLDER}/pairs"))

@@ -10,7 +10,7 @@ from creditmart.modeling.boosting import batch_score
 from creditmart.operators.cleaning import conform
 from creditmart.operators.filters import filter_present
 from creditmart.schemas import CLICKSTREAM
-from creditmart.streaming.sinks import append_stream
+from creditmart.streaming.sinks import append_by_date
 
 STORED_SCHEMA = "customer_id string, model_predictions double, snapshot_date date"
 
@@ -22,7 +22,7 @@ def score_arrivals(
     model = mart.models.load(model_name)
     dated = filter_present(conform(clickstream, CLICKSTREAM), "snapshot_date")
     scored = batch_score(dated, model, model_name).drop("model_name")
-    return append_stream(scored, _path(mart, model_name), ["snapshot_date"], interval)
+    return append_by_date(scored, _path(mart, model_name), interval)
 
 
 def streamed_predictions(mart: Datamart, model_name: str) -> DataFrame:

@@ -4,7 +4,7 @@
 what has arrived and then stops, which suits a scheduler.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +32,18 @@ def stream_writer(rows: DataFrame, path: str, interval: str | None) -> DataStrea
     return rows.writeStream.option("checkpointLocation", f"{path}/_progress").trigger(**trigger)
 
 
-def append_stream(
-    rows: DataFrame, path: str, partition_by: Sequence[str], interval: str | None
-) -> StreamingQuery:
-    """Append each row exactly once to the Parquet table at `path`."""
+def group_by_date(rows: DataFrame) -> DataFrame:
+    """Lay a batch out for writing one folder per `snapshot_date`."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     origin = F.floor(F.spark_partition_id() / INPUT_PARTITIONS_PER_FILE)
-    grouped = rows.withColumn("_origin", origin).repartition("_origin", *partition_by)
-    writer = stream_writer(grouped.drop("_origin"), path, interval)
-    return writer.partitionBy(*partition_by).start(path, "parquet")
+    grouped = rows.withColumn("_origin", origin).repartition(tasks, "_origin", "snapshot_date")
+    return grouped.drop("_origin")
+
+
+def append_by_date(rows: DataFrame, path: str, interval: str | None) -> StreamingQuery:
+    """Append each row exactly once to the Parquet table at `path`, under its `snapshot_date`."""
+    writer = stream_writer(group_by_date(rows), path, interval)
+    return writer.partitionBy("snapshot_date").start(path, "parquet")
 
 
 def upsert_stream(aggregate: DataFrame, table: KeyedTable, interval: str | None) -> StreamingQuery:
