@@ -1,13 +1,15 @@
-"""Customer tables that need no monthly copies: the current details, and their history."""
+"""Customer tables that need no monthly copies: current details, history and outliers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditmart.analysis.distributions import BoxPlot, boxplot_stats
 from creditmart.datamart import Datamart
+from creditmart.functions.parsing import parse_income
 from creditmart.operators.cleaning import conform
 from creditmart.operators.filters import filter_present
 from creditmart.operators.versions import latest_per_key, version_intervals
-from creditmart.schemas import ATTRIBUTES
+from creditmart.schemas import ATTRIBUTES, FINANCIALS
 
 
 def upsert_attributes(mart: Datamart, load: DataFrame) -> None:
@@ -29,3 +31,11 @@ def store_attribute_history(mart: Datamart, attributes: DataFrame) -> DataFrame:
     """Rebuild the table of each customer's details by validity interval, and return it."""
     history = version_intervals(conform(attributes, ATTRIBUTES), "customer_id")
     return mart.replace_table("silver/attribute_history", history)
+
+
+def store_income_outliers(mart: Datamart, financials: DataFrame) -> BoxPlot:
+    """Take the box plot of all reported incomes, and store its outliers for someone to check."""
+    income = parse_income(F.col("annual_income")).alias("annual_income")
+    incomes = conform(financials, FINANCIALS).select("customer_id", "snapshot_date", income)
+    summary, outliers = boxplot_stats(incomes, "annual_income")
+    return BoxPlot(summary, mart.replace_table("gold/income_outliers", outliers.hint("rebalance")))

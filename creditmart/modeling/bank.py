@@ -45,10 +45,9 @@ def model_card(
 ) -> DataFrame:
     """One row with the model's dates, its setting, and the figures of each non-empty split."""
     figures = split_stats(split).join(auc_gini(model.score(split), ["split_name"]), "split_name")
-    fitted, held_out = (window.fit_start, window.fit_end), (window.oot_start, window.oot_end)
     splits = {
         row.split_name: (
-            *(held_out if row.split_name == "oot" else fitted),
+            *(window.oot_period if row.split_name == "oot" else window.fit_period),
             *(row.row_count, row.label_rate, row.auc, row.gini),
         )
         for row in figures.collect()

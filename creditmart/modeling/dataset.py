@@ -42,6 +42,14 @@ class TrainingWindow:
     def oot_end(self) -> date:
         return self.train_date - timedelta(days=1)
 
+    @property
+    def fit_period(self) -> tuple[date, date]:
+        return self.fit_start, self.fit_end
+
+    @property
+    def oot_period(self) -> tuple[date, date]:
+        return self.oot_start, self.oot_end
+
     @property
     def days(self) -> list[date]:
         """Every day of both periods."""

@@ -10,7 +10,7 @@ from creditmart.jobs import landing
 from creditmart.jobs.exports import load_export
 from creditmart.operators.columns import union_all
 from creditmart.queries.inputs import LAST_RUN_DATE, RUN_DATES, Inputs
-from creditmart.sources.exports import LINE_KEY, infer_file_schemas
+from creditmart.sources.exports import LINE_KEY, ParsedLines, infer_file_schemas
 from creditmart.sources.raw import Sources
 
 
@@ -50,17 +50,34 @@ def bronze_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exported ledger files, and list every data line with its status and values."""
-    lines = Sources(spark, data_dir).table("export_lines")
-    rows, malformed = load_export(Datamart.scratch(spark), lines, "ledger")
-    return union_all([rows, malformed.select(*LINE_KEY, F.lit("malformed").alias("status"))])
+    return _every_line(_loaded(spark, data_dir, "ledger"))
+
+
+def csv_clickstream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exported clickstream files, and list every data line with its status and values."""
+    return _every_line(_loaded(spark, data_dir, "clickstream"))
+
+
+def csv_attributes_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exported personal details as untouched text, quarantining malformed lines."""
+    return _loaded(spark, data_dir, "attributes").rows.drop("status")
 
 
 def csv_financials_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exported credit profiles as untouched text, quarantining malformed lines."""
-    lines = Sources(spark, data_dir).table("export_lines")
-    return load_export(Datamart.scratch(spark), lines, "financials").rows.drop("status")
+    return _loaded(spark, data_dir, "financials").rows.drop("status")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of every exported file, to show where dirt changes them."""
     return infer_file_schemas(Sources(spark, data_dir).table("export_lines"))
+
+
+def _loaded(spark: SparkSession, data_dir: str, source_name: str) -> ParsedLines:
+    lines = Sources(spark, data_dir).table("export_lines")
+    return load_export(Datamart.scratch(spark), lines, source_name)
+
+
+def _every_line(loaded: ParsedLines) -> DataFrame:
+    malformed = loaded.malformed.select(*LINE_KEY, F.lit("malformed").alias("status"))
+    return union_all([loaded.rows, malformed])

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditmart.analysis.distributions import population_stability
 from creditmart.datamart import Datamart
 from creditmart.jobs import training
 from creditmart.jobs.scoring import score_dates
@@ -31,6 +32,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(Inputs(spark, data_dir)).select(*SPLIT_COLUMNS, "fold")
 
 
+def split_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and default rate of the train, test and out-of-time rows."""
+    return dataset.split_stats(_split(Inputs(spark, data_dir)))
+
+
 def standard_scale(spark: SparkSession, data_dir: str, fit_on: str = "train_test") -> DataFrame:
     """The training set standardised by one period's statistics, which are saved for scoring."""
     rows = _training_set(Inputs(spark, data_dir))
@@ -133,6 +139,16 @@ def model_backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.backtest_by_month(predictions, labels, TRAINING_WINDOW)
 
 
+def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's predictions have drifted from those of the fitting period.
+
+    Unlike a backtest this needs no labels, so it covers every customer scored.
+    """
+    predictions = scoring_backfill(spark, data_dir)
+    drift = population_stability(predictions, ["model_predictions"], TRAINING_WINDOW.fit_period)
+    return drift.select("snapshot_date", "row_count", "psi")
+
+
 def register_standard_model(mart: Datamart, inputs: Inputs) -> str:
     """Fit the standard setting on the standard window, register it, and return its name."""
     return training.register_model(mart, _split(inputs), TRAINING_WINDOW)

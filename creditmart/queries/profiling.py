@@ -1,15 +1,13 @@
 """Profiles of the raw sources and of the distributions in them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditmart.analysis import distributions, profiling
 from creditmart.datamart import Datamart
-from creditmart.functions.parsing import parse_income
-from creditmart.operators.cleaning import conform
+from creditmart.jobs.customers import store_income_outliers
 from creditmart.plans import bronze
 from creditmart.queries.inputs import RUN_DATES, TRAINING_WINDOW, Inputs
-from creditmart.schemas import FINANCIAL_NUMBERS, FINANCIALS, MEASURES
+from creditmart.schemas import FINANCIAL_NUMBERS, MEASURES
 from creditmart.sources.raw import CORE_SOURCES, DAILY_FEEDS, Sources
 
 
@@ -51,12 +49,12 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact box plot of annual income over all credit profiles. Its outliers are stored."""
-    incomes = conform(Inputs(spark, data_dir).raw_financials, FINANCIALS).select(
-        "customer_id", "snapshot_date", parse_income(F.col("annual_income")).alias("annual_income")
-    )
-    summary, outliers = distributions.boxplot_stats(incomes, "annual_income")
-    Datamart.scratch(spark).replace_table("reports/income_outliers", outliers.hint("rebalance"))
-    return summary
+    return _income_plot(spark, data_dir).summary
+
+
+def income_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credit profiles whose income lies beyond the box plot's fences, as stored."""
+    return _income_plot(spark, data_dir).outliers
 
 
 def approx_median_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +72,12 @@ def approx_financial_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model input has drifted from the fitting period, month by month."""
     clicks = bronze.clickstream(Inputs(spark, data_dir).raw_clickstream, RUN_DATES)
-    baseline = (TRAINING_WINDOW.fit_start, TRAINING_WINDOW.fit_end)
-    return distributions.population_stability(clicks, MEASURES, baseline)
+    return distributions.population_stability(clicks, MEASURES, TRAINING_WINDOW.fit_period)
 
 
 def _core_sources(spark: SparkSession, data_dir: str) -> profiling.Tables:
     return Sources(spark, data_dir).tables(*CORE_SOURCES)
+
+
+def _income_plot(spark: SparkSession, data_dir: str) -> distributions.BoxPlot:
+    return store_income_outliers(Datamart.scratch(spark), Inputs(spark, data_dir).raw_financials)

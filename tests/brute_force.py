@@ -24,3 +24,14 @@ def newton_logistic(features, labels, penalty):
         curvature = (design.T * chances * (1 - chances)) @ design / len(labels) + ridge
         terms -= np.linalg.solve(curvature, gradient)
     return terms
+
+
+def stability_index(values, baseline):
+    """The population stability index of `values` over the deciles of `baseline`."""
+    ordered = np.sort(baseline)
+    cuts = [ordered[(k * len(ordered) + 9) // 10 - 1] for k in range(1, 10)]
+    actual, expected = (
+        np.maximum(np.bincount(np.searchsorted(cuts, side), minlength=10) / len(side), 0.0001)
+        for side in (values, baseline)
+    )
+    return np.sum((actual - expected) * np.log(actual / expected))

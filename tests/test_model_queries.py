@@ -8,8 +8,9 @@ import pytest
 
 from creditmart.plans.gold import CUSTOMER_MONTH
 from creditmart.queries import models, sql
+from creditmart.queries.inputs import TRAINING_WINDOW
 from creditmart.schemas import MEASURES
-from tests.brute_force import newton_logistic, pairwise_auc
+from tests.brute_force import newton_logistic, pairwise_auc, stability_index
 from tests.comparing import run_sql
 from tests.tables import bag, column, day
 
@@ -18,6 +19,11 @@ ROW_IDENTITY = ("loan_id", "customer_id", "snapshot_date", "label", "period_name
 USEFUL_AUC = 0.65
 
 
+@pytest.fixture(scope="module")
+def backfill(spark, small_dir):
+    return models.scoring_backfill(spark, small_dir)
+
+
 def expected_rows(name, data_dir, *columns):
     table = run_sql(STATEMENTS[name], data_dir).select(columns)
     return [tuple(row.values()) for row in table.to_pylist()]
@@ -106,15 +112,24 @@ def test_reloaded_models_give_their_recorded_auc(spark, small_dir):
     assert all(row.auc_oot == row.reloaded_auc_oot > USEFUL_AUC for row in listed)
 
 
-def test_one_date_is_scored_as_in_the_backfill(spark, small_dir):
-    backfill = models.scoring_backfill(spark, small_dir)
-    keys = ("customer_id", "snapshot_date")
-    assert bag(backfill, *keys) == Counter(expected_rows("bronze_clickstream", small_dir, *keys))
+def test_one_date_is_scored_as_in_the_backfill(spark, small_dir, backfill):
+    everyone = expected_rows("bronze_clickstream", small_dir, *CUSTOMER_MONTH)
+    assert bag(backfill, *CUSTOMER_MONTH) == Counter(everyone)
     assert_ranks_defaults(backfill.collect(), small_dir, since=day("2024-07-01"))
     september = backfill.where("snapshot_date = DATE '2024-09-01'")
     assert bag(models.score_snapshot(spark, small_dir)) == bag(september)
 
 
+def test_prediction_drift_is_measured_against_the_fitting_period(spark, small_dir, backfill):
+    rows = backfill.toPandas()
+    baseline = rows.model_predictions[rows.snapshot_date.between(*TRAINING_WINDOW.fit_period)]
+    expected = [
+        (month, len(values), pytest.approx(stability_index(values, baseline)))
+        for month, values in rows.groupby("snapshot_date").model_predictions
+    ]
+    assert sorted(models.prediction_drift(spark, small_dir).collect()) == expected
+
+
 def test_the_backtest_covers_every_labelled_month(spark, small_dir):
     months = models.model_backtest_by_month(spark, small_dir).collect()
     labelled = Counter(expected_rows("label_store_backfill", small_dir, "snapshot_date"))
