@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from creditmart.functions.common import date_array, flag, zero_if_null
+from creditmart.functions.common import zero_if_null
 from creditmart.functions.parsing import parse_date, parse_income, parse_number
 from creditmart.operators.cleaning import enforce_schema, normalize_missing
 from creditmart.operators.columns import feature_names, melt, name_at, union_all
+from creditmart.run_dates import calendar_table
 from creditmart.schemas import DATE, FINANCIAL_NUMBERS, amend
 
 Tables = Mapping[str, DataFrame]
@@ -101,22 +102,20 @@ def top_values(tables: Tables, k: int = 10) -> DataFrame:
 
 def rows_per_snapshot(tables: Tables, run_dates: Sequence[date]) -> DataFrame:
     """Rows per day, with a row for every run date even if it is empty. Undated rows are skipped."""
-    calendar = date_array(run_dates)
 
     def counts(rows: DataFrame) -> DataFrame:
         # Counting first leaves one date to parse per spelling instead of one per row.
         found = _with_dates(rows.groupBy("snapshot_date").count())
-        expected = rows.sparkSession.range(1, numPartitions=1).select(
-            F.explode(calendar).alias("snapshot_date"), F.lit(0).alias("count")
-        )
-        return found.unionByName(expected)
+        calendar = calendar_table(rows.sparkSession, run_dates, "snapshot_date")
+        return union_all([found, calendar.withColumn("is_run_date", F.lit(1))]).fillna(0)
 
-    days = per_table(tables, counts).groupBy("table_name", "snapshot_date")
+    # Undated rows are dropped by their count: a filter on the date would move down to the scan.
     dated_rows = F.sum(F.when(F.col("snapshot_date").isNotNull(), F.col("count")))
     return (
-        days.agg(dated_rows.alias("row_count"))
+        per_table(tables, counts)
+        .groupBy("table_name", "snapshot_date")
+        .agg(dated_rows.alias("row_count"), F.max("is_run_date").alias("is_run_date"))
         .where(F.col("row_count").isNotNull())
-        .withColumn("is_run_date", flag(F.array_contains(calendar, F.col("snapshot_date"))))
     )
 
 

@@ -13,6 +13,7 @@ from creditmart.jobs.landing import land_ledger
 from creditmart.operators.columns import union_all
 from creditmart.operators.filters import filter_snapshot
 from creditmart.plans import bronze, silver
+from creditmart.run_dates import calendar_table
 from creditmart.schemas import DATE, INT, TEXT, schema_of
 from creditmart.session import literal_table
 from creditmart.sources.appended import AppendTable
@@ -124,7 +125,7 @@ def label_store_summary(mart: Datamart, dates: Sequence[date]) -> DataFrame:
             F.sum("label").alias("bad_rows"),
         )
     )
-    calendar = literal_table(mart.spark, zip(dates), "run_date date")
+    calendar = calendar_table(mart.spark, dates, "run_date")
     return calendar.join(stored, "run_date", "left").fillna(0)
 
 

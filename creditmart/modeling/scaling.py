@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditmart.operators.columns import melt
 from creditmart.session import literal_table
 
 STORED_SCHEMA = "position int, feature_name string, mean double, deviation double"
@@ -42,15 +43,21 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
         """Measure `features` over `rows` in one pass. Infinite values count as missing."""
-        values = rows.selectExpr(*(f"{_finite(name)} AS `{name}`" for name in features))
-        figures = values.selectExpr(
-            *(f"array(avg(`{f}`), stddev_pop(`{f}`), min(`{f}`), max(`{f}`))" for f in features)
-        ).first()
-        scales = []
-        for name, (mean, deviation, least, greatest) in zip(features, figures):
-            is_constant = least is not None and least == greatest
-            scales.append(Scale(name, least, 1.0) if is_constant else Scale(name, mean, deviation))
-        return cls(tuple(scales))
+        value = F.col("value")
+        is_constant = F.min(value) == F.max(value)
+        # One row per feature.
+        figures = (
+            melt(rows, [], features)
+            .withColumn("value", F.expr(_finite("value")))
+            .groupBy("column_no")
+            .agg(
+                F.when(is_constant, F.min(value)).otherwise(F.avg(value)),
+                F.when(is_constant, 1.0).otherwise(F.stddev_pop(value)),
+            )
+            .collect()
+        )
+        found = {features[number]: (mean, deviation) for number, mean, deviation in figures}
+        return cls(tuple(Scale(name, *found.get(name, (None, None))) for name in features))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scaler":

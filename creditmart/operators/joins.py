@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -113,18 +113,25 @@ def _salt(rows: DataFrame, side: str, keys: Sequence[str], hot: Sequence[HotKey]
         [(*key.values, key.parts, key.split_side != side) for key in hot],
         schema_of(**key_types, _parts=INT, _copied=BooleanType()),
     )
-    # The partition number spreads exact copies of a row. Unlike a random number or a row counter
-    # it is the same when a lost task is run again, so no row is lost or doubled then.
     is_split = any(key.split_side == side for key in hot)
-    scatter = F.hash("*", F.spark_partition_id()) if is_split else F.lit(0)
     same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
     salts = F.when(F.col("_copied"), F.sequence(F.lit(0), F.col("_parts") - 1)).otherwise(
         F.array(F.pmod("_scatter", "_parts"))
     )
     return (
-        rows.withColumn("_scatter", scatter)
+        rows.withColumn("_scatter", _scatter(rows, keys) if is_split else F.lit(0))
         .join(F.broadcast(plan), same_key, "left")
         .fillna({"_parts": 1, "_copied": False})
         .withColumn("_salt", F.explode(salts))
         .drop("_scatter", "_parts", *key_types)
     )
+
+
+def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that differs among a key's rows, and is the same when a lost task is run again.
+
+    A few columns are enough, and leave Spark free to prune the others. The partition number
+    spreads rows that are equal in them. A random number or a row counter could change on a retry,
+    and so lose or double rows.
+    """
+    return F.hash(*rows.drop(*keys).columns[:3], F.spark_partition_id())

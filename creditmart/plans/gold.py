@@ -127,11 +127,6 @@ def extended_features(
     Without `point_in_time`, every date gets the customer's newest profile, even from its future.
     """
     rows = select_features(filter_mob(loans, mob), EXTENDED_LOAN_FEATURES)
-    if cumulative:
-        rows = repeat_on_later_dates(rows, dates, "run_date")
-    else:
-        rows = filter_snapshot(rows, dates).withColumn("run_date", F.col("snapshot_date"))
-
     keys = ["customer_id", "run_date"]
     hidden = () if keep_identifiers else PERSONAL_IDENTIFIERS
 
@@ -142,18 +137,19 @@ def extended_features(
     visits = None if clicks is None else joinable(clicks, "snapshot_date")
     given = [table for table in (attributes, financials) if table is not None]
     profiles = [joinable(table, "processing_date") for table in given]
-    if point_in_time:
-        joined = join_on_keys(rows, keys, many=visits, lookups=profiles)
+    if not point_in_time:
+        # One profile serves all dates, so it is joined before the rows are repeated over them.
+        newest = [latest_per_key(table, ["customer_id"], ["run_date"]) for table in profiles]
+        undated = [table.drop("run_date") for table in newest]
+        rows, profiles = join_on_keys(rows, ["customer_id"], lookups=undated), []
+    if cumulative:
+        rows = repeat_on_later_dates(rows, dates, "run_date")
     else:
-        newest = [
-            latest_per_key(profile, ["customer_id"], order=["run_date"]).drop("run_date")
-            for profile in profiles
-        ]
-        with_visits = join_on_keys(rows, keys, many=visits)
-        joined = join_on_keys(with_visits, ["customer_id"], lookups=newest)
+        rows = filter_snapshot(rows, dates).withColumn("run_date", F.col("snapshot_date"))
 
     features = (
-        joined.transform(combined.comprehensive_risk_score)
+        join_on_keys(rows, keys, many=visits, lookups=profiles)
+        .transform(combined.comprehensive_risk_score)
         .transform(fill_defaults, text="Unknown", exclude=["loan_id", "customer_id"])
         .transform(stamp_metadata, "run_date")
     )

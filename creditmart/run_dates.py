@@ -2,8 +2,13 @@
 
 import calendar
 import re
+from collections.abc import Iterable
 from datetime import date, timedelta
 
+from pyspark.sql import DataFrame, SparkSession
+
+from creditmart.session import literal_table
+
 
 def as_day(value: date | str) -> date:
     """A date, or a real day written yyyy-MM-dd; anything else raises ValueError."""
@@ -31,3 +36,8 @@ def days_of_previous_month(day: date) -> list[date]:
     """Every day of the calendar month before the month of `day`."""
     last = day.replace(day=1) - timedelta(days=1)
     return [last.replace(day=number) for number in range(1, last.day + 1)]
+
+
+def calendar_table(spark: SparkSession, dates: Iterable[date], column: str) -> DataFrame:
+    """`dates` as a table, so that a report can show the ones on which nothing happened."""
+    return literal_table(spark, zip(dates), f"{column} date")

@@ -1,9 +1,12 @@
 """Session set-up, shared scratch space and concurrent job submission."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,15 +20,20 @@ T = TypeVar("T")
 SMALL_INPUT_SETTING = "spark.creditmart.smallInputBytes"
 SMALL_INPUT_BYTES = 32 * 1024 * 1024
 
+# The JVM never compiles a longer method, which would halve the speed of the widest tables.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression dominates the set-up of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The JVM never compiles a longer method, and the widest tables would generate one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **WIDE_TABLE_SETTINGS,
 }
 
+_settings_lock = threading.Lock()
+_settings_in_use = Counter()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,6 +45,29 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, supply those `settings` that the user left open. Blocks may overlap."""
+    with _settings_lock:
+        supplied = [
+            key
+            for key in settings
+            if _settings_in_use[spark, key] or spark.conf.get(key, None) is None
+        ]
+        for key in supplied:
+            _settings_in_use[spark, key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for key in supplied:
+                _settings_in_use[spark, key] -= 1
+                if not _settings_in_use[spark, key]:
+                    del _settings_in_use[spark, key]
+                    spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder of `spark.checkpoint.dir`. Only a local session may do without that setting."""
     context = spark.sparkContext

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from creditmart.operators.columns import select_features
 from creditmart.operators.filters import filter_snapshot
-from creditmart.session import is_small, literal_table
+from creditmart.session import WIDE_TABLE_SETTINGS, default_settings, is_small, literal_table
 from creditmart.sources.listing import any_entry, partition_values, path_exists
 
 FORMAT_OPTIONS = {
@@ -86,7 +86,8 @@ class SnapshotTable:
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.date_column).save(self.path)
+        with default_settings(self.spark, WIDE_TABLE_SETTINGS):
+            writer.partitionBy(self.date_column).save(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])

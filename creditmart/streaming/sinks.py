@@ -4,13 +4,11 @@
 what has arrived and then stops, which suits a scheduler.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from creditmart.session import default_settings
 from creditmart.sources.versioned import KeyedTable
 
 # State holds one row per loan or customer for good, so it belongs on disk rather than on the heap.
@@ -52,7 +50,7 @@ def upsert_stream(aggregate: DataFrame, table: KeyedTable, interval: str | None)
     The rows are totals, not increments, so a batch that is repeated after a stop does no harm.
     """
     writer = stream_writer(aggregate, table.path, interval).outputMode("update")
-    with _state_on_disk(aggregate.sparkSession):
+    with default_settings(aggregate.sparkSession, STATE_SETTINGS):
         return writer.foreachBatch(lambda changed, _: table.upsert(changed)).start()
 
 
@@ -64,16 +62,3 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the user left open, for a stream to copy as it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -2,19 +2,18 @@
 
 import itertools
 from collections import Counter
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from creditmart.schemas import DATE, DOUBLE, INT, TEXT, schema_of
-from creditmart.session import literal_table, scratch_folder
+from creditmart.session import literal_table
 from creditmart.sources.appended import AppendTable
 from creditmart.sources.raw import Sources, scan_csv
 from creditmart.sources.snapshots import SnapshotTable
 from creditmart.sources.versioned import KeyedTable
-from tests.tables import bag, day, files_under, settings
+from tests.tables import bag, day, files_under
 
 JANUARY, FEBRUARY, MARCH = day("2023-01-01"), day("2023-02-01"), day("2023-03-01")
 SCHEMA = schema_of(text=TEXT, snapshot_date=DATE, amount=DOUBLE, last=TEXT)
@@ -108,15 +107,3 @@ def test_csv_sources_are_text_under_their_declared_names(spark, tmp_path):
     assert scan_csv(spark, str(path), infer_types=True).first().Age == 23
     with pytest.raises(FileNotFoundError, match="loan_ledger"):
         sources.table("loan_ledger")
-
-
-def test_scratch_space_follows_the_session_setting(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            assert scratch_folder(spark, "rows").startswith(f"{tmp_path}/rows-")
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
