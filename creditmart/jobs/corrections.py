@@ -1,6 +1,5 @@
 """A ledger with one row per loan and date, into which late and corrected rows are merged."""
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -10,43 +9,37 @@ from pyspark.sql import functions as F
 from creditmart.datamart import Datamart
 from creditmart.functions.common import first_match
 from creditmart.operators.cleaning import conform, enforce_schema
-from creditmart.operators.columns import union_all
 from creditmart.operators.filters import filter_present
 from creditmart.operators.versions import latest_per_key
+from creditmart.run_dates import dates_present
 from creditmart.schemas import LATE_LEDGER, LEDGER, LONG, TEXT, schema_of
 from creditmart.session import run_concurrently
 from creditmart.sources.appended import AppendTable
+from creditmart.sources.snapshots import SnapshotTable
 
 KEY = ("loan_id", "snapshot_date")
 QUARANTINE_SCHEMA = schema_of(delivered_row=TEXT, copies=LONG)
 
 
-def load_keyed_ledger(mart: Datamart, ledger: DataFrame) -> None:
-    """Start the keyed ledger from the raw one. Of a key's differing rows, the greatest is kept."""
-    rows = filter_present(conform(ledger, LEDGER), *KEY).withColumns(
+def load_keyed_ledger(mart: Datamart, ledger: DataFrame) -> list[date]:
+    """Merge the raw ledger into the keyed one, where it never displaces a late row.
+
+    Of a key's differing rows the greatest is kept. Returns the dates that were already stored.
+    """
+    rows = conform(ledger, LEDGER).withColumns(
         {"received_at": F.lit(None).cast("timestamp"), "change_type": F.lit("kept")}
     )
-    run_concurrently(
-        mart.spark,
-        partial(mart.keyed_ledger.write_present_dates, _one_row_per_key(rows)),
-        partial(_quarantine_keyless, mart, ledger),
-    )
+    return _merge(mart, ledger, rows)
 
 
 def merge_corrections(mart: Datamart, late_rows: DataFrame) -> list[date]:
-    """Update and insert `late_rows`, rewriting only their dates, and return those dates.
+    """Update and insert `late_rows`, touching only their dates. Returns those already stored.
 
     The row received last wins. The table remembers when each row was received, so deliveries may
     be merged in any order and any number of times.
     """
-    late = filter_present(conform(late_rows, LATE_LEDGER), *KEY)
-    affected = sorted(late.agg(F.collect_set("snapshot_date")).first()[0])
-    run_concurrently(
-        mart.spark,
-        partial(_rewrite_dates, mart, late, affected),
-        partial(_quarantine_keyless, mart, late_rows),
-    )
-    return affected
+    rows = conform(late_rows, LATE_LEDGER).withColumn("change_type", F.lit("inserted"))
+    return _merge(mart, late_rows, rows)
 
 
 def keyless_rows(mart: Datamart) -> AppendTable:
@@ -55,13 +48,22 @@ def keyless_rows(mart: Datamart) -> AppendTable:
     return AppendTable(mart.spark, path, QUARANTINE_SCHEMA, ["delivered_row"])
 
 
-def _rewrite_dates(mart: Datamart, late: DataFrame, dates: Sequence[date]) -> None:
-    table = mart.keyed_ledger
-    candidates = [late.withColumn("change_type", F.lit("inserted"))]
-    stored = sorted(set(dates) & set(table.dates()))
-    if stored:
-        candidates.append(table.read(stored))
-    table.write_present_dates(_one_row_per_key(union_all(candidates)))
+def _merge(mart: Datamart, delivered: DataFrame, typed: DataFrame) -> list[date]:
+    rewritten, _ = run_concurrently(
+        mart.spark,
+        partial(_rewrite_dates, mart.keyed_ledger, filter_present(typed, *KEY)),
+        partial(_quarantine_keyless, mart, delivered),
+    )
+    return rewritten
+
+
+def _rewrite_dates(table: SnapshotTable, rows: DataFrame) -> list[date]:
+    overlap = set(table.dates())
+    if overlap:
+        overlap &= set(dates_present(rows))
+        rows = rows.unionByName(table.read(overlap))
+    table.write_present_dates(_one_row_per_key(rows))
+    return sorted(overlap)
 
 
 def _one_row_per_key(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from creditmart.jobs.landing import land_ledger
 from creditmart.operators.columns import union_all
 from creditmart.operators.filters import filter_snapshot
 from creditmart.plans import bronze, silver
-from creditmart.run_dates import calendar_table
+from creditmart.run_dates import calendar_table, dates_present
 from creditmart.schemas import DATE, INT, TEXT, schema_of
 from creditmart.session import literal_table
 from creditmart.sources.appended import AppendTable
@@ -63,7 +63,7 @@ def rerun_late_dates(
 ) -> list[date]:
     """Rebuild those of `dates` that have late rows, from both tables together, and return them."""
     late = bronze.ledger(late_rows, dates)
-    affected = sorted(late.agg(F.collect_set("snapshot_date")).first()[0])
+    affected = dates_present(late)
     if affected:
         complete = union_all([bronze.ledger(ledger, affected), late])
         backfill_labels(mart, complete, affected, dpd, mob)

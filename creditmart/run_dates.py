@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditmart.session import literal_table
 
@@ -41,3 +42,8 @@ def days_of_previous_month(day: date) -> list[date]:
 def calendar_table(spark: SparkSession, dates: Iterable[date], column: str) -> DataFrame:
     """`dates` as a table, so that a report can show the ones on which nothing happened."""
     return literal_table(spark, zip(dates), f"{column} date")
+
+
+def dates_present(rows: DataFrame) -> list[date]:
+    """The distinct days in `snapshot_date`, of which the calendar allows only so many."""
+    return sorted(rows.agg(F.collect_set("snapshot_date")).first()[0])

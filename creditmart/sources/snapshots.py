@@ -1,6 +1,6 @@
 """Tables stored as one folder per date, where a rerun replaces only its own dates."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -48,11 +48,11 @@ class SnapshotTable:
         """The path of one date."""
         return f"{self.path}/{self.date_column}={day.isoformat()}"
 
-    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The whole table, or only `dates`, whose folders are then the only ones listed."""
         return self._load(dates, self.schema)
 
-    def write(self, rows: DataFrame, dates: Sequence[date], *, regroup: bool = True) -> DataFrame:
+    def write(self, rows: DataFrame, dates: Collection[date], *, regroup: bool = True) -> DataFrame:
         """Replace exactly `dates` with their `rows`, and return them as read back.
 
         A date without rows is stored empty, with the full schema. Pass `regroup=False` to save
@@ -101,7 +101,7 @@ class SnapshotTable:
     def _no_rows(self, schema: StructType) -> DataFrame:
         return literal_table(self.spark, [], schema).drop(self.date_column)
 
-    def _load(self, dates: Sequence[date] | None, schema: StructType | None) -> DataFrame:
+    def _load(self, dates: Collection[date] | None, schema: StructType | None) -> DataFrame:
         folders = self.path if dates is None else [self.folder(day) for day in sorted(set(dates))]
         reader = self.spark.read.options(basePath=self.path, **FORMAT_OPTIONS[self.file_format])
         rows = reader.load(folders, self.file_format, schema)

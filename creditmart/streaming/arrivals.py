@@ -12,9 +12,12 @@ def read_arrivals(
     file_format: str = "parquet",
     files_per_batch: int = 1000,
 ) -> DataFrame:
-    """Stream the Parquet or CSV files of source `table` that appear in `folder`."""
+    """Stream the Parquet or CSV files of source `table` that appear in `folder`.
+
+    A CSV file whose header differs from the declared columns stops the stream.
+    """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "csv":
         all_text = schema_of(**dict.fromkeys(DELIVERED[table].names, TEXT))
-        return reader.csv(folder, all_text, header=True, escape='"')
+        return reader.csv(folder, all_text, header=True, escape='"', enforceSchema=False)
     return reader.load(folder, file_format, DELIVERED[table])

@@ -110,10 +110,10 @@ def test_a_stopped_backfill_is_finished_without_redoing_dates(mart, summer_ledge
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(SnapshotTable, "write", stop_in_august)
         start()
-    june = files_under(f"{mart.labels.path}/snapshot_date={JUNE}")
+    june = files_under(mart.labels.folder(JUNE))
 
     assert start() == [AUGUST]
-    assert files_under(f"{mart.labels.path}/snapshot_date={JUNE}") == june
+    assert files_under(mart.labels.folder(JUNE)) == june
     assert "half written" not in column(mart.labels.read(), "loan_id")
     assert bag(labels.backfill_report(mart, SUMMER)) == Counter(
         [(JUNE, 1, 2, 1), (JULY, 1, 0, 0), (AUGUST, 2, 2, 1)]
@@ -126,12 +126,12 @@ def test_a_stopped_backfill_is_finished_without_redoing_dates(mart, summer_ledge
 
 def test_late_rows_rerun_only_their_own_run_dates(spark, mart, summer_ledger):
     labels.backfill_labels(mart, summer_ledger, SUMMER)
-    june = files_under(f"{mart.labels.path}/snapshot_date={JUNE}")
+    june = files_under(mart.labels.folder(JUNE))
     late = ledger(spark, *({"snapshot_date": text} for text in ("7/1/2023", "2023-06-15", "n/a")))
     for _ in range(2):
         assert labels.rerun_late_dates(mart, summer_ledger, late, SUMMER) == [JULY]
     assert Counter(column(mart.labels.read(), "snapshot_date")) == {JUNE: 2, JULY: 1, AUGUST: 2}
-    assert files_under(f"{mart.labels.path}/snapshot_date={JUNE}") == june
+    assert files_under(mart.labels.folder(JUNE)) == june
 
 
 def test_corrections_give_the_same_ledger_in_any_order(spark, tmp_path):
@@ -144,16 +144,17 @@ def test_corrections_give_the_same_ledger_in_any_order(spark, tmp_path):
     for name, deliveries in {"forward": [early, late], "backward": [late, early, early]}.items():
         mart = Datamart(spark, str(tmp_path / name))
         corrections.load_keyed_ledger(mart, base)
-        june = files_under(f"{mart.keyed_ledger.path}/snapshot_date={JUNE}")
+        june = files_under(mart.keyed_ledger.folder(JUNE))
         for rows in deliveries:
             assert corrections.merge_corrections(mart, rows) == [JULY]
+        assert files_under(mart.keyed_ledger.folder(JUNE)) == june
+        corrections.load_keyed_ledger(mart, base)
         merged = mart.keyed_ledger.read()
         assert bag(merged, "loan_id", "snapshot_date", "balance", "change_type") == {
             ("L1", JUNE, 4000.0, "kept"): 1,
             ("L1", JULY, None, "updated"): 1,
             ("L2", JULY, 4000.0, "inserted"): 1,
         }
-        assert files_under(f"{mart.keyed_ledger.path}/snapshot_date={JUNE}") == june
         quarantined = column(corrections.keyless_rows(mart).read(), "delivered_row")
         assert len(quarantined) == 2 and any('"snapshot_date":"n/a"' in row for row in quarantined)
 

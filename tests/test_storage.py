@@ -44,12 +44,12 @@ def test_awkward_values_are_read_back_unchanged(spark, table):
 def test_a_rerun_replaces_only_its_own_dates(spark, table, any_size):
     months = [JANUARY, FEBRUARY, MARCH]
     table.write(dated(spark, *(("old", month) for month in months)), months)
-    untouched = files_under(f"{table.path}/snapshot_date={JANUARY}")
+    untouched = files_under(table.folder(JANUARY))
 
     table.write(dated(spark, ("new", FEBRUARY), ("stray", JANUARY), ("undated", None)), months[1:])
     stored = bag(table.read(), "text", "snapshot_date")
     assert stored == Counter([("old", JANUARY), ("new", FEBRUARY)])
-    assert files_under(f"{table.path}/snapshot_date={JANUARY}") == untouched
+    assert files_under(table.folder(JANUARY)) == untouched
     assert table.dates() == months
     emptied = table.read([MARCH])
     assert (emptied.count(), set(emptied.columns)) == (0, set(SCHEMA.names))
