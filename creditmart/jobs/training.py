@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditmart.datamart import Datamart
 from creditmart.modeling.bank import model_card
-from creditmart.modeling.boosting import Setting, train_gbt
+from creditmart.modeling.boosting import STANDARD_SETTING, Setting, train_gbt
 from creditmart.modeling.dataset import TrainingWindow, stratified_split, train_rows, training_set
 from creditmart.modeling.evaluation import auc_gini
 from creditmart.modeling.search import Metric, draw_settings, random_search_cv
@@ -47,7 +47,7 @@ def run_training(
 
 
 def register_model(
-    mart: Datamart, split: DataFrame, window: TrainingWindow, setting: Setting = Setting()
+    mart: Datamart, split: DataFrame, window: TrainingWindow, setting: Setting = STANDARD_SETTING
 ) -> str:
     """Fit one known setting on the train rows of `split`, register it, and return its name."""
     model = train_gbt(train_rows(split), setting)

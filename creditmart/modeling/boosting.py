@@ -37,6 +37,9 @@ class Setting:
     min_split_gain: float = 0.0
 
 
+STANDARD_SETTING = Setting()
+
+
 @dataclass(frozen=True)
 class DefaultModel:
     """Fitted trees, with the scaler that prepares their input."""
@@ -109,9 +112,14 @@ def predict(trees: GBTClassificationModel, vectors: DataFrame, output: str) -> D
     )
 
 
-def train_gbt(train: DataFrame, setting: Setting = Setting(), seed: int = SEED) -> DefaultModel:
+def train_gbt(
+    train: DataFrame,
+    setting: Setting = STANDARD_SETTING,
+    features: Sequence[str] = MEASURES,
+    seed: int = SEED,
+) -> DefaultModel:
     """Fit scaler and trees on the train rows of a split."""
-    examples = prepare_examples(train)
+    examples = prepare_examples(train, features)
     return DefaultModel(examples.scaler, fit_trees(examples.vectors, setting, seed))
 
 

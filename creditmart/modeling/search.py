@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from creditmart.functions.common import flag
 from creditmart.modeling.boosting import DefaultModel, Setting, fit_trees, predict, prepare_examples
 from creditmart.modeling.evaluation import auc_gini
+from creditmart.schemas import MEASURES
 from creditmart.session import literal_table, run_concurrently
 
 Metric = Literal["auc", "balanced_accuracy"]
@@ -57,6 +58,7 @@ def random_search_cv(
     train: DataFrame,
     settings: Sequence[Setting],
     metric: Metric = "auc",
+    features: Sequence[str] = MEASURES,
     fits_at_once: int = 8,
 ) -> Search:
     """Score each setting on every fold of `train`, fitted on the others, and refit the best.
@@ -67,7 +69,7 @@ def random_search_cv(
     if not settings:
         raise ValueError("there are no settings to search")
     spark = train.sparkSession
-    examples = prepare_examples(train)
+    examples = prepare_examples(train, features)
     folds = _usable_folds(examples.vectors)
     fits = [
         partial(_fold_score, examples.vectors, setting, fold, metric)

@@ -22,7 +22,7 @@ ROWS_PER_KEY_SETTING = "spark.creditmart.join.rowsPerKey"
 ROWS_PER_KEY = 100_000
 
 # Only this many of the heaviest keys are salted, which bounds their broadcast. Any other key holds
-# under one part in this many of the result, and is joined in the ordinary way.
+# under one part in this many of the work, and is joined in the ordinary way.
 MAX_HOT_KEYS = 10_000
 MAX_PARTS = 4096
 
@@ -62,19 +62,18 @@ def join_on_keys(
 
 
 def _hot_keys(base: DataFrame, many: DataFrame | None, keys: Sequence[str]) -> list[HotKey]:
-    """The keys that would give too many rows, each to be split on its longer side."""
+    """The keys that would put too many rows in one task, each to be split on its longer side."""
     allowed = int(base.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(ROWS_PER_KEY)))
     sides = base.select(*keys, F.lit(True).alias("_is_base"))
     if many is not None:
         sides = sides.union(filter_present(many, *keys).select(*keys, F.lit(False)))
 
     in_base, in_many = F.count_if("_is_base"), F.count_if(~F.col("_is_base"))
+    # Rows without a partner are shuffled and sorted all the same, so an empty side counts as one.
+    work = F.greatest(in_base, F.lit(1.0)) * F.greatest(in_many, F.lit(1.0))
     heaviest = (
         sides.groupBy(*keys)
-        .agg(
-            (in_base.cast("double") * F.greatest(in_many, F.lit(1))).alias("_rows"),
-            F.when(in_base >= in_many, "base").otherwise("many"),
-        )
+        .agg(work.alias("_rows"), F.when(in_base >= in_many, "base").otherwise("many"))
         .where(F.col("_rows") > allowed)
         .orderBy(F.desc("_rows"))
         .take(MAX_HOT_KEYS)

@@ -14,6 +14,7 @@ from creditmart.functions.common import add_up, first_match, flag
 from creditmart.functions.csv_text import split_fields
 from creditmart.functions.parsing import DECIMAL_TEXT, INTEGER_TEXT, parse_date
 from creditmart.operators.cleaning import enforce_schema
+from creditmart.operators.joins import join_on_keys
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -53,35 +54,14 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
 
     Line 1 is a file's header. All values count, so one dirty value makes its column text.
     """
-    split = lines.where(F.col("line_text") != "").withColumn(
-        "fields", split_fields(F.col("line_text"))
-    )
-    headers = split.where(F.col("line_no") == 1).select(
-        "file_name", F.col("line_text").alias("header"), F.col("fields").alias("names")
-    )
-    # Header lines stay in as rows without values, so a file with no data still lists its columns.
-    cells = (
-        split.join(headers, "file_name")
-        .where(F.array_size("fields") == F.array_size("names"))
-        .select(
-            "file_name",
-            (F.col("line_text") != F.col("header")).alias("is_data"),
-            F.posexplode(F.arrays_zip("names", "fields")).alias("position", "cell"),
-        )
-        .select(
-            "file_name",
-            (F.col("position") + 1).alias("column_no"),
-            F.nullif("cell.names", F.lit("")).alias("column_name"),
-            F.when(F.col("is_data"), F.nullif("cell.fields", F.lit(""))).alias("value"),
-        )
-    )
     value = F.col("value")
     fits = {
         "integer": value.rlike(INTEGER_TEXT),
         "decimal": value.rlike(DECIMAL_TEXT),
         "date": parse_date(value).isNotNull(),
     }
-    counts = cells.groupBy("file_name", "column_no", "column_name").agg(
+    columns = _cells(lines).groupBy("file_name", "column_no", "column_name")
+    counts = columns.agg(
         F.count(value).alias("filled_count"),
         *(F.count_if(fit).alias(type_name) for type_name, fit in fits.items()),
     )
@@ -92,6 +72,30 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     return counts.withColumn("inferred_type", inferred).drop(*fits)
 
 
+def _cells(lines: DataFrame) -> DataFrame:
+    """Every field of the lines that are as wide as their file's header, under its column.
+
+    Header lines stay in as rows without values, so a file with no data still lists its columns.
+    """
+    text = F.col("line_text")
+    filled = lines.where(text != "")
+    headers = filled.where(F.col("line_no") == 1).select(
+        "file_name", text.alias("header"), split_fields(text).alias("names")
+    )
+    return (
+        join_on_keys(filled, ["file_name"], lookups=[headers], how="inner")
+        .withColumns({"fields": split_fields(text), "is_data": text != F.col("header")})
+        .where(F.array_size("fields") == F.array_size("names"))
+        .select("file_name", "is_data", F.posexplode(F.arrays_zip("names", "fields")))
+        .select(
+            "file_name",
+            (F.col("pos") + 1).alias("column_no"),
+            F.nullif("col.names", F.lit("")).alias("column_name"),
+            F.when(F.col("is_data"), F.nullif("col.fields", F.lit(""))).alias("value"),
+        )
+    )
+
+
 def _data_lines(lines: DataFrame, source_name: str, columns: Sequence[str]) -> DataFrame:
     is_data = ~F.col("line_text").isin("", ",".join(columns))
     return lines.where((F.col("source_name") == source_name) & is_data)

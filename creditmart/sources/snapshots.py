@@ -78,7 +78,7 @@ class SnapshotTable:
         self._overwrite_partitions(self._regroup(rows))
 
     def _regroup(self, rows: DataFrame) -> DataFrame:
-        """Bring each date's rows together, so that tasks write few, well-sized files."""
+        """Bring each date's rows together, a large date over many tasks, for well-sized files."""
         if is_small(rows):
             # Rebalancing would merge a small table into one task that opens every file in turn.
             return rows.repartition(self.spark.sparkContext.defaultParallelism, self.date_column)

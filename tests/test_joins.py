@@ -39,3 +39,11 @@ def test_exact_copies_holding_a_third_of_the_rows_are_spread(spark, as_if_large,
         per_task = column(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 45_000
     assert max(per_task) < 1.5 * 45_000 / len(per_task)
+
+
+def test_a_heavy_key_without_a_partner_is_salted_too(spark, as_if_large):
+    base = literal_table(spark, [("a",)], "key string")
+    many = literal_table(spark, [("fleet", number) for number in range(30)], "key string, m int")
+    joined = joins.join_on_keys(base, ["key"], many=many)
+    assert joined.collect() == [("a", None)]
+    assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
