@@ -1,11 +1,13 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from creditmart.datamart import Datamart
 from creditmart.operators.joins import ROWS_PER_KEY_SETTING
+from creditmart.queries.catalog import all_queries
 from creditmart.session import SMALL_INPUT_SETTING, build_session
 from tests.odd_sources import write_odd_sources
 from tests.tables import settings
@@ -36,6 +38,35 @@ def odd_dir(tiny_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """Starts the queries of a module's selected `query` tests, several at a time.
+
+    On small tables a query mostly waits for planning and scheduling, so this saves minutes.
+    """
+
+    def run(name, data_dir, **options):
+        table = all_queries()[name](spark, data_dir, **options)
+        table.toArrow()
+        return table
+
+    with ThreadPoolExecutor(4) as pool:
+        running = {}
+        for test in request.session.items:
+            if test.module is request.module and (mark := test.get_closest_marker("query")):
+                name, folder = mark.args
+                data_dir = request.getfixturevalue(folder)
+                running[test] = pool.submit(run, name, data_dir, **mark.kwargs)
+        yield running
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_queries):
+    """The result of the query that the test's `query` mark names."""
+    return running_queries[request.node].result()
+
+
 @pytest.fixture
 def mart(spark, tmp_path):
     return Datamart(spark, str(tmp_path / "mart"))

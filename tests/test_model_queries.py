@@ -19,11 +19,6 @@ ROW_IDENTITY = ("loan_id", "customer_id", "snapshot_date", "label", "period_name
 USEFUL_AUC = 0.65
 
 
-@pytest.fixture(scope="module")
-def backfill(spark, small_dir):
-    return models.scoring_backfill(spark, small_dir)
-
-
 def expected_rows(name, data_dir, *columns):
     table = run_sql(STATEMENTS[name], data_dir).select(columns)
     return [tuple(row.values()) for row in table.to_pylist()]
@@ -37,101 +32,114 @@ def assert_ranks_defaults(predictions, data_dir, since):
     assert pairwise_auc(scored) > USEFUL_AUC
 
 
-def test_the_split_keeps_every_training_row(spark, odd_dir):
-    split = models.stratified_split(spark, odd_dir)
+@pytest.mark.query("stratified_split", "odd_dir")
+def test_the_split_keeps_every_training_row(result, odd_dir):
     everyone = expected_rows("training_set", odd_dir, *ROW_IDENTITY)
-    assert bag(split, *ROW_IDENTITY) == Counter(everyone)
-    sizes = bag(split, "label", "split_name")
+    assert bag(result, *ROW_IDENTITY) == Counter(everyone)
+    sizes = bag(result, "label", "split_name")
     for label in (0, 1):
         assert abs(sizes[label, "test"] - (sizes[label, "test"] + sizes[label, "train"]) / 5) < 0.5
 
 
-def test_the_scorecard_reaches_the_unique_minimum(spark, small_dir):
+@pytest.mark.query("logistic_baseline", "small_dir")
+def test_the_scorecard_reaches_the_unique_minimum(result, small_dir):
     scaled = run_sql(STATEMENTS["standard_scale"], small_dir).to_pandas()
     rows = scaled.query("period_name != 'oot'")
     terms = newton_logistic(rows[list(MEASURES)].fillna(0).to_numpy(), rows.label.to_numpy(), 0.005)
     expected = dict(zip(["intercept", *MEASURES], np.exp(terms)))
-    found = dict(models.logistic_baseline(spark, small_dir).collect())
-    assert found == pytest.approx(expected, rel=1e-7)
+    assert dict(result.collect()) == pytest.approx(expected, rel=1e-7)
 
 
-def test_the_model_ranks_held_out_defaults(spark, small_dir):
-    scored = models.train_default_model(spark, small_dir)
+@pytest.mark.query("train_default_model", "small_dir")
+def test_the_model_ranks_held_out_defaults(result, small_dir):
     everyone = expected_rows("training_set", small_dir, *ROW_IDENTITY)
-    assert bag(scored, *ROW_IDENTITY) == Counter(everyone)
+    assert bag(result, *ROW_IDENTITY) == Counter(everyone)
     for name in ("train", "test", "oot"):
-        rows = scored.where(scored.split_name == name).select("label", "probability").collect()
+        rows = result.where(result.split_name == name).select("label", "probability").collect()
         assert all(0 <= chance <= 1 for _, chance in rows)
         assert pairwise_auc(rows) > USEFUL_AUC
 
 
-def test_more_trees_lower_the_train_loss(spark, small_dir):
-    curve = models.boosting_loss_curve(spark, small_dir)
-    assert Counter(column(curve, "split_name")) == {"train": 25, "test": 25, "oot": 25}
-    losses = column(curve.where("split_name = 'train'").orderBy("tree_count"), "log_loss")
+@pytest.mark.query("boosting_loss_curve", "small_dir")
+def test_more_trees_lower_the_train_loss(result, small_dir):
+    assert Counter(column(result, "split_name")) == {"train": 25, "test": 25, "oot": 25}
+    losses = column(result.where("split_name = 'train'").orderBy("tree_count"), "log_loss")
     rate = np.mean(expected_rows("training_set", small_dir, "label"))
     assert 0 < losses[-1] < min(losses[0], -rate * math.log(rate) - (1 - rate) * math.log(1 - rate))
 
 
-def test_the_measures_that_go_with_arrears_matter_most(spark, small_dir):
-    ranked = models.feature_importance(spark, small_dir).orderBy("rank_no")
+@pytest.mark.query("feature_importance", "small_dir")
+def test_the_measures_that_go_with_arrears_matter_most(result):
+    ranked = result.orderBy("rank_no")
     shares = column(ranked, "importance")
     assert shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)
     assert {"fe_1", "fe_4"} <= set(column(ranked, "feature_name")[:5])
 
 
-def test_the_riskiest_deciles_capture_most_defaults(spark, small_dir):
-    captured = column(models.score_deciles(spark, small_dir).orderBy("decile"), "captured_share")
+@pytest.mark.query("score_deciles", "small_dir")
+def test_the_riskiest_deciles_capture_most_defaults(result):
+    captured = column(result.orderBy("decile"), "captured_share")
     assert len(captured) == 10 and captured[2] > 0.5 and captured[-1] == 1
 
 
-def test_the_search_marks_its_best_trial(spark, small_dir):
-    trials = models.hyperparameter_search(spark, small_dir, trials=2).collect()
+@pytest.mark.query("hyperparameter_search", "small_dir", trials=2)
+def test_the_search_marks_its_best_trial(result):
+    trials = result.collect()
     [best] = [trial for trial in trials if trial.is_best]
     assert best.cv_auc == max(trial.cv_auc for trial in trials) > USEFUL_AUC
 
 
-def test_the_training_job_reports_every_split(spark, small_dir):
-    splits = models.training_job(spark, small_dir, trials=1).collect()
-    report = {row.split_name: row for row in splits}
-    periods = Counter(expected_rows("training_set", small_dir, "period_name"))
-    assert report["train"].row_count + report["test"].row_count == periods["train_test",]
+@pytest.mark.query("training_job", "small_dir", trials=1)
+def test_the_training_job_reports_every_split(result, small_dir):
+    report = {row.split_name: row for row in result.collect()}
+    periods = Counter(name for [name] in expected_rows("training_set", small_dir, "period_name"))
+    assert report["train"].row_count + report["test"].row_count == periods["train_test"]
     assert report["oot"][1:5] == (
         "credit_model_2024_09_01",
         day("2024-07-01"),
         day("2024-08-31"),
-        periods["oot",],
+        periods["oot"],
     )
     for row in report.values():
         assert row.auc > USEFUL_AUC and row.gini == pytest.approx(2 * row.auc - 1, abs=0.0005)
 
 
-def test_reloaded_models_give_their_recorded_auc(spark, small_dir):
-    listed = models.model_bank_versions(spark, small_dir).orderBy("train_date").collect()
+@pytest.mark.query("model_bank_versions", "small_dir")
+def test_reloaded_models_give_their_recorded_auc(result):
+    listed = result.orderBy("train_date").collect()
     assert [row.oot_start_date.month for row in listed] == [4, 7, 10]
     assert all(row.auc_oot == row.reloaded_auc_oot > USEFUL_AUC for row in listed)
 
 
-def test_one_date_is_scored_as_in_the_backfill(spark, small_dir, backfill):
+@pytest.fixture(scope="module")
+def backfill(spark, small_dir):
+    return models.scoring_backfill(spark, small_dir)
+
+
+def test_the_backfill_scores_every_row(backfill, small_dir):
     everyone = expected_rows("bronze_clickstream", small_dir, *CUSTOMER_MONTH)
     assert bag(backfill, *CUSTOMER_MONTH) == Counter(everyone)
     assert_ranks_defaults(backfill.collect(), small_dir, since=day("2024-07-01"))
-    september = backfill.where("snapshot_date = DATE '2024-09-01'")
-    assert bag(models.score_snapshot(spark, small_dir)) == bag(september)
 
 
-def test_prediction_drift_is_measured_against_the_fitting_period(spark, small_dir, backfill):
+@pytest.mark.query("score_snapshot", "small_dir")
+def test_one_date_is_scored_as_in_the_backfill(result, backfill):
+    assert bag(result) == bag(backfill.where("snapshot_date = DATE '2024-09-01'"))
+
+
+@pytest.mark.query("prediction_drift", "small_dir")
+def test_prediction_drift_is_measured_against_the_fitting_period(result, backfill):
     rows = backfill.toPandas()
     baseline = rows.model_predictions[rows.snapshot_date.between(*TRAINING_WINDOW.fit_period)]
-    expected = [
+    assert sorted(result.collect()) == [
         (month, len(values), pytest.approx(stability_index(values, baseline)))
         for month, values in rows.groupby("snapshot_date").model_predictions
     ]
-    assert sorted(models.prediction_drift(spark, small_dir).collect()) == expected
 
 
-def test_the_backtest_covers_every_labelled_month(spark, small_dir):
-    months = models.model_backtest_by_month(spark, small_dir).collect()
+@pytest.mark.query("model_backtest_by_month", "small_dir")
+def test_the_backtest_covers_every_labelled_month(result, small_dir):
+    months = result.collect()
     labelled = Counter(expected_rows("label_store_backfill", small_dir, "snapshot_date"))
     assert {(row.snapshot_date,): row.label_rows for row in months} == labelled
     assert np.mean([row.auc for row in months if row.period_name in ("oot", "after")]) > USEFUL_AUC
