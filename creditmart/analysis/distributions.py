@@ -45,21 +45,29 @@ def histograms(tables: Tables, bins: int = 30) -> DataFrame:
     low, width, bin_no = F.col("low"), F.col("high") - F.col("low"), F.col("bin_no")
     position = F.floor(F.try_divide(bins * (F.col("value") - low), width))
     # One row of bounds per column.
-    filled_bins = (
+    counts = (
         values.join(F.broadcast(bounds), "column_no")
         .groupBy("column_no", F.least(position, F.lit(bins - 1)).alias("bin_no"))
         .agg(F.count("*").alias("count"), F.min("low").alias("low"), F.max("high").alias("high"))
-        .groupBy("column_no", "low", "high")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"))
     )
-    every_bin = F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))
-    return filled_bins.withColumn("bin_no", every_bin).select(
+    return _with_empty_bins(counts, bins).select(
         name_at(owners).alias("table_name"),
         name_at(names).alias("column_name"),
         bin_no,
         (low + bin_no * width / bins).alias("bin_low"),
         (low + (bin_no + 1) * width / bins).alias("bin_high"),
-        zero_if_null(F.col("counts")[bin_no]).alias("value_count"),
+        F.col("count").alias("value_count"),
+    )
+
+
+def _with_empty_bins(counts: DataFrame, bins: int) -> DataFrame:
+    """`counts` with a `count` for every `bin_no` below `bins`, per value of the other columns."""
+    filled = F.map_from_entries(F.collect_list(F.struct("bin_no", "count")))
+    return (
+        counts.groupBy(*counts.drop("bin_no", "count").columns)
+        .agg(filled.alias("count"))
+        .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .withColumn("count", zero_if_null(F.col("count")[F.col("bin_no")]))
     )
 
 
@@ -150,6 +158,35 @@ def population_stability(
     Bins are cut at the baseline's exact quantiles, with one more bin for nulls. The index is null
     for a column without any baseline value.
     """
+    count, is_null_bin = F.col("count"), flag(F.col("bin_no") == bins)
+    in_baseline = count * flag(F.col("snapshot_date").between(*baseline))
+
+    def total(amount: Column, *within: str) -> Column:
+        return F.sum(amount).over(Window.partitionBy("column_no", *within))
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.greatest(F.try_divide(part, whole), F.lit(LEAST_BIN_SHARE))
+
+    shares = _quantile_bin_counts(rows, columns, baseline, bins).withColumns(
+        {
+            "has_baseline": total(in_baseline * (1 - is_null_bin)) > 0,
+            "expected": share(total(in_baseline, "bin_no"), total(in_baseline)),
+            "actual": share(count, total(count, "snapshot_date")),
+        }
+    )
+    actual, expected = F.col("actual"), F.col("expected")
+    divergence = F.when(F.col("has_baseline"), (actual - expected) * F.ln(actual / expected))
+    return shares.groupBy(name_at(columns).alias("feature_name"), "snapshot_date").agg(
+        F.sum(count).alias("row_count"),
+        F.sum(count * is_null_bin).alias("missing_count"),
+        F.sum(divergence).alias("psi"),
+    )
+
+
+def _quantile_bin_counts(
+    rows: DataFrame, columns: Sequence[str], baseline: tuple[date, date], bins: int
+) -> DataFrame:
+    """One `count` per `column_no`, date and `bin_no`. The nulls are in bin number `bins`."""
     values = melt(rows, ["snapshot_date"], columns)
     cuts = values_at_ranks(
         filter_date_range(values, *baseline),
@@ -159,36 +196,7 @@ def population_stability(
     )
     cuts_below = add_up(flag(F.col("picked")[index] < F.col("value")) for index in range(bins - 1))
     bin_no = F.when(F.col("value").isNull(), bins).otherwise(cuts_below)
-    month = ["column_no", "snapshot_date"]
-    # One row of cut points per column; from here on, one row per column, date and bin.
-    counts = (
-        values.join(F.broadcast(cuts), "column_no", "left")
-        .groupBy(*month, bin_no.alias("bin_no"))
-        .count()
-        .groupBy(*month)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"),
-        )
-        .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins))))
-        .withColumn("count", zero_if_null(F.col("counts")[F.col("bin_no")]))
-    )
-
-    in_baseline = F.col("count") * flag(F.col("snapshot_date").between(*baseline))
-    column, is_null_bin = Window.partitionBy("column_no"), flag(F.col("bin_no") == bins)
-    baseline_share = F.try_divide(
-        F.sum(in_baseline).over(column.orderBy("bin_no").rangeBetween(0, 0)),
-        F.sum(in_baseline).over(column),
-    )
-    shares = counts.withColumns(
-        {
-            "actual": F.greatest(F.col("count") / F.col("row_count"), F.lit(LEAST_BIN_SHARE)),
-            "expected": F.greatest(baseline_share, F.lit(LEAST_BIN_SHARE)),
-            "has_baseline": F.sum(in_baseline * (1 - is_null_bin)).over(column) > 0,
-        }
-    )
-    actual, expected = F.col("actual"), F.col("expected")
-    divergence = F.when(F.col("has_baseline"), (actual - expected) * F.ln(actual / expected))
-    return shares.groupBy(name_at(columns).alias("feature_name"), "snapshot_date", "row_count").agg(
-        F.sum(F.col("count") * is_null_bin).alias("missing_count"), F.sum(divergence).alias("psi")
-    )
+    # One row of cut points per column.
+    binned = values.join(F.broadcast(cuts), "column_no", "left").withColumn("bin_no", bin_no)
+    counts = binned.groupBy("column_no", "snapshot_date", "bin_no").count()
+    return _with_empty_bins(counts, bins + 1)

@@ -169,10 +169,9 @@ def default_rate_by_segment(
     labels: DataFrame, attributes: DataFrame, financials: DataFrame
 ) -> DataFrame:
     """The default rate by age bucket, occupation and credit mix, and its lift over all labels."""
-    keys = list(CUSTOMER_MONTH)
+    counts, keys = label_counts(labels), list(CUSTOMER_MONTH)
     segments = (
-        label_counts(labels)
-        .join(by_customer_month(attributes, ["age_bucket", "occupation"]), keys, "left")
+        counts.join(by_customer_month(attributes, ["age_bucket", "occupation"]), keys, "left")
         .join(by_customer_month(financials, ["credit_mix"]), keys, "left")
         .drop(*keys)
         .unpivot(["label_rows", "bad_rows"], None, "dimension_name", "segment")
@@ -180,16 +179,9 @@ def default_rate_by_segment(
         .groupBy("dimension_name", "segment")
         .agg(F.sum("label_rows").alias("label_rows"), F.sum("bad_rows").alias("bad_rows"))
     )
-    overall = segments.groupBy("dimension_name").agg(
-        (F.sum("bad_rows") / F.sum("label_rows")).alias("overall_rate")
-    )
+    overall_rate = counts.agg(F.sum("bad_rows") / F.sum("label_rows")).scalar()
     rate = F.col("bad_rows") / F.col("label_rows")
-    # One overall rate per dimension.
-    return (
-        segments.join(F.broadcast(overall), "dimension_name")
-        .withColumns({"bad_rate": rate, "lift": F.try_divide(rate, "overall_rate")})
-        .drop("overall_rate")
-    )
+    return segments.withColumns({"bad_rate": rate, "lift": F.try_divide(rate, overall_rate)})
 
 
 def profile_score_auc(labels: DataFrame, profiles: DataFrame, scores: Sequence[str]) -> DataFrame:

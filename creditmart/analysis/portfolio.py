@@ -76,24 +76,6 @@ def delinquency_projection(loans: DataFrame, start: date, months: int = 12) -> D
 
     No loans enter or leave, and a bucket that no loan was seen to leave keeps its loans.
     """
-    tallies = (
-        _bucket_moves(loans)
-        .groupBy("origin", "bucket")
-        .agg(F.count("*").alias("moves"), F.count_if(F.col("snapshot_date") == start).alias("open"))
-    )
-    buckets = F.sequence(F.lit(0), F.lit(len(DPD_BUCKETS) - 1))
-
-    def tally(amount: str, **where: Column) -> Column:
-        cells = F.col("tallies")
-        for field, value in where.items():
-            cells = F.filter(cells, lambda cell: cell[field] == value)
-        return _array_sum(cells[amount])
-
-    def chance(origin: Column, target: Column) -> Column:
-        observed = F.try_divide(
-            tally("moves", origin=origin, bucket=target), tally("moves", origin=origin)
-        )
-        return F.coalesce(observed, (origin == target).cast("double"))
 
     def advance(steps: Column, _: Column) -> Column:
         latest = F.element_at(steps, -1)
@@ -102,21 +84,40 @@ def delinquency_projection(loans: DataFrame, start: date, months: int = 12) -> D
         )
         return F.array_append(steps, following)
 
-    # The tallies are one row per pair of buckets, whatever the size of the ledger.
-    chain = tallies.agg(F.collect_list(F.struct("*")).alias("tallies")).select(
-        F.transform(buckets, lambda bucket: tally("open", bucket=bucket)).alias("opening"),
-        F.transform(
-            buckets, lambda target: F.transform(buckets, lambda origin: chance(origin, target))
-        ).alias("inflows"),
-    )
     steps = F.aggregate(F.array_repeat(F.lit(0), months), F.array("opening"), advance)
     return (
-        chain.select(F.posexplode(steps).alias("step_no", "expected_loans"))
+        _bucket_chain(loans, start)
+        .select(F.posexplode(steps).alias("step_no", "expected_loans"))
         .withColumn("bucket_name", F.lit(list(DPD_BUCKETS)))
         .select("step_no", F.inline(F.arrays_zip("bucket_name", "expected_loans")))
     )
 
 
+def _bucket_chain(loans: DataFrame, start: date) -> DataFrame:
+    """One row: `opening[b]` loans in bucket b at `start`; the chance `inflows[b][a]` of a to b."""
+    tallies = (
+        _bucket_moves(loans)
+        .groupBy("origin", "bucket")
+        .agg(F.count("*").alias("moves"), F.count_if(F.col("snapshot_date") == start).alias("open"))
+    )
+
+    def opening(bucket: Column) -> Column:
+        return _array_sum(F.filter("tallies", lambda tally: tally.bucket == bucket)["open"])
+
+    def chance(origin: Column, target: Column) -> Column:
+        leaving = F.filter("tallies", lambda tally: tally.origin == origin)
+        arriving = F.filter(leaving, lambda tally: tally.bucket == target)
+        observed = F.try_divide(_array_sum(arriving["moves"]), _array_sum(leaving["moves"]))
+        return F.coalesce(observed, (origin == target).cast("double"))
+
+    buckets = F.sequence(F.lit(0), F.lit(len(DPD_BUCKETS) - 1))
+    inflows = F.transform(buckets, lambda b: F.transform(buckets, lambda a: chance(a, b)))
+    # The tallies are one row per pair of buckets, whatever the size of the ledger.
+    return tallies.agg(F.collect_list(F.struct("*")).alias("tallies")).select(
+        F.transform(buckets, opening).alias("opening"), inflows.alias("inflows")
+    )
+
+
 def _array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 

@@ -4,7 +4,7 @@ Versions are reduced by an aggregate before any window, so a key with very many
 map side, and a window holds at most one row per key and day.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -101,6 +101,12 @@ def version_intervals(versions: DataFrame, key: str) -> DataFrame:
     )
 
 
+def latest_side_by_side(histories: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """Per key in any history: its newest version in each, as a struct under the history's name."""
+    events = filter_present(_as_events(histories, key), key, "snapshot_date")
+    return _greatest_of_each(events, [key], histories)
+
+
 def join_as_of(
     rows: DataFrame, key: str, day: str, histories: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -110,21 +116,25 @@ def join_as_of(
     asked for share one timeline per key, so no row is ever paired with all of its key's versions.
     """
     asked = rows.select(key, day, F.lit(True).alias("_asked"))
-    events = [
-        history.select(
-            key,
-            F.col("snapshot_date").alias(day),
-            F.struct(*history.drop(key).columns).alias(name),
-        )
-        for name, history in histories.items()
-    ]
-    timeline = (
-        _sorted_groups(filter_present(union_all([asked, *events]), key, day), [key, day])
-        .agg(*(F.max(name).alias(name) for name in ("_asked", *histories)))
-        .drop("_hash")
-    )
+    events = union_all([asked, _as_events(histories, key).withColumnRenamed("snapshot_date", day)])
+    days = _greatest_of_each(filter_present(events, key, day), [key, day], ["_asked", *histories])
     so_far = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
-    known = timeline.withColumns(
+    known = days.withColumns(
         {name: F.last(name, ignorenulls=True).over(so_far) for name in histories}
     )
     return join_on_keys(rows, [key, day], lookups=[known.where("_asked").drop("_asked")])
+
+
+def _as_events(histories: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """The versions of all histories in one table, each as a struct that starts with its date."""
+
+    def events(name: str, history: DataFrame) -> DataFrame:
+        version = F.struct("snapshot_date", *history.drop(key, "snapshot_date").columns)
+        return history.select(key, "snapshot_date", version.alias(name))
+
+    return union_all(events(name, history) for name, history in histories.items())
+
+
+def _greatest_of_each(rows: DataFrame, keys: Sequence[str], columns: Iterable[str]) -> DataFrame:
+    greatest = (F.max(name).alias(name) for name in columns)
+    return _sorted_groups(rows, keys).agg(*greatest).drop("_hash")

@@ -6,22 +6,14 @@ from pyspark.sql import functions as F
 from creditmart.features.loans import DEFAULT_DPD, DEFAULT_MOB, default_label
 from creditmart.functions.parsing import parse_income, parse_number
 from creditmart.operators.cleaning import conform
-from creditmart.operators.filters import filter_present
-from creditmart.operators.versions import join_as_of, latest_per_key
+from creditmart.operators.versions import join_as_of, latest_side_by_side
 from creditmart.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, MEASURES
 
 
 def latest_profiles(attributes: DataFrame, financials: DataFrame) -> DataFrame:
     """Each customer's newest personal details and newest credit profile, side by side."""
-
-    def newest(versions: DataFrame, name: str) -> DataFrame:
-        usable = filter_present(versions, "customer_id", "snapshot_date")
-        rows = latest_per_key(usable, ["customer_id"])
-        return rows.select("customer_id", F.struct("*").alias(name))
-
-    details = newest(conform(attributes, ATTRIBUTES), "attributes")
-    credit = newest(conform(financials, FINANCIALS), "financials")
-    return details.join(credit, "customer_id", "full").select("customer_id", *_profile_columns())
+    histories = _profile_histories(attributes, financials)
+    return latest_side_by_side(histories, "customer_id").select("customer_id", *_profile_columns())
 
 
 def application_features(
@@ -37,11 +29,8 @@ def application_features(
     These are the features that a lending decision could really have used.
     """
     labels = default_label(loans, dpd, mob, keep=("loan_start_date",))
-    histories = {
-        "attributes": conform(attributes, ATTRIBUTES),
-        "financials": conform(financials, FINANCIALS),
-        "clickstream": conform(clickstream, CLICKSTREAM),
-    }
+    histories = _profile_histories(attributes, financials)
+    histories["clickstream"] = conform(clickstream, CLICKSTREAM)
     return join_as_of(labels, "customer_id", "loan_start_date", histories).select(
         "loan_id",
         "customer_id",
@@ -54,6 +43,13 @@ def application_features(
     )
 
 
+def _profile_histories(attributes: DataFrame, financials: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "attributes": conform(attributes, ATTRIBUTES),
+        "financials": conform(financials, FINANCIALS),
+    }
+
+
 def _profile_columns() -> list[Column]:
     return [
         F.col("attributes.snapshot_date").alias("attributes_date"),
