@@ -71,13 +71,12 @@ def random_search_cv(
     spark = train.sparkSession
     examples = prepare_examples(train, features)
     folds = _usable_folds(examples.vectors)
-    fits = [
-        partial(_fold_score, examples.vectors, setting, fold, metric)
-        for setting in settings
-        for fold in folds
-    ]
-    results = iter(run_concurrently(spark, *fits, at_once=fits_at_once))
-    scores = [fmean(next(results) for _ in folds) if folds else None for _ in settings]
+    # The longest fits start first, so that none of them is left to run alone at the end.
+    by_cost = sorted(dict.fromkeys(settings), key=lambda tried: -tried.trees * tried.max_depth)
+    pairs = list(itertools.product(by_cost, folds))
+    fits = [partial(_fold_score, examples.vectors, *pair, metric) for pair in pairs]
+    found = dict(zip(pairs, run_concurrently(spark, *fits, at_once=fits_at_once)))
+    scores = [fmean(found[tried, fold] for fold in folds) if folds else None for tried in settings]
     best = scores.index(max(scores)) if folds else 0
     model = DefaultModel(examples.scaler, fit_trees(examples.vectors, settings[best]))
 
