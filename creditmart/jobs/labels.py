@@ -11,7 +11,8 @@ from creditmart.datamart import Datamart
 from creditmart.features.loans import DEFAULT_DPD, DEFAULT_MOB, default_label, label_name
 from creditmart.jobs.landing import land_ledger
 from creditmart.operators.columns import union_all
-from creditmart.operators.filters import filter_snapshot
+from creditmart.operators.filters import filter_present, filter_snapshot
+from creditmart.operators.versions import latest_per_key
 from creditmart.plans import bronze, silver
 from creditmart.run_dates import calendar_table, dates_present
 from creditmart.schemas import DATE, INT, TEXT, schema_of
@@ -72,7 +73,7 @@ def rerun_late_dates(
 
 
 def backfill_progress(mart: Datamart) -> AppendTable:
-    """The dates that each attempt at a backfill finished. A null date marks an attempt's start."""
+    """The dates that each attempt took on, with a null `label_def`, and those that it finished."""
     path = mart.path("progress/label_store")
     return AppendTable(mart.spark, path, PROGRESS_SCHEMA, PROGRESS_SCHEMA.names)
 
@@ -92,8 +93,8 @@ def resume_label_backfill(
     ones lose less work in a stop.
     """
     progress, definition = backfill_progress(mart), label_name(dpd, mob)
-    # One record per date and attempt; the latest says which definition a date now holds.
-    records = progress.read().orderBy("attempt_no").collect()
+    # Two records per date and attempt at most; the latest says which definition a date now holds.
+    records = progress.read().orderBy("attempt_no", "label_def").collect()
     held = {record.run_date: record.label_def for record in records}
     remaining = [day for day in sorted(set(dates)) if held.get(day) != definition]
     if not remaining:
@@ -101,15 +102,15 @@ def resume_label_backfill(
 
     attempt_no = records[-1].attempt_no + 1 if records else 1
 
-    def record(days: Sequence[date | None]) -> None:
-        rows = [(definition, attempt_no, day) for day in days]
+    def record(days: Sequence[date], holds: str | None) -> None:
+        rows = [(holds, attempt_no, day) for day in days]
         progress.append(literal_table(mart.spark, rows, PROGRESS_SCHEMA).coalesce(1))
 
-    record([None])
+    record(remaining, None)
     for first in range(0, len(remaining), dates_per_step):
         step = remaining[first : first + dates_per_step]
         backfill_labels(mart, ledger, step, dpd, mob)
-        record(step)
+        record(step, definition)
         log.info("attempt %d finished the labels through %s", attempt_no, step[-1])
     return remaining
 
@@ -131,9 +132,6 @@ def label_store_summary(mart: Datamart, dates: Sequence[date]) -> DataFrame:
 
 def backfill_report(mart: Datamart, dates: Sequence[date]) -> DataFrame:
     """For each finished one of `dates`: the attempt that finished it, and its stored labels."""
-    finished = (
-        filter_snapshot(backfill_progress(mart).read(), dates, "run_date")
-        .groupBy("run_date")
-        .agg(F.max("attempt_no").alias("attempt_no"))
-    )
-    return finished.join(label_store_summary(mart, dates).drop("label_def"), "run_date")
+    records = filter_snapshot(backfill_progress(mart).read(), dates, "run_date")
+    finished = filter_present(latest_per_key(records, ["run_date"], ["attempt_no"]), "label_def")
+    return finished.join(label_store_summary(mart, dates), "run_date").drop("label_def")

@@ -123,6 +123,12 @@ def test_a_stopped_backfill_is_finished_without_redoing_dates(mart, summer_ledge
     assert start() == [] and files_under(mart.root) == finished
     assert start(dpd=90) == list(SUMMER)
 
+    # A stopped change of definition leaves no date trusted that it may have touched.
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(SnapshotTable, "write", stop_in_august)
+        start()
+    assert start(dpd=90) == list(SUMMER)
+
 
 def test_late_rows_rerun_only_their_own_run_dates(spark, mart, summer_ledger):
     labels.backfill_labels(mart, summer_ledger, SUMMER)
