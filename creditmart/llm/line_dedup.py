@@ -136,6 +136,8 @@ def _extensions(anchored: DataFrame, min_lines: int) -> DataFrame:
     A longer repeated run is a chain of these, from one anchor to the next.
     """
     lines, widths = F.col("lines"), F.col("widths")
+    # It takes two lines to enclose a blank one.
+    longest = max(min_lines, 2)
 
     def backwards(anchor: Column) -> Column:
         starts = F.sequence(F.greatest(anchor - min_lines + 1, F.lit(0)), anchor)
@@ -143,7 +145,7 @@ def _extensions(anchored: DataFrame, min_lines: int) -> DataFrame:
 
     def forwards(start: Column) -> Column:
         return F.transform(
-            F.sequence(widths[start], F.least(F.lit(min_lines), F.size(lines) - start)),
+            F.sequence(widths[start], F.least(F.lit(longest), F.size(lines) - start)),
             lambda width: F.struct(
                 F.xxhash64(F.slice(lines, start + 1, width)["hash"]).alias("run_hash"),
                 lines[start]["number"].alias("start"),
