@@ -151,12 +151,13 @@ def _cover(toxic: Mapping[str, set], clean: Mapping[str, int]) -> list[str]:
 
     Harmless words that merely share a document with an insult explain nothing once it is picked.
     """
-    explained = set().union(*(toxic.get(term, ()) for term in INSULTS))
+    explained = set()
 
-    def ranked(term: str) -> tuple[int, int, str]:
+    def ranked(term: str) -> tuple[int, bool, int, str]:
         gain = len(toxic[term] - explained) - CLEAN_EXAMPLE_WEIGHT * clean[term]
-        return -gain, -len(term), term
+        return -gain, term not in INSULTS, -len(term), term
 
+    explained.update(*[toxic[term] for term in INSULTS if term in toxic and ranked(term)[0] < 0])
     queue, picked = sorted(map(ranked, toxic)), []
     while queue and -queue[0][0] >= MIN_GAIN:
         best = heapq.heappop(queue)
