@@ -73,7 +73,8 @@ def _with_remaining_text(docs: DataFrame, min_lines: int, min_chars: int) -> Dat
 
     kept = F.array_join(F.flatten(outside_ranges(F.split(text, "\n"), F.col("runs"))), "\n")
     remaining = F.when(F.col("runs").isNull(), text).otherwise(kept)
-    return rows.join(runs, DOCUMENT, "left").withColumn("remaining", remaining)
+    # The runs grow with the corpus, so they are never broadcast. A hash join spares sorting texts.
+    return rows.join(runs.hint("shuffle_hash"), DOCUMENT, "left").withColumn("remaining", remaining)
 
 
 def _hashed_lines(text: Column) -> Column:
