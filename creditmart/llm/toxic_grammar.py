@@ -43,7 +43,7 @@ CLAUSE_END = re.compile(r"[.!?;\n]+[\"”»]?")
 
 # A term that ends in this sign stands for every word that starts with it.
 STEM = "*"
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 MARK = "!"
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from creditmart.llm.fitting import fit_logistic
 from creditmart.llm.scratch import Store, workspace
-from creditmart.llm.toxic_grammar import INSULTS, TOKEN, Grammar, fold, terms_of
+from creditmart.llm.toxic_grammar import INSULTS, STEM, TOKEN, Grammar, fold, terms_of
 from creditmart.llm.words import map_texts
 
 # The model is fitted on at most this many documents of each label, drawn by a hash of their ids.
@@ -26,7 +26,7 @@ MAX_CANDIDATES = 5_000
 
 # A term must account for this many toxic examples that no better term does. Each clean example that
 # holds it counts against it like the second number of toxic ones.
-MIN_GAIN = 2
+MIN_GAIN = 3
 CLEAN_EXAMPLE_WEIGHT = 5
 
 LISTED_STRENGTH = 0.9
@@ -153,9 +153,9 @@ def _cover(toxic: Mapping[str, set], clean: Mapping[str, int]) -> list[str]:
     """
     explained = set()
 
-    def ranked(term: str) -> tuple[int, bool, int, str]:
+    def ranked(term: str) -> tuple[int, int, str]:
         gain = len(toxic[term] - explained) - CLEAN_EXAMPLE_WEIGHT * clean[term]
-        return -gain, term not in INSULTS, -len(term), term
+        return -gain, -len(term.removesuffix(STEM)), term
 
     explained.update(*[toxic[term] for term in INSULTS if term in toxic and ranked(term)[0] < 0])
     queue, picked = sorted(map(ranked, toxic)), []
