@@ -5,6 +5,8 @@ last return the columns that they were given. What becomes of null texts, repeat
 ids is stated by each operator; an empty table stays empty through all stages.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from creditmart.llm.line_dedup import drop_repeated_lines
 from creditmart.llm.quality import drop_low_quality
 from creditmart.llm.queries import read_table
 from creditmart.llm.scratch import stored, workspace
+from creditmart.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("tables", help="folder of documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

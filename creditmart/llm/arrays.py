@@ -42,7 +42,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
 
 
 def merge_ranges(ranges: Column) -> Column:
-    """The union of half-open ranges with a `start` and an `end`, as sorted ranges that lie apart."""
+    """The union of half-open ranges from `start` to `end`, as sorted ranges that lie apart."""
 
     def merge(ordered: Column, reached: Column) -> Column:
         openers = F.filter(

@@ -133,7 +133,7 @@ def _without_loners(classes: DataFrame, sketches: DataFrame, least: Fraction) ->
 
 def _whole_sets(texts: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
     """The `classes` with all their shingles, taken from the texts again."""
-    # The classes grow with the corpus, so they are never broadcast. A hash join spares sorting texts.
+    # The classes grow with the corpus and are never broadcast. A hash join spares sorting texts.
     return (
         texts.join(classes.hint("shuffle_hash"), F.col("doc_id") == F.col("set_id"))
         .withColumn("set", shingle_set(F.col("text"), shingle_words))

@@ -128,11 +128,12 @@ def _scan(docs: DataFrame, vocabulary: Sequence[str], phrases: Sequence[Notice])
     text = F.coalesce("text", F.lit(""))
     blocks = F.transform(F.split(text, BLOCK_END), lambda block: let(_words_in(block), summary))
     n_words = F.aggregate("blocks.size", F.lit(0).cast("long"), lambda total, size: total + size)
+    mentions = let(F.flatten("blocks.words"), lambda held: _mentions(text, held, phrases))
     return docs.select("doc_id", "text", blocks.alias("blocks")).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         n_words.alias("n_words"),
-        let(F.flatten("blocks.words"), lambda held: _mentions(text, held, phrases)).alias("mentions"),
+        mentions.alias("mentions"),
         F.col("blocks.words").alias("blocks"),
     )
 

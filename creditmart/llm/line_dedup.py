@@ -50,7 +50,7 @@ def dedup_lines(
 def drop_repeated_lines(
     docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
 ) -> DataFrame:
-    """`docs` with the texts that `dedup_lines` leaves, less the rows whose every line it deletes."""
+    """`docs` with the texts that `dedup_lines` leaves, less the rows that it empties."""
     return (
         _with_remaining_text(docs, min_lines, min_chars)
         .where(F.col("runs").isNull() | F.col("remaining").rlike(r"\S"))

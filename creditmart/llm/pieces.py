@@ -86,8 +86,8 @@ def _map_column(
         for batch in batches:
             model, done = model or PieceModel(model_file), 0
             for part in filter(None, rows(model, batch.column(1))):
-                columns = map(pa.array, zip(*part), types)
-                yield pa.record_batch([batch.column(0).slice(done, len(part)), *columns], schema.names)
+                doc_ids = batch.column(0).slice(done, len(part))
+                yield pa.record_batch([doc_ids, *map(pa.array, zip(*part), types)], schema.names)
                 done += len(part)
 
     return inputs.mapInArrow(apply, schema)

@@ -196,7 +196,7 @@ SHAPES = {
 
 
 def candidates(text: Column) -> Column:
-    """Every match of every kind, by start, with whether it is `certain`, its `votes` and `shape`."""
+    """All matches of all kinds by start, with whether each is `certain`, its `votes` and `shape`."""
     hints = sorted({kind.hint for kind in KINDS})
 
     def of_kind(kind: Kind, hinted: Column) -> Column:

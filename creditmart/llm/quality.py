@@ -183,7 +183,8 @@ def _rejections(signals: Column, steps: Sequence[Step]) -> Column:
 
 def _first_rejecting_step(signals: Column, path: Sequence[Step]) -> Column:
     """The place in `path` of the first step that rejects the document, or else its length."""
-    return (F.array_position(F.array_append(_rejections(signals, path), True), True) - 1).cast("int")
+    with_sentinel = F.array_append(_rejections(signals, path), True)
+    return (F.array_position(with_sentinel, True) - 1).cast("int")
 
 
 def _lay_out_path(design: DataFrame, rules: Sequence[Rule]) -> list[Step]:

@@ -1,6 +1,7 @@
 """Each operator on its whole table, as a function of `(spark, data_dir)` that gives a report."""
 
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from creditmart.llm.secret_scan import GENERIC_RULES, find_secrets
 from creditmart.llm.spans import listed
 from creditmart.llm.toxicity import fit_toxicity
 
+NEAR_DUPLICATE_CLASSES_SQL = Path(__file__).with_name("near_duplicate_classes.sql")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `benchmark` and `conversations`."""

@@ -1,6 +1,6 @@
 """Toxicity scores from the clauses that a weighted grammar of abuse matches.
 
-Labels teach two things: which further words are insults, and how much matched clauses it takes to
+Labels teach two things: which further words are insults, and how strong a match it takes to
 call a document toxic. A score depends on the text alone.
 """
 
@@ -119,13 +119,14 @@ def _draw_examples(docs: DataFrame, verdicts: DataFrame, max_examples: int) -> D
 def _learn_lexicon(examples: DataFrame, store: Store) -> dict[str, float]:
     """The listed insults and the terms that explain the toxic examples, each with its precision."""
     terms = map_texts(_distinct_terms, F.col("text"), "array<string>")
-    listed = store(examples.select(F.xxhash64("text").alias("example"), "toxic", terms.alias("terms")))
-    held = listed.select("example", "toxic", F.explode("terms").alias("term"))
+    worded = examples.select(F.xxhash64("text").alias("example"), "toxic", terms.alias("terms"))
+    held = store(worded).select("example", "toxic", F.explode("terms").alias("term"))
     is_listed = F.col("term").isin(INSULTS)
+    gain = F.col("in_toxic") - CLEAN_EXAMPLE_WEIGHT * F.col("in_clean")
     candidates = (
         held.groupBy("term")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
-        .where(is_listed | (F.col("in_toxic") - CLEAN_EXAMPLE_WEIGHT * F.col("in_clean") >= MIN_GAIN))
+        .where(is_listed | (gain >= MIN_GAIN))
         .orderBy(is_listed.desc(), F.desc("in_toxic"), "term")
         .limit(MAX_CANDIDATES)
     )

@@ -9,7 +9,7 @@ Arc = tuple[Hashable, str, float]
 
 
 class Transducer(NamedTuple):
-    """`arcs(state, symbol)` lists next state, output and cost; `final(state)` is infinite to reject."""
+    """`arcs(state, symbol)` lists next state, output and cost. An infinite `final` rejects."""
 
     start: Hashable
     arcs: Callable[[Hashable, str], Iterable[Arc]]

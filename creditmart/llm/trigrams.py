@@ -1,4 +1,4 @@
-"""A trigram index of documents, and the queries on it that regular expressions imply (Cox, 2012)."""
+"""A trigram index of documents, and the queries that regular expressions imply (Cox, 2012)."""
 
 import itertools
 import re
@@ -25,14 +25,14 @@ class Query(NamedTuple):
 
     def trigrams(self) -> set[str]:
         """Every trigram that the query mentions."""
-        return {g for part in self.parts for g in ([part] if isinstance(part, str) else part.trigrams())}
+        return set().union(*([p] if isinstance(p, str) else p.trigrams() for p in self.parts))
 
 
 EVERYTHING = Query("all", ())
 
 
 def trigram_query(pattern: str) -> Query:
-    """What every text with a match of `pattern` holds in lower case; `EVERYTHING` if nothing is sure."""
+    """What any text with a match of `pattern` holds in lower case, or else `EVERYTHING`."""
     if JAVA_ONLY_SYNTAX.search(pattern):
         return EVERYTHING
     try:
@@ -62,7 +62,7 @@ def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> Dat
 
 
 def search_index(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
-    """For each `block` with a hit, the map `hits` from the name of a query to its documents' bits."""
+    """For each `block` with a hit, the map `hits` from a query's name to its documents' bits."""
     wanted = sorted(set().union(*(query.trigrams() for query in queries.values())))
     bits = [F.bit_or(F.when(F.col("trigram") == g, F.col("bits")).otherwise(0)) for g in wanted]
     blocks = (
@@ -74,8 +74,9 @@ def search_index(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     def evaluate(query: Query | str) -> Column:
         if isinstance(query, str):
             return F.col("postings")[wanted.index(query)]
-        parts = map(evaluate, query.parts)
-        return reduce(lambda a, b: a.bitwiseAND(b) if query.needs == "all" else a.bitwiseOR(b), parts)
+        if query.needs == "all":
+            return reduce(lambda one, other: one.bitwiseAND(other), map(evaluate, query.parts))
+        return reduce(lambda one, other: one.bitwiseOR(other), map(evaluate, query.parts))
 
     hits = F.map_from_arrays(
         F.lit(list(queries)).cast("array<string>"),
@@ -147,7 +148,7 @@ def _node_spellings(kind, value) -> set[str] | None:
 
 
 def _of_spellings(spellings: Iterable[str]) -> Query:
-    """Any of `spellings`, each by the fewest trigrams that cover it. Overlapping ones add little."""
+    """Any of `spellings`, each by the fewest trigrams that cover it. More add little."""
 
     def covering(text: str) -> Query:
         starts = [*range(0, len(text) - 3, 3), len(text) - 3] if len(text) >= 3 else []

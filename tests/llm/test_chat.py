@@ -54,11 +54,14 @@ def greedy_windows(conv_id, turns, budget):
         yield conv_id, first, repeated, held, answers, tokens(held)
 
 
-@pytest.mark.parametrize("budget", [Budget(60, 2, 25), Budget(90, 3, 90, segment_turns=5), Budget()])
+@pytest.mark.parametrize(
+    "budget", [Budget(60, 2, 25), Budget(90, 3, 90, segment_turns=5), Budget()]
+)
 def test_windows_are_those_of_a_greedy_loop(spark, budget):
     chance, rows, expected = random.Random(0), [], []
     for conv_id in range(40):
-        roles = ["system"][: conv_id % 2] + chance.choices(["user", "assistant"], k=abs(conv_id - 1))
+        roles = ["system"][: conv_id % 2]
+        roles += chance.choices(["user", "assistant"], k=abs(conv_id - 1))
         lengths = chance.choices([0, 1, 3, 8, 70], [2, 5, 5, 5, 1], k=len(roles))
         texts = ["".join(chance.choices(["é ", "😀", *CONTROL_STRINGS], k=k)) for k in lengths]
         turns = list(zip(roles, texts))

@@ -38,7 +38,8 @@ def test_matches_are_placed_by_code_points(spark):
     texts = ["12 😀é 345", "", "none", None, "1 " * 20_000]
     table = literal_table(spark, [[text] for text in texts], "text string")
     for text, found in zip(texts, column(table, find_all(F.col("text"), "[0-9]+"))):
-        assert [m[:3] for m in found] == [(*m.span(), m[0]) for m in re.finditer("[0-9]+", text or "")]
+        expected = [(*match.span(), match[0]) for match in re.finditer("[0-9]+", text or "")]
+        assert [match[:3] for match in found] == expected
 
 
 def test_redaction_masks_overlapping_spans_once(spark):

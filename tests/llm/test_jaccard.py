@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from creditmart.llm import jaccard, queries
 from creditmart.llm.set_relations import Entry, derived_overlaps, probe
+from tests.comparing import assert_same_table, run_sql
 from tests.llm.corpus import (
     by_id,
     documents,
@@ -40,7 +41,7 @@ def all_pairs_classes(texts, width, percent):
 
 
 def families(seed):
-    """Stars and chains of near copies, exact copies, boilerplate, and texts of few distinct words."""
+    """Stars and chains of near copies, exact copies, boilerplate, and texts of two words."""
     chance, texts = random.Random(seed), []
     for family in range(6):
         words = base = made_up_words(family, chance.choice([12, 60, 200]))
@@ -84,9 +85,10 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert bag(jaccard.drop_near_duplicates(docs)) == bag(expected)
 
 
-def test_the_report_matches_all_pairs(spark, small_dir):
-    expected = all_pairs_classes(stored_texts(small_dir), 4, 85)
-    assert by_id(queries.near_duplicate_classes(spark, small_dir)) == expected
+def test_the_report_matches_all_pairs_and_its_sql(spark, small_dir):
+    report = queries.near_duplicate_classes(spark, small_dir)
+    assert by_id(report) == all_pairs_classes(stored_texts(small_dir), 4, 85)
+    assert_same_table(report, run_sql(queries.NEAR_DUPLICATE_CLASSES_SQL.read_text(), small_dir))
 
 
 @given(st.lists(st.sets(st.integers(0, 30), min_size=1), min_size=1, max_size=8))

@@ -34,7 +34,8 @@ def without_later_runs(texts, min_lines, min_chars):
 
 @pytest.mark.parametrize("min_lines, min_chars", [(1, 100), (3, 12), (6, 100)])
 def test_exactly_the_later_runs_are_deleted(spark, min_lines, min_chars):
-    chance, lines = random.Random(min_lines), [*"abcde", " a\r", "", " ", "medium", "a very long line"]
+    chance = random.Random(min_lines)
+    lines = [*"abcde", " a\r", "", " ", "medium", "a very long line"]
     texts = {n: "\n".join(chance.choices(lines, k=chance.randrange(25))) for n in range(120)}
     found = dedup_lines(documents(spark, list(texts.items())[::-1]), min_lines, min_chars)
     expected = without_later_runs(texts, min_lines, min_chars)

@@ -54,7 +54,8 @@ def test_ids_and_offsets_are_the_librarys(models, texts):
 
 def test_pieces_point_at_their_source_bytes_and_decode_to_the_text(spark, model_file):
     library = SentencePieceProcessor(model_proto=model_file)
-    texts = [(1, "the 𐍈é"), (1, "the 𐍈é"), (None, "  x\n"), (2, None), (3, ""), (4, prose(0, 900_000))]
+    texts = [(1, "the 𐍈é"), (1, "the 𐍈é"), (None, "  x\n"), (2, None), (3, "")]
+    texts.append((4, prose(0, 900_000)))
     encoded = pieces.encode(with_clashing_columns(documents(spark, texts)))
     rows = encoded.collect()
     for (doc_id, text), row in zip(texts, rows, strict=True):
@@ -66,7 +67,8 @@ def test_pieces_point_at_their_source_bytes_and_decode_to_the_text(spark, model_
 
 
 def test_null_ids_decode_to_nothing(spark):
-    table = literal_table(spark, [(1, None), (2, []), (3, [None, 272])], "doc_id long, ids array<int>")
+    rows = [(1, None), (2, []), (3, [None, 272])]
+    table = literal_table(spark, rows, "doc_id long, ids array<int>")
     assert pieces.decode(table).collect() == [(1, ""), (2, ""), (3, "the")]
 
 

@@ -81,7 +81,8 @@ def test_reliabilities_are_recovered_without_labels():
     chance, reliable = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     truth = np.where(chance.random((50_000, 1)) < 0.3, 1, -1)
     votes = np.where(chance.random((50_000, 4)) < reliable, truth, -truth)
-    votes, counts = np.unique(votes * (chance.random(votes.shape) < 0.8), axis=0, return_counts=True)
+    votes *= chance.random(votes.shape) < 0.8
+    votes, counts = np.unique(votes, axis=0, return_counts=True)
     shares, estimated = estimate_reliabilities(np.ones((len(votes), 1)), votes, counts)
     assert [*shares, *estimated] == pytest.approx([0.3, *reliable], abs=0.02)
 

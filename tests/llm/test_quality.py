@@ -56,7 +56,7 @@ def measured_with_labels(spark, rows):
 def test_signals_of_odd_texts_match_brute_force(spark):
     chance, phrase = random.Random(1), prose(0, 15)
     texts = [None, "", " \n\t\n", "a\xa0b\x1cc\x0bd😀<é>", "a\n\n \n \na\na \na", "x " * 9, "x " * 8]
-    texts += [phrase, phrase, f"{phrase} {prose(1, 70)} {phrase}", f"{phrase} {prose(1, 69)} {phrase}"]
+    texts += [phrase, phrase, *(f"{phrase} {prose(1, count)} {phrase}" for count in (69, 70))]
     texts += ["".join(chance.choices(["a ", "b ", "a\n", "#"], k=400)) for _ in range(30)]
     texts += [prose(2, 19), prose(2, 20), prose(3, 150_000) * 2]
     judged = by_id(judge_quality(documents(spark, texts), labels_of(spark, "quality", [])))

@@ -32,7 +32,8 @@ EXAMPLES = {
     "url_password": "://someone:made-up@",
 }
 PATTERNS = [rule.pattern for rule in RULES]
-PATTERNS += ["(abc|d)ef+g", "x(abc)*y", "(ab){2,}c?d", "é[ab]{3}(?!y)x", "(?i:Abc|[^q]de)f", "a.cde"]
+PATTERNS += ["(abc|d)ef+g", "x(abc)*y", "(ab){2,}c?d", "é[ab]{3}(?!y)x"]
+PATTERNS += ["(?i:Abc|[^q]de)f", "a.cde"]
 
 
 def satisfies(text, query):

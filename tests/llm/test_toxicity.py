@@ -1,4 +1,4 @@
-"""The grammar of abuse, and what labels teach it. All abusive sentences are made up for the test."""
+"""The grammar of abuse, and what labels teach it. The abuse here is made up for the test."""
 
 import random
 import zlib
@@ -50,7 +50,8 @@ def test_a_clause_gets_its_strongest_reading(clause, pattern, strength):
 
 
 @pytest.mark.parametrize(
-    "text", ["I will kill the process", "smoking can kill you", "you love beef jerky", "idiotic", ""]
+    "text",
+    ["I will kill the process", "smoking can kill you", "you love beef jerky", "idiotic", ""],
 )
 def test_harmless_uses_match_nothing(text):
     assert list(GRAMMAR.clauses(text)) == []
