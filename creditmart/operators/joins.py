@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from creditmart.operators.columns import select_features
 from creditmart.operators.filters import filter_present
 from creditmart.schemas import INT, schema_of
-from creditmart.session import is_small, literal_table
+from creditmart.session import literal_table
 
 ROWS_PER_KEY_SETTING = "spark.creditmart.join.rowsPerKey"
 ROWS_PER_KEY = 100_000
@@ -51,8 +51,7 @@ def join_on_keys(
     """
     others = [table for table in (many, *lookups) if table is not None]
     added = [name for table in others for name in table.columns if name not in keys]
-    repeating = [table for table in (base, many) if table is not None]
-    hot = [] if not others or is_small(*repeating) else _hot_keys(base, many, keys)
+    hot = _hot_keys(base, many, keys) if others else []
 
     if hot:
         joined = _salted_join(base, keys, many, lookups, how, hot)
@@ -93,9 +92,12 @@ def _salted_join(
     hot: Sequence[HotKey],
 ) -> DataFrame:
     salted_keys = [*keys, "_salt"]
-    joined = _salt(base, "base", keys, hot)
+    # Adaptive execution would merge the parts again, as it sees their input but not their output.
+    # It leaves a shuffle alone whose number of partitions is given.
+    tasks = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = _salt(base, "base", keys, hot).repartition(tasks, *salted_keys)
     if many is not None:
-        matches = _salt(many, "many", keys, hot).drop("_copied")
+        matches = _salt(many, "many", keys, hot).drop("_copied").repartition(tasks, *salted_keys)
         joined = joined.join(matches.withColumn("_matched", F.lit(True)), salted_keys, how)
         # A copied base row has matches in some part, so a part without any adds nothing.
         joined = joined.where(F.col("_matched") | ~F.col("_copied"))
@@ -118,7 +120,7 @@ def _salt(rows: DataFrame, side: str, keys: Sequence[str], hot: Sequence[HotKey]
         F.array(F.pmod("_scatter", "_parts"))
     )
     return (
-        rows.withColumn("_scatter", _scatter(rows, keys) if is_split else F.lit(0))
+        (_scattered(rows) if is_split else rows.withColumn("_scatter", F.lit(0)))
         .join(F.broadcast(plan), same_key, "left")
         .fillna({"_parts": 1, "_copied": False})
         .withColumn("_salt", F.explode(salts))
@@ -126,11 +128,11 @@ def _salt(rows: DataFrame, side: str, keys: Sequence[str], hot: Sequence[HotKey]
     )
 
 
-def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A number that differs among a key's rows, and is the same when a lost task is run again.
+def _scattered(rows: DataFrame) -> DataFrame:
+    """Add `_scatter`, a hash of each row's number, which differs even among exact copies.
 
-    A few columns are enough, and leave Spark free to prune the others. The partition number
-    spreads rows that are equal in them. A random number or a row counter could change on a retry,
-    and so lose or double rows.
+    Rows are numbered in the order of their content. A task that is run again may meet them in
+    another order, and would otherwise salt them differently and so lose or double some.
     """
-    return F.hash(*rows.drop(*keys).columns[:3], F.spark_partition_id())
+    ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    return ordered.withColumn("_scatter", F.hash(F.monotonically_increasing_id()))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart.functions.common import add_up, flag
-from creditmart.session import is_small, materialize, pin
+from creditmart.session import materialize, pin
 
 # Maps the size of a group to positions within it.
 Positions = Callable[[Column], Sequence[Column]]
@@ -23,8 +23,6 @@ def ordered_slices(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     Slice numbers come from a sample, so they hold within one pass over the result only. Count
     repeated values first: equal values share a slice.
     """
-    if is_small(rows):
-        return rows.withColumn("_slice", F.lit(0))
     return rows.repartitionByRange(*by, value).withColumn("_slice", F.spark_partition_id())
 
 
@@ -50,15 +48,9 @@ def values_at_ranks(
     counts = counts.where(F.col("_value").isNotNull())
     wanted = ranks(F.col("value_count"))
 
-    if is_small(rows):
-        size = F.sum("_count").over(Window.partitionBy(*by))
-        candidates = counts.withColumns(
-            {"value_count": size, "_below": total_before("_count", by, "_value")}
-        )
-    else:
-        candidates = _slices_holding(counts, by, wanted).withColumn(
-            "_below", F.col("_offset") + total_before("_count", [*by, "_offset"], "_value")
-        )
+    candidates = _slices_holding(counts, by, wanted).withColumn(
+        "_below", F.col("_offset") + total_before("_count", [*by, "_offset"], "_value")
+    )
     picked = [F.min(F.when(_holds(rank, "_below"), F.col("_value"))) for rank in wanted]
     return candidates.groupBy(*by, "value_count").agg(F.array(*picked).alias("picked"))
 

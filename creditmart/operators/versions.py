@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from creditmart.functions.common import date_array
 from creditmart.operators.columns import select_features, union_all
 from creditmart.operators.filters import filter_present, filter_upto
-from creditmart.operators.joins import join_on_keys
 
 
 def latest_per_key(
@@ -122,7 +121,9 @@ def join_as_of(
     known = days.withColumns(
         {name: F.last(name, ignorenulls=True).over(so_far) for name in histories}
     )
-    return join_on_keys(rows, [key, day], lookups=[known.where("_asked").drop("_asked")])
+    # One row per key and day, so adaptive execution can split a hot key of `rows` by itself.
+    joined = rows.join(known.where("_asked"), [key, day], "left")
+    return select_features(joined, [*rows.columns, *histories])
 
 
 def _as_events(histories: Mapping[str, DataFrame], key: str) -> DataFrame:

@@ -170,7 +170,9 @@ def labelled_features(features: DataFrame, labels: DataFrame) -> DataFrame:
     """The feature rows that have a label of their own loan; conflicting labels mean default."""
     loan_month = ["loan_id", *CUSTOMER_MONTH]
     worst = latest_per_key(labels, loan_month, order=["label"])
-    return join_on_keys(features, loan_month, lookups=[worst], how="inner")
+    # One label per key, so adaptive execution can split a hot key of the features by itself.
+    joined = features.join(worst, loan_month)
+    return select_features(joined, features.columns + worst.drop(*loan_month).columns)
 
 
 def label_counts(labels: DataFrame) -> DataFrame:

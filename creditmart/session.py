@@ -1,6 +1,6 @@
 """Session set-up, shared scratch space and concurrent job submission."""
 
-import tempfile
+import os
 import threading
 import uuid
 from collections import Counter
@@ -17,8 +17,7 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-SMALL_INPUT_SETTING = "spark.creditmart.smallInputBytes"
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
+LOCAL_SCRATCH_VARIABLE = "CREDITMART_LOCAL_SCRATCH"
 
 # The JVM never compiles a longer method, which would halve the speed of the widest tables.
 WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
@@ -69,13 +68,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder of `spark.checkpoint.dir`. Only a local session may do without that setting."""
+    """The folder of `spark.checkpoint.dir`.
+
+    Only a local session may do without that setting. It then uses the folder that the environment
+    names in `LOCAL_SCRATCH_VARIABLE`, or else one inside its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="creditmart-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get(LOCAL_SCRATCH_VARIABLE, f"{warehouse}/scratch")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -102,19 +106,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def is_small(*tables: DataFrame) -> bool:
-    """Whether all that `tables` read would fit one task, going by file sizes alone.
-
-    Operators skip their defences against skew for such inputs. An input of unknown size is large.
-    """
-    limit = int(tables[0].sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    total = 0
-    for table in tables:
-        inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-        total += sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return total < limit
-
-
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

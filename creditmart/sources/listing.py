@@ -9,13 +9,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the `column=value` entries directly under `folder`, which need not exist."""
+    return entries_after(spark, folder, f"{column}=")
+
+
+def entries_after(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """What follows `prefix` in the names directly under `folder`, which need not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    prefix = f"{column}="
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 

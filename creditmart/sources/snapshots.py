@@ -9,8 +9,14 @@ from pyspark.sql.types import StructType
 
 from creditmart.operators.columns import select_features
 from creditmart.operators.filters import filter_snapshot
-from creditmart.session import WIDE_TABLE_SETTINGS, default_settings, is_small, literal_table
-from creditmart.sources.listing import any_entry, partition_values, path_exists
+from creditmart.session import WIDE_TABLE_SETTINGS, default_settings, literal_table
+from creditmart.sources.listing import (
+    any_entry,
+    entries_after,
+    partition_values,
+    path_exists,
+    touch,
+)
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -28,6 +34,15 @@ FORMAT_OPTIONS = {
     },
 }
 
+# Opening a file costs as much as writing many rows, so idle cores take even small dates.
+WRITE_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    **WIDE_TABLE_SETTINGS,
+}
+
+# Readers pass over files whose names start with an underscore.
+NOTE_PREFIX = "_note_"
+
 
 @dataclass(frozen=True)
 class SnapshotTable:
@@ -64,7 +79,10 @@ class SnapshotTable:
             day: any_entry(self.spark, self.folder(day)) for day in self.dates() if day in dates
         }
         own_rows = filter_snapshot(rows, dates, self.date_column)
-        self._overwrite_partitions(self._regroup(own_rows) if regroup else own_rows)
+        if regroup:
+            # Each date's rows come together, a large date over many tasks, for well-sized files.
+            own_rows = own_rows.hint("rebalance", self.date_column)
+        self._overwrite_partitions(own_rows)
 
         # Dynamic overwrite never visits a date without rows, which stays absent or keeps its files.
         absent = set(dates).difference(self.dates())
@@ -73,20 +91,17 @@ class SnapshotTable:
             self._writer(self._no_rows(rows.schema)).save(self.folder(day))
         return self._load(dates, rows.schema)
 
-    def write_present_dates(self, rows: DataFrame) -> None:
-        """Replace whichever dates occur in `rows`, all of which must be dated."""
-        self._overwrite_partitions(self._regroup(rows))
+    def mark(self, day: date, note: str) -> None:
+        """Leave a `note` with a stored date. It lasts until that date is written again."""
+        touch(self.spark, f"{self.folder(day)}/{NOTE_PREFIX}{note}")
 
-    def _regroup(self, rows: DataFrame) -> DataFrame:
-        """Bring each date's rows together, a large date over many tasks, for well-sized files."""
-        if is_small(rows):
-            # Rebalancing would merge a small table into one task that opens every file in turn.
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.date_column)
-        return rows.hint("rebalance", self.date_column)
+    def notes(self, day: date) -> list[str]:
+        """The notes left with a date since it was last written."""
+        return entries_after(self.spark, self.folder(day), NOTE_PREFIX)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        with default_settings(self.spark, WIDE_TABLE_SETTINGS):
+        with default_settings(self.spark, WRITE_SETTINGS):
             writer.partitionBy(self.date_column).save(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

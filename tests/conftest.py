@@ -8,26 +8,33 @@ import pytest
 from creditmart.datamart import Datamart
 from creditmart.operators.joins import ROWS_PER_KEY_SETTING
 from creditmart.queries.catalog import all_queries
-from creditmart.session import SMALL_INPUT_SETTING, build_session
+from creditmart.session import build_session
 from tests.odd_sources import write_odd_sources
 from tests.tables import settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     quiet = {"spark.ui.showConsoleProgress": "false", "spark.log.level": "ERROR"}
     sizes = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    return build_session("local[*]", quiet | sizes)
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    return build_session("local[*]", quiet | sizes | shared)
+
+
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -74,9 +81,8 @@ def mart(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make operators treat any input as large: salted, sliced, and never merged into one task."""
+    """Make small inputs behave like large ones: salted, and never broadcast or merged."""
     large = {
-        SMALL_INPUT_SETTING: "0",
         ROWS_PER_KEY_SETTING: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

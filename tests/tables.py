@@ -5,8 +5,11 @@ from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from creditmart.schemas import ATTRIBUTES, DELIVERED, MEASURES, TEXT, amend
 from creditmart.session import literal_table
+from creditmart.sources.raw import CORE_SOURCES
 
 day = date.fromisoformat
 
@@ -47,6 +50,16 @@ def daily_activity(spark, *rows):
     return _build(spark, DELIVERED["daily_activity"], CUSTOMER_IN_JULY, rows)
 
 
+def write_sources(spark, folder, **tables):
+    """Store `tables` as the sources in `folder`. Core sources that are not given are empty."""
+    builders = (ledger, clickstream, attributes, financials)
+    empty = {name: build(spark) for name, build in zip(CORE_SOURCES, builders)}
+    Path(folder).mkdir(exist_ok=True)
+    for name, rows in (empty | tables).items():
+        pq.write_table(rows.toArrow(), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def _build(spark, schema, defaults, rows):
     assert all(set(row) <= set(schema.names) for row in rows)
     values = [[(defaults | row).get(name) for name in schema.names] for row in rows]

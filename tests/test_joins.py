@@ -47,3 +47,34 @@ def test_a_heavy_key_without_a_partner_is_salted_too(spark, as_if_large):
     joined = joins.join_on_keys(base, ["key"], many=many)
     assert joined.collect() == [("a", None)]
     assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+@pytest.mark.parametrize("last_column", ["id", "0"], ids=["equal at first", "exact copies"])
+def test_a_key_hot_on_both_sides_is_spread_under_default_settings(
+    spark, tmp_path, broadcast_bytes, last_column
+):
+    def one_file(name):
+        values = [f"{value} AS {name}_{n}" for n, value in enumerate([1, 2, 3, last_column])]
+        rows = spark.range(4000, numPartitions=1).selectExpr("'fleet' AS key", *values)
+        rows.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        joined = joins.join_on_keys(one_file("base"), ["key"], many=one_file("many"))
+        figures = F.count("*"), F.sum(F.col("base_3") * F.col("many_3"))
+        _, per_task, products = zip(*joined.groupBy(F.spark_partition_id()).agg(*figures).collect())
+    assert sum(per_task) == 4000**2 and max(per_task) < 2 * 4000**2 / 8
+    assert sum(products) == (sum(range(4000)) ** 2 if last_column == "id" else 0)
+
+
+def test_salts_do_not_depend_on_the_order_in_which_a_task_meets_its_rows(spark, as_if_large):
+    rows = [("fleet", *pair) for pair in [(1, None), (None, 1), (2, 2)] * 10]
+    many = literal_table(spark, [("fleet",)], "key string")
+
+    def tasks_of(ordered):
+        base = literal_table(spark, ordered, "key string, a int, b int").coalesce(1)
+        joined = joins.join_on_keys(base, ["key"], many=many)
+        return bag(joined, "a", "b", F.spark_partition_id())
+
+    assert tasks_of(rows) == tasks_of(rows[::-1])
