@@ -24,6 +24,9 @@ WORST_RISK_LEVEL = "High"
 
 LARGEST_INT = 2**31 - 1
 
+# The calendar repeats every 400 years, which lets days be counted beyond its first year.
+CYCLE_MONTHS, CYCLE_DAYS = 4800, 146_097
+
 
 def is_delinquent(dpd: int = DEFAULT_DPD) -> Column:
     """Whether a row is at least `dpd` days past due. An unknown delay is not delinquent."""
@@ -41,21 +44,32 @@ def loan_delinquency(ledger: DataFrame, fill: bool = True) -> DataFrame:
     Days are calendar days, so one installment missed in February is only 28 or 29 days late.
     Arrears with nothing due cannot be dated and give a null `dpd`. With `fill`, null numbers
     become 0.
+
+    A count beyond 32 bits and a date before the year 1 cannot be stored and are null. Days beyond
+    32 bits become the largest integer instead, so that such a loan still counts as a default.
     """
-    owed = F.ceil(F.try_divide("overdue_amt", "due_amt"))
-    # Absurd arrears stop at the ends of the integer range and of the calendar instead of failing.
-    missed = F.coalesce(owed.try_cast("int"), (F.signum(owed) * LARGEST_INT).cast("int"))
-    calendar_months = (F.year("snapshot_date") - 1) * 12 + F.month("snapshot_date") - 1
-    months_back = F.least("installments_missed", calendar_months)
-    first_missed = F.when(
-        F.col("installments_missed") > 0, F.add_months("snapshot_date", -months_back)
-    )
+    missed = F.ceil(F.try_divide("overdue_amt", "due_amt"))
     if fill:
         ledger, missed = fill_defaults(ledger), zero_if_null(missed)
+    months_back = F.col("installments_missed")
+    in_last_cycle = F.add_months("snapshot_date", -(months_back % CYCLE_MONTHS).cast("int"))
+    whole_cycles = F.floor(months_back / CYCLE_MONTHS).cast("double")
+    days = whole_cycles * CYCLE_DAYS + F.datediff("snapshot_date", in_last_cycle)
+    days_back = F.col("_days_back")
+    is_storable = days_back <= F.datediff("snapshot_date", F.make_date(*[F.lit(1)] * 3))
     return (
         ledger.withColumns({"mob": F.col("installment_num"), "installments_missed": missed})
-        .withColumn("first_missed_date", first_missed)
-        .withColumn("dpd", _while_in_arrears(F.datediff("snapshot_date", "first_missed_date")))
+        .withColumn("_days_back", F.when(months_back > 0, F.least(days, F.lit(LARGEST_INT))))
+        .withColumns(
+            {
+                "installments_missed": months_back.try_cast("int"),
+                "first_missed_date": F.when(
+                    is_storable, F.date_sub("snapshot_date", days_back.cast("int"))
+                ),
+                "dpd": _while_in_arrears(days_back.cast("int")),
+            }
+        )
+        .drop("_days_back")
     )
 
 

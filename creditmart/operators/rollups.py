@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from creditmart.functions.common import next_month_start
 from creditmart.operators.versions import latest_per_key
 
+# From here on every double is a whole number, and soon too large for a decimal.
+HUGE = 2.0**53
+
 
 def monthly_last_state(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's latest row of every month, whole. Nothing carries over to a month without rows."""
@@ -22,9 +25,9 @@ def monthly_activity(daily: DataFrame) -> DataFrame:
     The figures are cut toward zero after aggregating, and null beyond 32 bits. Works on streams.
     """
     figures = {
-        "session_duration": _steady_mean("session_duration"),
-        "page_views": _steady_sum("page_views"),
-        "time_on_site": _steady_mean("time_on_site"),
+        "session_duration": _whole_mean("session_duration"),
+        "page_views": _whole_sum("page_views"),
+        "time_on_site": _whole_mean("time_on_site"),
     }
     month = next_month_start("snapshot_date").alias("snapshot_date")
     return daily.groupBy("customer_id", month).agg(
@@ -33,17 +36,19 @@ def monthly_activity(daily: DataFrame) -> DataFrame:
     )
 
 
-def _steady_mean(column: str) -> Column:
-    return F.try_divide(_steady_sum(column), F.count(column))
+def _whole_mean(column: str) -> Column:
+    """The mean cut toward zero, which the fraction of the sum never changes."""
+    return F.call_function("div", _whole_sum(column), F.nullif(F.count(column), F.lit(0)))
 
 
-def _steady_sum(column: str) -> Column:
-    """A sum to nine decimals that is the same in any row order.
+def _whole_sum(column: str) -> Column:
+    """The sum cut toward zero, adding the values as the decimals that they were written as.
 
-    Adding tenths as doubles can land just under a whole number, which the cut toward zero would
-    turn into an error of one. Whole units and billionths each add up exactly.
+    As doubles, ten tenths could land just under one, depending on their order. Huge values are
+    added apart, so that they count but cannot overflow the decimal.
     """
     value = F.col(column)
-    units = F.rint(value)
-    billionths = F.rint((value - units) * 1e9)
-    return F.sum(units) + F.sum(billionths) / 1e9
+    is_huge = F.abs(value) >= HUGE
+    exact = F.try_sum(F.when(is_huge, 0.0).otherwise(value).cast("decimal(38, 18)"))
+    huge = F.sum(F.when(is_huge, value).otherwise(0.0))
+    return F.when(huge == 0, exact.try_cast("long")).otherwise((exact + huge).try_cast("long"))

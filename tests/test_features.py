@@ -23,7 +23,9 @@ DELINQUENCY_CASES = {
     "missing amounts": (("2023-07-01", 1000.0, None, float("nan")), (0, 0, 0, 7)),
     "one unit short": (("2023-08-01", 1000.0, 999.0, 1.0), (1, 31, 1, 3)),
     "overpaid": (("2023-08-01", 1000.0, 3500.0, -2500.0), (-2, 0, 0, 10)),
-    "absurd arrears": (("2023-07-01", 1e-9, 1.0, float("inf")), (2**31 - 1, 738701, 1, 3)),
+    "back to the year 1": (("2023-07-01", 1.0, 1.0, 24_270.0), (24_270, 738_701, 1, 3)),
+    "25 centuries": (("2023-07-01", 1.0, 1.0, 30_000.0), (30_000, 6 * 146_097 + 36_525, 1, 3)),
+    "absurd arrears": (("2023-07-01", 1e-9, 1.0, float("inf")), (None, 2**31 - 1, 1, 3)),
 }
 
 
@@ -136,3 +138,10 @@ def test_extended_features_use_later_profiles_and_identifiers_only_on_request(sp
     assert column(lax, "comprehensive_risk_score") == [3]
     assert set(gold.PERSONAL_IDENTIFIERS) <= set(lax.columns)
     assert "comprehensive_risk_score" not in gold.extended_features(loans, dates).columns
+
+
+def test_a_first_missed_date_before_the_year_1_is_null(spark, any_ansi_mode):
+    rows = [{"due_amt": 1.0, "overdue_amt": months} for months in (1.0, 24_270.0, 24_271.0)]
+    rows.append({"overdue_amt": 1000.0, "snapshot_date": "2023-03-31"})
+    dates = column(silver.ledger_extended(ledger(spark, *rows)), "first_missed_date")
+    assert dates == [day("2023-06-01"), day("0001-01-01"), None, day("2023-02-28")]

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql.types import FloatType, NumericType
 
-from creditmart.operators import cleaning, columns, filters, rollups
+from creditmart.operators import cleaning, columns, copies, filters, rollups
 from creditmart.schemas import DAILY_ACTIVITY, DATE, INT, LEDGER, TEXT, schema_of
 from creditmart.session import literal_table
 from tests.tables import bag, daily_activity, day, ledger
@@ -89,6 +89,36 @@ def test_activity_is_cut_only_after_aggregating(spark, any_ansi_mode):
     assert rollups.monthly_activity(daily).collect() == [("C1", day("2023-08-01"), 12, 1, 1, None)]
 
 
+def test_activity_is_never_rounded_before_the_cut(spark, any_ansi_mode):
+    # The values of a month, and their mean and sum.
+    cases = {
+        "59.9999999999": (59, 59),
+        "0.9999999999": (0, 0),
+        "28.999999999999996": (28, 28),
+        "-1.9 -2": (-1, -3),
+        "0.1 0.2 2.7": (1, 3),
+        "1e300 6 -1e300": (2, 6),
+        "2147483647.5 2147483647.5": (2147483647, None),
+        "1e999 1": (None, None),
+        "n/a": (None, None),
+    }
+    rows = [
+        {"customer_id": case, "session_duration": value, "page_views": value}
+        for case in cases
+        for value in case.split()
+    ]
+    daily = cleaning.conform(daily_activity(spark, *rows), DAILY_ACTIVITY)
+    monthly = rollups.monthly_activity(daily)
+    assert {row[0]: (row.session_duration, row.page_views) for row in monthly.collect()} == cases
+
+
+def test_copies_are_numbered_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(copies, "COPIES_PER_BLOCK", 2)
+    rows = literal_table(spark, [("a",)] * 5 + [(None,)] * 2 + [("b",)], "id string")
+    expected = [*(("a", number) for number in range(5)), (None, 0), (None, 1), ("b", 0)]
+    assert bag(copies.number_copies(rows)) == Counter(expected)
+
+
 def test_the_last_state_of_a_month_is_one_whole_row(spark):
     rows = [("a", JANUARY, 9), ("a", day("2023-01-31"), None), ("a", day("2023-03-01"), 1)]
     daily = literal_table(spark, rows, "id string, snapshot_date date, x int")
