@@ -18,7 +18,7 @@ from creditmart.schemas import (
 )
 from creditmart.session import scratch_folder
 from creditmart.sources.snapshots import SnapshotTable
-from creditmart.sources.versioned import KeyedTable, NumberedFolders
+from creditmart.sources.versioned import KeyedTable, NumberedFolders, VersionedDates
 
 MONTHLY_TABLES = ("ledger", "attributes", "financials", "activity")
 
@@ -64,8 +64,9 @@ class Datamart:
         self.monthly_labels = self._facts("gold/monthly_label_store")
         self.monthly_features = self._facts("gold/monthly_feature_store")
 
-        self.keyed_ledger = SnapshotTable(
-            spark, self.path("silver/keyed_ledger"), schema=amend(LATE_LEDGER, change_type=TEXT)
+        self.late_ledger_rows = NumberedFolders(spark, self.path("bronze/late_ledger_rows"))
+        self.keyed_ledger = VersionedDates(
+            spark, self.path("silver/keyed_ledger"), amend(LATE_LEDGER, change_type=TEXT)
         )
         self.current_customers = self._keyed("silver/current_customers", "customer_id")
 

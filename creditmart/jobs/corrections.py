@@ -15,7 +15,7 @@ from creditmart.run_dates import dates_present
 from creditmart.schemas import LATE_LEDGER, LEDGER, LONG, TEXT, schema_of
 from creditmart.session import run_concurrently
 from creditmart.sources.appended import AppendTable
-from creditmart.sources.snapshots import SnapshotTable
+from creditmart.sources.versioned import VersionedDates
 
 KEY = ("loan_id", "snapshot_date")
 QUARANTINE_SCHEMA = schema_of(delivered_row=TEXT, copies=LONG)
@@ -57,12 +57,12 @@ def _merge(mart: Datamart, delivered: DataFrame, typed: DataFrame) -> list[date]
     return rewritten
 
 
-def _rewrite_dates(table: SnapshotTable, rows: DataFrame) -> list[date]:
+def _rewrite_dates(table: VersionedDates, rows: DataFrame) -> list[date]:
     overlap = set(table.dates())
     if overlap:
         overlap &= set(dates_present(rows))
         rows = rows.unionByName(table.read(overlap))
-    table.write_present_dates(_one_row_per_key(rows))
+    table.replace_dates(_one_row_per_key(rows))
     return sorted(overlap)
 
 

@@ -21,8 +21,7 @@ def upsert_attributes(mart: Datamart, load: DataFrame) -> None:
     versions = filter_present(conform(load, ATTRIBUTES), "customer_id", "snapshot_date")
     rows = versions.withColumn("first_seen_date", F.col("snapshot_date"))
     if table.exists():
-        loaded = versions.select("customer_id").distinct()
-        rows = rows.unionByName(table.read().join(loaded, "customer_id", "left_semi"))
+        rows = rows.unionByName(table.read(only=versions.select("customer_id").distinct()))
     first_seen = {"first_seen_date": F.min("first_seen_date")}
     table.upsert(latest_per_key(rows, ["customer_id"], overall=first_seen))
 

@@ -9,20 +9,15 @@ from pyspark.sql import functions as F
 
 from creditmart.datamart import Datamart
 from creditmart.features.loans import DEFAULT_DPD, DEFAULT_MOB, default_label, label_name
-from creditmart.jobs.landing import land_ledger
-from creditmart.operators.columns import union_all
-from creditmart.operators.filters import filter_present, filter_snapshot
-from creditmart.operators.versions import latest_per_key
+from creditmart.jobs.landing import accept_late_rows, land_ledger
+from creditmart.operators.filters import filter_snapshot
 from creditmart.plans import bronze, silver
 from creditmart.run_dates import calendar_table, dates_present
-from creditmart.schemas import DATE, INT, TEXT, schema_of
 from creditmart.session import literal_table
-from creditmart.sources.appended import AppendTable
+from creditmart.sources.listing import partition_values, touch
 
 log = logging.getLogger(__name__)
 
-PROGRESS_SCHEMA = schema_of(label_def=TEXT, attempt_no=INT, run_date=DATE)
-
 
 def backfill_labels(
     mart: Datamart,
@@ -62,22 +57,16 @@ def rerun_late_dates(
     dpd: int = DEFAULT_DPD,
     mob: int = DEFAULT_MOB,
 ) -> list[date]:
-    """Rebuild those of `dates` that have late rows, from both tables together, and return them."""
+    """Accept the late rows of `dates`, rebuild the dates that have any, and return those."""
     late = bronze.ledger(late_rows, dates)
     affected = dates_present(late)
     if affected:
-        complete = union_all([bronze.ledger(ledger, affected), late])
-        backfill_labels(mart, complete, affected, dpd, mob)
+        accept_late_rows(mart, late)
+        backfill_labels(mart, ledger, affected, dpd, mob)
     log.info("reran %d dates for late rows: %s", len(affected), ", ".join(map(str, affected)))
     return affected
 
 
-def backfill_progress(mart: Datamart) -> AppendTable:
-    """The dates that each attempt took on, with a null `label_def`, and those that it finished."""
-    path = mart.path("progress/label_store")
-    return AppendTable(mart.spark, path, PROGRESS_SCHEMA, PROGRESS_SCHEMA.names)
-
-
 def resume_label_backfill(
     mart: Datamart,
     ledger: DataFrame,
@@ -88,33 +77,34 @@ def resume_label_backfill(
 ) -> list[date]:
     """Backfill those of `dates` that no earlier attempt finished, and return them.
 
-    Dates count as finished only once recorded, after their labels are written, so whatever a
-    stopped attempt left half written is replaced. Larger steps scan the ledger less often; smaller
-    ones lose less work in a stop.
+    A finished date has a note in its own folder, made after its labels are written. Any later write
+    to the date removes the note, so nothing half written or relabelled passes for finished. Larger
+    steps scan the ledger less often; smaller ones lose less work in a stop.
     """
-    progress, definition = backfill_progress(mart), label_name(dpd, mob)
-    # Two records per date and attempt at most; the latest says which definition a date now holds.
-    records = progress.read().orderBy("attempt_no", "label_def").collect()
-    held = {record.run_date: record.label_def for record in records}
-    remaining = [day for day in sorted(set(dates)) if held.get(day) != definition]
+    definition = label_name(dpd, mob)
+    done = {day for day, label_def, _ in _finished(mart, dates) if label_def == definition}
+    remaining = sorted(set(dates) - done)
     if not remaining:
         return []
 
-    attempt_no = records[-1].attempt_no + 1 if records else 1
-
-    def record(days: Sequence[date], holds: str | None) -> None:
-        rows = [(holds, attempt_no, day) for day in days]
-        progress.append(literal_table(mart.spark, rows, PROGRESS_SCHEMA).coalesce(1))
-
-    record(remaining, None)
+    attempts = mart.path("progress/label_store")
+    attempt_no = max(map(int, partition_values(mart.spark, attempts, "attempt")), default=0) + 1
+    touch(mart.spark, f"{attempts}/attempt={attempt_no}")
     for first in range(0, len(remaining), dates_per_step):
         step = remaining[first : first + dates_per_step]
         backfill_labels(mart, ledger, step, dpd, mob)
-        record(step, definition)
+        for day in step:
+            mart.labels.mark(day, f"{definition}-{attempt_no}")
         log.info("attempt %d finished the labels through %s", attempt_no, step[-1])
     return remaining
 
 
+def _finished(mart: Datamart, dates: Sequence[date]) -> list[tuple[date, str, int]]:
+    """Each finished one of `dates`, with its definition and the attempt that finished it."""
+    notes = ((day, *note.rsplit("-", 1)) for day in set(dates) for note in mart.labels.notes(day))
+    return [(day, label_def, int(attempt_no)) for day, label_def, attempt_no in notes]
+
+
 def label_store_summary(mart: Datamart, dates: Sequence[date]) -> DataFrame:
     """For each of `dates`, as stored: its definition, its number of labels and of defaults."""
     stored = (
@@ -132,6 +122,6 @@ def label_store_summary(mart: Datamart, dates: Sequence[date]) -> DataFrame:
 
 def backfill_report(mart: Datamart, dates: Sequence[date]) -> DataFrame:
     """For each finished one of `dates`: the attempt that finished it, and its stored labels."""
-    records = filter_snapshot(backfill_progress(mart).read(), dates, "run_date")
-    finished = filter_present(latest_per_key(records, ["run_date"], ["attempt_no"]), "label_def")
+    attempts = [(day, attempt_no) for day, _, attempt_no in _finished(mart, dates)]
+    finished = literal_table(mart.spark, attempts, "run_date date, attempt_no int")
     return finished.join(label_store_summary(mart, dates), "run_date").drop("label_def")

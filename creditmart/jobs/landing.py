@@ -7,7 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from creditmart.datamart import Datamart
+from creditmart.operators.cleaning import conform
+from creditmart.operators.filters import filter_snapshot
 from creditmart.plans import bronze
+from creditmart.schemas import LEDGER
+from creditmart.session import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -20,13 +24,31 @@ def ingest_ledger_snapshot(mart: Datamart, ledger: DataFrame, snapshot_date: dat
 
 
 def land_ledger(mart: Datamart, ledger: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Land the ledger rows of `dates`."""
-    return mart.bronze_ledger.write(bronze.ledger(ledger, dates), dates)
+    """Land the ledger rows of `dates`, with the late rows that were accepted for them."""
+    rows = bronze.ledger(ledger, dates).union(filter_snapshot(_accepted_late_rows(mart), dates))
+    return mart.bronze_ledger.write(rows, dates)
+
+
+def accept_late_rows(mart: Datamart, late: DataFrame) -> None:
+    """Keep typed ledger rows that came late, so that every later landing of their dates has them.
+
+    A row is kept as many times as one delivery holds it, so delivering it again adds nothing.
+    """
+    new = late.exceptAll(_accepted_late_rows(mart))
+    mart.late_ledger_rows.write(new, mart.late_ledger_rows.next_version())
+
+
+def _accepted_late_rows(mart: Datamart) -> DataFrame:
+    deliveries = mart.late_ledger_rows.complete()
+    if not deliveries:
+        return literal_table(mart.spark, [], LEDGER)
+    return mart.late_ledger_rows.read(deliveries, LEDGER).drop("version")
 
 
 def land_ledger_history(mart: Datamart, ledger: DataFrame, run_date: date) -> DataFrame:
-    """Land the whole ledger up to `run_date`, under that date."""
-    history = bronze.ledger_history(ledger, run_date)
+    """Land the whole ledger up to `run_date`, accepted late rows included, under that date."""
+    complete = conform(ledger, LEDGER).union(_accepted_late_rows(mart))
+    history = bronze.ledger_history(complete, run_date)
     return mart.bronze_ledger_history.write(history, [run_date], regroup=False)
 
 

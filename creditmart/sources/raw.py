@@ -18,8 +18,10 @@ def scan_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
     """CSV files with a header, one record per line, so that large files split across tasks.
 
     Every column is text unless `infer_types` is set, which costs an extra pass over the files.
+    Files whose headers differ in the columns that are read fail the job, which names the file.
     """
-    return spark.read.csv(path, header=True, escape='"', inferSchema=infer_types)
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
+    return reader.csv(path, inferSchema=infer_types)
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,15 @@
-"""Numbered Parquet folders that count only once complete, and keyed tables built on them."""
+"""Numbered Parquet folders that count only once complete, and tables built on them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from creditmart.operators.columns import select_features, union_all
 from creditmart.operators.versions import latest_per_key
+from creditmart.session import literal_table
 from creditmart.sources.listing import partition_values, path_exists
 
 
@@ -33,10 +36,10 @@ class NumberedFolders:
         """The highest finished version, if any."""
         return next(filter(self._done, reversed(self._started())), None)
 
-    def write(self, rows: DataFrame, version: int) -> None:
+    def write(self, rows: DataFrame, version: int, *partition_by: str, **options) -> None:
         """Store `rows` as `version`, in place of any earlier try at it."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self.folder(version))
+        writer.options(**options).parquet(self.folder(version), "overwrite", list(partition_by))
 
     def read(self, versions: Sequence[int], schema: StructType | None = None) -> DataFrame:
         """The rows of `versions`, each with its number in column `version`."""
@@ -50,48 +53,101 @@ class NumberedFolders:
         return path_exists(self.spark, f"{self.folder(version)}/_SUCCESS")
 
 
+class VersionedDates:
+    """A table by `snapshot_date` that may be rewritten from itself, by a single writer.
+
+    Each write is a new version that holds only the dates it changes, and a date is read from the
+    newest complete version that has it. So a write that stops, even in its commit, changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.schema = schema
+        self._versions = NumberedFolders(spark, path)
+
+    def dates(self) -> list[date]:
+        """The stored dates in order."""
+        return sorted(self._folders())
+
+    def folder(self, day: date) -> str:
+        """The path of a stored date's current rows."""
+        return self._folders()[day]
+
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The whole table, or those of `dates` that are stored."""
+        folders = [path for day, path in self._folders().items() if dates is None or day in dates]
+        if not folders:
+            return literal_table(self.spark, [], self.schema)
+        rows = self.spark.read.load(folders, "parquet", self.schema, basePath=self._versions.path)
+        return select_features(rows, self.schema.names)
+
+    def replace_dates(self, rows: DataFrame) -> None:
+        """Replace whichever dates occur in `rows`, all of which must be dated."""
+        regrouped = rows.hint("rebalance", "snapshot_date")
+        self._versions.write(regrouped, self._versions.next_version(), "snapshot_date")
+
+    def _folders(self) -> dict[date, str]:
+        return {
+            date.fromisoformat(day): f"{folder}/snapshot_date={day}"
+            for folder in map(self._versions.folder, self._versions.complete())
+            for day in partition_values(self.spark, folder, "snapshot_date")
+        }
+
+
 class KeyedTable:
     """A table with one row per key, kept current by a single writer.
 
     An upsert writes only its own rows, to a new folder, so its cost does not grow with the table
-    and one that stops midway changes nothing. Readers take the newest row of each key. After
-    `compact_after` upserts the merged table is written whole, and older folders are no longer read.
+    and one that stops midway changes nothing. Readers take the newest row of each key. Every
+    `compact_after` upserts are merged into one folder, and only after as many such merges is the
+    table written whole. Folders that were merged are no longer read.
     """
 
+    TIERS = ("compacted", "merged", "changes")
+
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
     ):
         self.path = path
         self.keys = keys
         self.compact_after = compact_after
-        self._changes = NumberedFolders(spark, f"{path}/changes")
-        self._compacted = NumberedFolders(spark, f"{path}/compacted")
+        self._tiers = [NumberedFolders(spark, f"{path}/{tier}") for tier in self.TIERS]
 
     def exists(self) -> bool:
         """Whether any upsert has finished."""
         return any(self._live())
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        base, changes = self._live()
-        if not changes:
-            if not base:
-                raise FileNotFoundError(f"no table has been written to {self.path}")
-            return self._compacted.read([base]).drop("version")
-        rows = self._changes.read(changes)
-        if base:
-            rows = rows.unionByName(self._compacted.read([base]))
-        return latest_per_key(rows, self.keys, order=["version"]).drop("version")
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or `only` of the keys that occur in another table."""
+        live = self._live()
+        if not any(live):
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return self._newest_rows(live, only)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, one per key, in place of any stored rows of their keys."""
-        base, changes = self._live()
-        version = max(self._changes.next_version(), base + 1)
-        self._changes.write(rows, version)
-        if len(changes) + 1 >= self.compact_after:
-            self._compacted.write(self.read(), version)
-
-    def _live(self) -> tuple[int, list[int]]:
-        """The newest compacted version, 0 if there is none, and the upserts since."""
-        base = self._compacted.newest() or 0
-        return base, self._changes.complete(after=base)
+        (whole, merges, upserts), (compacted, merged, changes) = self._live(), self._tiers
+        version = max(changes.next_version(), max(whole + merges, default=0) + 1)
+        changes.write(rows, version)
+        upserts.append(version)
+        if len(upserts) < self.compact_after:
+            return
+        if len(merges) + 1 < self.compact_after:
+            merged.write(self._newest_rows([[], [], upserts]), version)
+        else:
+            compacted.write(self._newest_rows([whole, merges, upserts]), version)
+
+    def _live(self) -> list[list[int]]:
+        """For each tier, the versions that the tiers before it do not include."""
+        compacted, merged, changes = self._tiers
+        whole = compacted.newest() or 0
+        merges = merged.complete(after=whole)
+        return [[whole] if whole else [], merges, changes.complete(after=max([whole, *merges]))]
+
+    def _newest_rows(self, live: Sequence[list[int]], only: DataFrame | None = None) -> DataFrame:
+        rows = union_all(tier.read(found) for tier, found in zip(self._tiers, live) if found)
+        if only is not None:
+            rows = rows.join(only, [rows[key].eqNullSafe(only[key]) for key in self.keys], "semi")
+        if sum(map(len, live)) > 1:
+            rows = latest_per_key(rows, self.keys, order=["version"])
+        return rows.drop("version")

@@ -15,6 +15,7 @@ from creditmart.queries import sql
 from creditmart.run_dates import month_starts
 from creditmart.sources.raw import CORE_SOURCES, DAILY_FEEDS, Sources
 from creditmart.sources.snapshots import SnapshotTable
+from creditmart.sources.versioned import NumberedFolders
 from tests.comparing import assert_same_table, run_sql
 from tests.tables import attributes, bag, column, day, files_under, ledger
 
@@ -140,6 +141,44 @@ def test_late_rows_rerun_only_their_own_run_dates(spark, mart, summer_ledger):
     assert files_under(mart.labels.folder(JUNE)) == june
 
 
+def test_resuming_redoes_the_dates_that_were_relabelled(mart, summer_ledger):
+    labels.resume_label_backfill(mart, summer_ledger, SUMMER)
+    uninterrupted = bag(mart.labels.read())
+    labels.redefine_labels(mart, [JULY, AUGUST], dpd=90, mob=6)
+    assert labels.resume_label_backfill(mart, summer_ledger, SUMMER) == [JULY, AUGUST]
+    assert bag(mart.labels.read()) == uninterrupted
+
+
+def test_late_rows_of_all_deliveries_survive_the_feature_job(spark, mart, tiny_dir):
+    sources = Sources(spark, tiny_dir)
+    for delivery in (["late", "late"], ["later"], ["late", "later"]):
+        late = ledger(spark, *({"loan_id": name} for name in delivery))
+        labels.rerun_late_dates(mart, sources.table("loan_ledger"), late, [JULY])
+    core.backfill_features(mart, sources, [JULY])
+    relabelled = Counter(column(labels.redefine_labels(mart, [JULY], 30, 6), "loan_id"))
+    assert (relabelled["late"], relabelled["later"]) == (2, 1)
+
+
+def test_a_merge_that_stops_in_its_commit_loses_nothing(spark, mart, summer_ledger, monkeypatch):
+    corrections.load_keyed_ledger(mart, summer_ledger)
+    loaded, write = bag(mart.keyed_ledger.read()), NumberedFolders.write
+    late = ledger(spark, *({"snapshot_date": str(month)} for month in SUMMER))
+    late = late.withColumn("received_at", F.lit(datetime(2023, 9, 1)))
+
+    def commit_june_only(folders, rows, *where):
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+        write(folders, rows.where(F.col("snapshot_date") == JUNE).limit(1), *where, **unmarked)
+        raise OSError("storage went away")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(NumberedFolders, "write", commit_june_only)
+        corrections.merge_corrections(mart, late)
+    assert bag(mart.keyed_ledger.read()) == loaded
+    corrections.merge_corrections(mart, late)
+    merged = Counter(column(mart.keyed_ledger.read(), "snapshot_date"))
+    assert merged == {JUNE: 3, JULY: 1, AUGUST: 3}
+
+
 def test_corrections_give_the_same_ledger_in_any_order(spark, tmp_path):
     def delivery(hour, *rows):
         return ledger(spark, *rows).withColumn("received_at", F.lit(datetime(2023, 8, 1, hour)))

@@ -71,6 +71,8 @@ def test_upserts_replace_rows_across_compactions(spark, tmp_path):
         keyed.upsert(literal_table(spark, changes.items(), PAIRS))
         expected |= changes
         assert bag(keyed.read()) == Counter(expected.items())
+        only_null = keyed.read(only=literal_table(spark, [(None,), ("z",)], "key string"))
+        assert only_null.collect() == [(None, expected[None])]
     assert {path.split("/")[-2] for path in keyed.read().inputFiles()} == {"version=4", "version=5"}
 
 
@@ -107,3 +109,10 @@ def test_csv_sources_are_text_under_their_declared_names(spark, tmp_path):
     assert scan_csv(spark, str(path), infer_types=True).first().Age == 23
     with pytest.raises(FileNotFoundError, match="loan_ledger"):
         sources.table("loan_ledger")
+
+
+def test_a_csv_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("age,credit_score\n45,650\n")
+    (tmp_path / "other.csv").write_text("credit_score,age\n650,45\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        scan_csv(spark, str(tmp_path)).select("age").collect()
