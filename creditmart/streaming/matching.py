@@ -2,14 +2,14 @@
 
 Without a watermark, a stream-to-stream join would keep the whole clickstream in its state, and all
 loans of a fleet account in one task. So the rows seen so far are kept as Parquet instead, and each
-batch is joined to just the dates that it touches, with hot keys salted as in any batch job.
+batch is joined to just the buckets that it touches, with hot keys salted as in any batch job.
 """
 
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,10 +21,10 @@ from creditmart.operators.joins import join_on_keys
 from creditmart.plans import bronze, silver
 from creditmart.plans.gold import CUSTOMER_MONTH
 from creditmart.schemas import CLICKSTREAM, DATE, DOUBLE, INT, MEASURES, TEXT, amend, schema_of
-from creditmart.sources.listing import path_exists
-from creditmart.sources.snapshots import SnapshotTable
+from creditmart.session import run_concurrently
 from creditmart.sources.versioned import NumberedFolders
-from creditmart.streaming.sinks import group_by_date, stream_writer
+from creditmart.streaming.seen import SeenRows
+from creditmart.streaming.sinks import stream_writer
 
 FOLDER = "live/label_feature_match"
 LABEL_SCHEMA = schema_of(loan_id=TEXT, customer_id=TEXT, snapshot_date=DATE, label=INT)
@@ -59,27 +59,20 @@ def matched_pairs(mart: Datamart) -> DataFrame:
 
 def _match_batch(mart: Datamart, batch: DataFrame, batch_id: int) -> None:
     """Store the pairs that `batch` completes. A repeat of the batch replaces its own folders."""
-    tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    seen = SnapshotTable(mart.spark, mart.path(f"{FOLDER}/seen"), schema=tagged.schema)
-    group_by_date(tagged).write.option("partitionOverwriteMode", "dynamic").parquet(
-        seen.path, mode="overwrite", partitionBy=["snapshot_date", "batch_id"]
+    spark, is_label = mart.spark, F.col("is_label")
+    labels = SeenRows(spark, mart.path(f"{FOLDER}/labels"), LABEL_SCHEMA)
+    clicks = SeenRows(spark, mart.path(f"{FOLDER}/clicks"), CLICKSTREAM)
+    new_labels, new_clicks = run_concurrently(
+        spark,
+        partial(labels.add, batch.where(is_label), batch_id),
+        partial(clicks.add, batch.where(~is_label), batch_id),
+    )
+    pairs = partial(join_on_keys, keys=CUSTOMER_MONTH, how="inner")
+    completed = run_concurrently(
+        spark,
+        partial(pairs, new_labels.rows, many=clicks.read(new_labels.buckets, batch_id + 1)),
+        partial(pairs, labels.read(new_clicks.buckets, batch_id), many=new_clicks.rows),
     )
-
-    def is_touched(day: date) -> bool:
-        return path_exists(mart.spark, f"{seen.folder(day)}/batch_id={batch_id}")
-
-    rows = seen.read([day for day in seen.dates() if is_touched(day)])
-    is_label, is_new = F.col("is_label"), F.col("batch_id") == batch_id
-
-    def pairs(labels: Column, clicks: Column) -> DataFrame:
-        return join_on_keys(
-            select_features(rows.where(labels), LABEL_SCHEMA.names),
-            CUSTOMER_MONTH,
-            many=select_features(rows.where(clicks), CLICKSTREAM.names),
-            how="inner",
-        )
-
-    completed = [pairs(is_label & is_new, ~is_label), pairs(is_label & ~is_new, ~is_label & is_new)]
     _pair_folders(mart).write(union_all(completed), batch_id)
 
 

@@ -12,10 +12,12 @@ from creditmart.modeling.dataset import stratified_split
 from creditmart.plans import bronze
 from creditmart.queries.inputs import TRAINING_WINDOW
 from creditmart.queries.models import training_set
+from creditmart.session import literal_table
 from creditmart.sources.versioned import NumberedFolders
 from creditmart.streaming import customers, matching, scoring
 from creditmart.streaming import ledger as ledger_stream
 from creditmart.streaming.arrivals import read_arrivals
+from creditmart.streaming.seen import SeenRows
 from creditmart.streaming.sinks import STATE_SETTINGS, await_all
 from tests.tables import bag, clickstream, column, daily_activity, day, financials, ledger
 
@@ -105,6 +107,41 @@ def test_labels_and_clicks_pair_up_whichever_comes_first(spark, mart, stream):
     }
 
 
+def test_streamed_activity_is_never_rounded_before_the_cut(spark, mart, stream):
+    values = {"session_duration": "59.9999999999", "time_on_site": "28.999999999999996"}
+    stream(
+        customers.maintain_activity,
+        ("daily_activity", daily_activity(spark, values)),
+        ("daily_activity", daily_activity(spark, values | {"page_views": "0.9999999999"})),
+    )
+    assert mart.live_activity.read().collect() == [("C1", AUGUST, 2, 59, 0, 28)]
+
+
+def test_seen_rows_are_found_once_across_merges_and_repeats(spark, tmp_path):
+    seen = SeenRows(spark, str(tmp_path), matching.LABEL_SCHEMA, fan_in=2)
+    for batch_id in (0, 1, 1, 2, 3, 4):
+        rows = [(str(batch_id), "C1", JULY, 0), ("elsewhere", "C1", JUNE, 0)][: 5 - batch_id]
+        added = seen.add(literal_table(spark, rows, matching.LABEL_SCHEMA), batch_id)
+    for batches in range(6):
+        assert sorted(column(seen.read(added.buckets, batches), "loan_id")) == [*"01234"][:batches]
+    assert len(seen.read(added.buckets, 5).inputFiles()) == 2
+
+
+def test_one_late_row_reads_a_small_part_of_its_month(spark, tmp_path):
+    seen = SeenRows(spark, str(tmp_path), matching.LABEL_SCHEMA)
+    month = spark.range(100_000).selectExpr(
+        "'L' AS loan_id",
+        "string(id) AS customer_id",
+        f"DATE '{JULY}' AS snapshot_date",
+        "0 AS label",
+    )
+    seen.add(month, 0)
+    found = seen.read(seen.add(month.where("customer_id = '7'"), 1).buckets, batches=1)
+    assert "7" in [row.customer_id for row in found.collect()]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2000
+
+
 def test_streamed_predictions_equal_batch_predictions(spark, mart, stream, tiny_dir):
     split = stratified_split(training_set(spark, tiny_dir))
     name = register_model(mart, split, TRAINING_WINDOW, Setting(trees=2))
