@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.modeling.boosting import DefaultModel, Setting
-from creditmart.modeling.dataset import TrainingWindow, split_stats
+from creditmart.modeling.dataset import TrainingWindow, single_definition, split_stats
 from creditmart.modeling.evaluation import auc_gini
 from creditmart.modeling.scaling import Scaler
 from creditmart.modeling.search import SETTING_SCHEMA
@@ -22,6 +22,10 @@ CARD_SCHEMA = f"""
     train_date date,
     fit_start_date date,
     oot_start_date date,
+    label_def string,
+    fit_months int,
+    oot_months int,
+    train_ratio double,
     setting struct<{SETTING_SCHEMA}>,
     splits map<string, struct<
         start_date date, end_date date, row_count bigint, label_rate double, auc double, gini double
@@ -43,7 +47,7 @@ def checked_model_name(name: str) -> str:
 def model_card(
     model: DefaultModel, setting: Setting, split: DataFrame, window: TrainingWindow
 ) -> DataFrame:
-    """One row with the model's dates, its setting, and the figures of each non-empty split."""
+    """One row with the model's window, label definition and setting, and its splits' figures."""
     figures = split_stats(split).join(auc_gini(model.score(split), ["split_name"]), "split_name")
     splits = {
         row.split_name: (
@@ -53,7 +57,8 @@ def model_card(
         for row in figures.collect()
     }
     dates = (window.train_date, window.fit_start, window.oot_start)
-    card = (window.model_version, *dates, astuple(setting), splits)
+    plan = (single_definition(split), window.fit_months, window.oot_months, window.train_ratio)
+    card = (window.model_version, *dates, *plan, astuple(setting), splits)
     return literal_table(split.sparkSession, [card], CARD_SCHEMA)
 
 
@@ -98,6 +103,18 @@ class ModelBank:
         ]
         return self.spark.read.load(folders, "parquet", CARD_SCHEMA)
 
+    def choose(self, name: str) -> None:
+        """Record the registered model `name` as the one to use. Earlier choices stay on record."""
+        choices = NumberedFolders(self.spark, f"{self.path}/chosen")
+        choices.write(self.cards(name), choices.next_version())
+
+    def chosen(self) -> str:
+        """The name that was chosen last."""
+        choices = NumberedFolders(self.spark, f"{self.path}/chosen")
+        if (newest := choices.newest()) is None:
+            raise UnknownModelError(f"no model has been chosen in {self.path}")
+        return choices.read([newest]).first().model_version
+
     def _revision(self, name: str) -> int:
         revision = self._part(name, "card").newest()
         if revision is None:

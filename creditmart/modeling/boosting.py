@@ -5,20 +5,28 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.modeling.dataset import SEED
+from creditmart.modeling.dataset import SEED, content_hash
 from creditmart.modeling.scaling import Scaler
+from creditmart.operators.copies import number_copies
+from creditmart.operators.ranks import rank_bands
 from creditmart.schemas import MEASURES
 from creditmart.session import checkpoint, run_concurrently
 
 # Every level of every tree is one pass over the examples. Below the first size a partition costs
 # more to schedule than to scan; the second keeps a partition well inside an executor's memory.
+# Between them there are this many partitions, whatever the cluster, since they shape the model.
 MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 1_000_000
+USUAL_PARTITIONS = 1000
+
+# `min_split_gain` counts in this unit of MLlib's gain, the fall in a node's variance of residuals.
+GAIN_UNIT = 0.01
 
 # A smaller gain is floating-point error, on which MLlib would split even a node of one label.
 NOISE_GAIN = 1e-12
@@ -55,35 +63,51 @@ class DefaultModel:
 
 @dataclass(frozen=True)
 class Examples:
-    """Train rows as `label`, `fold` and `features`, stored for any number of fits."""
+    """Train rows as `label`, `fold`, `features` and `draw`, stored for any number of fits."""
 
     scaler: Scaler
     vectors: DataFrame
     row_count: int
 
+    def at_most(self, max_rows: int) -> DataFrame:
+        """The vectors with the least `draw` in each label, whose shares stay as they are."""
+        if self.row_count <= max_rows:
+            return self.vectors
+        share = max_rows / self.row_count
+        banded = rank_bands(self.vectors, ["draw"], ["label"], lambda n: [F.floor(n * share)])
+        return _laid_out(banded.where(F.col("band") == 0).drop("band"), max_rows)
+
 
-def prepare_examples(train: DataFrame, features: Sequence[str] = MEASURES) -> Examples:
-    """Fit a scaler on `train` and checkpoint the scaled rows.
+def prepare_examples(
+    train: DataFrame, features: Sequence[str] = MEASURES, categorical: Sequence[str] = ()
+) -> Examples:
+    """Fit a scaler on `train`, which has `label` and `fold`, and checkpoint the scaled rows.
 
-    Boosting runs hundreds of stages, each of which would otherwise carry the whole lineage.
+    Each row gets a `draw`: a seeded hash of its content and, among exact copies, of its number.
     """
-    spark = train.sparkSession
-    row_count, scaler = run_concurrently(spark, train.count, partial(Scaler.fit, train, features))
+    row_count, scaler = run_concurrently(
+        train.sparkSession, train.count, partial(Scaler.fit, train, features, categorical)
+    )
     if not row_count:
         raise ValueError("there are no train rows to fit a model on")
+    scaler, content = scaler.steadied(), ["label", "fold", *features, *categorical]
+    numbered = number_copies(train.select(*content))
+    vectors = numbered.select(
+        "label", "fold", scaler.vector().alias("features"), content_hash(numbered).alias("draw")
+    )
+    return Examples(scaler, _laid_out(vectors, row_count), row_count)
+
+
+def _laid_out(vectors: DataFrame, row_count: int) -> DataFrame:
+    """MLlib samples rows by position, so their `draw` and their number alone decide where they lie.
+
+    Boosting runs hundreds of stages, each of which would carry the lineage but for the checkpoint.
+    """
     partitions = max(
-        min(math.ceil(row_count / MIN_PARTITION_ROWS), spark.sparkContext.defaultParallelism),
+        min(math.ceil(row_count / MIN_PARTITION_ROWS), USUAL_PARTITIONS),
         math.ceil(row_count / MAX_PARTITION_ROWS),
     )
-    # Row sampling goes by position, so rows are laid out by content to make a fit repeatable.
-    # The source partition joins the shuffle key to spread many copies of one row.
-    vectors = (
-        train.withColumns({"_content": F.xxhash64("*"), "_origin": F.spark_partition_id()})
-        .repartition(partitions, "_content", "_origin")
-        .sortWithinPartitions("_content")
-        .select("label", "fold", scaler.vector().alias("features"))
-    )
-    return Examples(scaler, checkpoint(vectors), row_count)
+    return checkpoint(vectors.repartition(partitions, "draw").sortWithinPartitions("draw"))
 
 
 def fit_trees(vectors: DataFrame, setting: Setting, seed: int = SEED) -> GBTClassificationModel:
@@ -95,11 +119,27 @@ def fit_trees(vectors: DataFrame, setting: Setting, seed: int = SEED) -> GBTClas
         subsamplingRate=setting.row_share,
         featureSubsetStrategy=str(float(setting.column_share)),
         minInstancesPerNode=setting.min_leaf_weight,
-        minInfoGain=max(setting.min_split_gain, NOISE_GAIN),
+        minInfoGain=max(setting.min_split_gain * GAIN_UNIT, NOISE_GAIN),
         seed=seed,
     ).fit(vectors)
 
 
+def first_trees(trees: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model that boosting had reached after `count` trees."""
+    if count == trees.getNumTrees:
+        return trees
+    # Only the JVM offers the constructor.
+    gateway = SparkContext._gateway
+    ml = gateway.jvm.org.apache.spark.ml
+    kept = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
+    weights = gateway.new_array(gateway.jvm.double, count)
+    kept[:], weights[:] = list(trees._java_obj.trees())[:count], trees.treeWeights[:count]
+    sizes = (trees.numFeatures, trees.numClasses)
+    return GBTClassificationModel(
+        ml.classification.GBTClassificationModel(trees.uid, kept, weights, *sizes)
+    )
+
+
 def predict(trees: GBTClassificationModel, vectors: DataFrame, output: str) -> DataFrame:
     """Add the probability of label 1 to rows that have `features`."""
     only_chances = {
@@ -116,10 +156,11 @@ def train_gbt(
     train: DataFrame,
     setting: Setting = STANDARD_SETTING,
     features: Sequence[str] = MEASURES,
+    categorical: Sequence[str] = (),
     seed: int = SEED,
 ) -> DefaultModel:
     """Fit scaler and trees on the train rows of a split."""
-    examples = prepare_examples(train, features)
+    examples = prepare_examples(train, features, categorical)
     return DefaultModel(examples.scaler, fit_trees(examples.vectors, setting, seed))
 
 

@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditmart.functions.common import first_match
 from creditmart.operators.columns import select_features
 from creditmart.operators.filters import filter_date_range
 from creditmart.operators.joins import join_on_keys
@@ -16,15 +18,24 @@ from creditmart.run_dates import add_months
 
 SEED = 88
 FOLDS = 3
+TRAIN_RATIO = 0.8
 
 
 @dataclass(frozen=True)
 class TrainingWindow:
-    """The months before `train_date` held out of time, and the fitting months before those."""
+    """The months before `train_date` held out of time, and the fitting months before those.
+
+    Of the fitting months' rows, `train_ratio` are learned from and the others test the model.
+    """
 
     train_date: date
     fit_months: int = 12
     oot_months: int = 2
+    train_ratio: float = TRAIN_RATIO
+
+    def __post_init__(self):
+        if self.fit_months < 1 or self.oot_months < 0 or not 0 < self.train_ratio <= 1:
+            raise ValueError(f"{self} needs a fitting month and a train ratio in (0, 1]")
 
     @property
     def fit_start(self) -> date:
@@ -61,6 +72,15 @@ class TrainingWindow:
         """The name under which a model of this window is registered."""
         return f"credit_model_{self.train_date:%Y_%m_%d}"
 
+    def period_of(self, day: Column) -> Column:
+        """Whether `day` lies 'before' the window, in 'train_test', in 'oot' or 'after' it."""
+        periods = [
+            (day < self.fit_start, "before"),
+            (day <= self.fit_end, "train_test"),
+            (day <= self.oot_end, "oot"),
+        ]
+        return first_match(periods, "after")
+
 
 def out_of_time_split(rows: DataFrame, window: TrainingWindow) -> DataFrame:
     """The rows inside `window`, with `period_name` 'train_test' or 'oot'."""
@@ -81,22 +101,20 @@ def training_set(labels: DataFrame, clickstream: DataFrame, window: TrainingWind
 
 
 def stratified_split(
-    rows: DataFrame, test_share: float = 0.2, folds: int = FOLDS, seed: int = SEED
+    rows: DataFrame, train_ratio: float = TRAIN_RATIO, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
     """Add `split_name` ('train', 'test' or 'oot') and, for train rows, a `fold` from 0.
 
-    Within each label the test share and the fold sizes are exact. Rows are shuffled by a seeded
-    hash of their content, so the outcome ignores their order in storage, and copies of a row stay
-    together unless a boundary falls among them.
+    Within each label the test share, halves rounded up, and the fold sizes are exact. Rows are
+    shuffled by a seeded hash of their content, so the outcome ignores their order in storage, and
+    copies of a row stay together unless a boundary falls among them.
     """
 
     def cuts(n: Column) -> list[Column]:
-        test_rows = F.round(n * test_share).cast("long")
+        test_rows = F.round(n * F.lit(1 - Decimal(str(train_ratio)))).cast("long")
         return [test_rows + F.floor((n - test_rows) * fold / folds) for fold in range(folds)]
 
-    # The hash skips nulls, so their places are hashed as well.
-    content = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
-    shuffled = F.expr(f"xxhash64({int(seed)}, {content}) AS shuffled")
+    shuffled = content_hash(rows, seed).alias("shuffled")
     banded = rank_bands(rows, [shuffled], ["period_name", "label"], cuts)
 
     held_out, band = F.col("period_name") == "oot", F.col("band")
@@ -108,6 +126,20 @@ def stratified_split(
     ).drop("band")
 
 
+def content_hash(rows: DataFrame, seed: int = SEED) -> Column:
+    """A seeded hash of all columns. The hash skips nulls, so their places are hashed as well."""
+    content = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
+    return F.expr(f"xxhash64({int(seed)}, {content})")
+
+
+def single_definition(labels: DataFrame) -> str | None:
+    """The one `label_def` of `labels`, if they have rows. A model must not learn from a mixture."""
+    found = sorted(row.label_def for row in labels.select("label_def").distinct().collect())
+    if len(found) > 1:
+        raise ValueError(f"the labels mix the definitions {', '.join(found)}; relabel them first")
+    return found[0] if found else None
+
+
 def train_rows(split: DataFrame) -> DataFrame:
     """The only rows that a scaler or a model may learn from."""
     return split.where(F.col("split_name") == "train")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmart.functions.common import first_match, flag
+from creditmart.functions.common import flag
 from creditmart.modeling.dataset import TrainingWindow
 from creditmart.operators.columns import melt, name_at
 from creditmart.operators.ranks import ordered_slices, rank_bands, total_before
@@ -107,14 +107,9 @@ def backtest_by_month(
     ranking = auc_gini(matched, ["snapshot_date"], "prediction", "bad_rows", weight="label_rows")
 
     day, scored_rows = F.col("snapshot_date"), F.col("positives") + F.col("negatives")
-    periods = [
-        (day < window.fit_start, "before"),
-        (day <= window.fit_end, "train_test"),
-        (day <= window.oot_end, "oot"),
-    ]
     return totals.join(ranking, "snapshot_date").select(
         day,
-        first_match(periods, "after").alias("period_name"),
+        window.period_of(day).alias("period_name"),
         "label_rows",
         scored_rows.alias("scored_rows"),
         F.col("positives").alias("bad_rows"),

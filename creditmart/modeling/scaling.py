@@ -4,6 +4,7 @@ MLlib's scaler uses the sample deviation and cannot pass over missing values, so
 single aggregate and plain column arithmetic.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 from creditmart.operators.columns import melt
 from creditmart.session import literal_table
 
-STORED_SCHEMA = "position int, feature_name string, mean double, deviation double"
+STORED_SCHEMA = "position int, feature_name string, mean double, deviation double, value string"
+
+# A category column gets one input for each of its most frequent values, up to this many.
+MAX_CATEGORIES = 32
 
 
 class Scale(NamedTuple):
@@ -33,16 +37,36 @@ class Scale(NamedTuple):
         centred = f"{_finite(self.feature_name)} - double('{self.mean}')"
         return f"try_divide({centred}, double('{self.deviation}'))"
 
+    def steadied(self) -> "Scale":
+        """This scale to six digits. The last digits of a sum depend on the order of its terms."""
+        if self.mean is None or not 0 < self.deviation < math.inf:
+            return self
+        digits = 5 - math.floor(math.log10(self.deviation))
+        return self._replace(mean=round(self.mean, digits), deviation=round(self.deviation, digits))
+
+
+class Category(NamedTuple):
+    """An input that is 1 where a column has this `value`, and else 0."""
+
+    feature_name: str
+    value: str
+
 
 @dataclass(frozen=True)
 class Scaler:
     """Centres each feature on its mean and divides by its population deviation, 1 if constant."""
 
     scales: tuple[Scale, ...]
+    categories: tuple[Category, ...] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
-        """Measure `features` over `rows` in one pass. Infinite values count as missing."""
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], categorical: Sequence[str] = ()
+    ) -> "Scaler":
+        """Measure `features` over `rows` in one pass. Infinite values count as missing.
+
+        Of the `categorical` columns, a null, rare or unseen value sets none of the inputs.
+        """
         value = F.col("value")
         is_constant = F.min(value) == F.max(value)
         # One row per feature.
@@ -57,23 +81,33 @@ class Scaler:
             .collect()
         )
         found = {features[number]: (mean, deviation) for number, mean, deviation in figures}
-        return cls(tuple(Scale(name, *found.get(name, (None, None))) for name in features))
+        scales = (Scale(name, *found.get(name, (None, None))) for name in features)
+        categories = (each for name in categorical for each in _frequent_values(rows, name))
+        return cls(tuple(scales), tuple(categories))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scaler":
         """Read what `save` wrote."""
         stored = sorted(spark.read.schema(STORED_SCHEMA).parquet(path).collect())
-        return cls(tuple(Scale(*row[1:]) for row in stored))
+        scales = (Scale(*row[1:4]) for row in stored if row.value is None)
+        categories = (Category(row[1], row.value) for row in stored if row.value is not None)
+        return cls(tuple(scales), tuple(categories))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write one row per feature as Parquet, to a path that must be new."""
-        rows = [(position, *scale) for position, scale in enumerate(self.scales)]
+        inputs = [(*scale, None) for scale in self.scales]
+        inputs += [(name, None, None, value) for name, value in self.categories]
+        rows = [(position, *fields) for position, fields in enumerate(inputs)]
         literal_table(spark, rows, STORED_SCHEMA).coalesce(1).write.parquet(path)
 
     @property
     def features(self) -> list[str]:
         """The feature names, in the order of `vector`."""
-        return [scale.feature_name for scale in self.scales]
+        return [scale.feature_name for scale in self.scales] + list(map("=".join, self.categories))
+
+    def steadied(self) -> "Scaler":
+        """A scaler that is the same whichever way the fitting rows were laid out."""
+        return Scaler(tuple(scale.steadied() for scale in self.scales), self.categories)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Standardise the features in place; nulls stay null."""
@@ -82,7 +116,15 @@ class Scaler:
     def vector(self) -> Column:
         """The standardised features as a model input, a missing one standing at the mean."""
         values = ", ".join(f"coalesce({scale.sql}, 0D)" for scale in self.scales)
-        return array_to_vector(F.expr(f"array({values})"))
+        numbers = F.expr(f"array({values})")
+        flags = [F.col(name).eqNullSafe(value).cast("double") for name, value in self.categories]
+        return array_to_vector(F.concat(numbers, F.array(*flags)) if flags else numbers)
+
+
+def _frequent_values(rows: DataFrame, column: str) -> list[Category]:
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
+    frequent = counts.orderBy(F.desc("count"), column).take(MAX_CATEGORIES)
+    return [Category(column, value) for value, _ in frequent]
 
 
 def _finite(column: str) -> str:

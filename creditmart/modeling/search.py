@@ -2,8 +2,9 @@
 
 import itertools
 import random
-from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from collections import ChainMap, defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 from statistics import fmean
 from typing import Literal
@@ -12,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.functions.common import flag
-from creditmart.modeling.boosting import DefaultModel, Setting, fit_trees, predict, prepare_examples
+from creditmart.modeling.boosting import (
+    DefaultModel,
+    Setting,
+    first_trees,
+    fit_trees,
+    predict,
+    prepare_examples,
+)
 from creditmart.modeling.evaluation import auc_gini
 from creditmart.schemas import MEASURES
 from creditmart.session import literal_table, run_concurrently
@@ -29,8 +37,12 @@ SEARCH_SPACE = {
     "row_share": (0.6, 0.8),
     "column_share": (0.6, 0.8),
     "min_leaf_weight": (1, 3, 5),
+    "min_split_gain": (0.0, 0.1),
 }
 
+# Trials are fitted on at most this many rows. Scoring the folds and the final fit use them all.
+MAX_TRIAL_ROWS = 2_000_000
+
 SETTING_SCHEMA = (
     "trees int, max_depth int, learning_rate double, row_share double, column_share double, "
     "min_leaf_weight int, min_split_gain double"
@@ -49,9 +61,23 @@ class Search:
 def draw_settings(
     count: int, space: Mapping[str, Sequence] = SEARCH_SPACE, seed: int = SEARCH_SEED
 ) -> list[Setting]:
-    """`count` distinct settings from `space`, or all of them if it has no more."""
-    grid = [Setting(**dict(zip(space, values))) for values in itertools.product(*space.values())]
-    return random.Random(seed).sample(grid, min(count, len(grid)))
+    """`count` distinct settings from `space`, or all of them if it has no more.
+
+    The least split gain matters least. So its values take turns, and settings that differ in it
+    alone are drawn only once all others have been.
+    """
+    gains = space.get("min_split_gain", [Setting.min_split_gain])
+    others = {name: values for name, values in space.items() if name != "min_split_gain"}
+    grid = [Setting(**dict(zip(others, values))) for values in itertools.product(*others.values())]
+    random.Random(seed).shuffle(grid)
+    # Settings that differ only in their trees take the same turn, so that they can share a fit.
+    turns = {fit: turn for turn, fit in enumerate(dict.fromkeys(map(_without_trees, grid)))}
+    drawn = (
+        replace(setting, min_split_gain=gains[(turns[_without_trees(setting)] + lap) % len(gains)])
+        for lap in range(len(gains))
+        for setting in grid
+    )
+    return list(itertools.islice(drawn, count))
 
 
 def random_search_cv(
@@ -59,23 +85,30 @@ def random_search_cv(
     settings: Sequence[Setting],
     metric: Metric = "auc",
     features: Sequence[str] = MEASURES,
+    max_trial_rows: int = MAX_TRIAL_ROWS,
     fits_at_once: int = 8,
 ) -> Search:
     """Score each setting on every fold of `train`, fitted on the others, and refit the best.
 
     A fold that lacks either label has no score and is left out of the mean. Ties go to the
-    earliest trial. All fits share one prepared copy of the rows.
+    earliest trial. Trials are fitted on up to `max_trial_rows` rows, drawn by a seeded hash within
+    each label. Settings that differ only in their number of trees share the longer fit.
     """
     if not settings:
         raise ValueError("there are no settings to search")
     spark = train.sparkSession
     examples = prepare_examples(train, features)
-    folds = _usable_folds(examples.vectors)
+    fitting = examples.at_most(max_trial_rows)
+    folds = _usable_folds(fitting)
+    alike = defaultdict(set)
     # The longest fits start first, so that none of them is left to run alone at the end.
-    by_cost = sorted(dict.fromkeys(settings), key=lambda tried: -tried.trees * tried.max_depth)
-    pairs = list(itertools.product(by_cost, folds))
-    fits = [partial(_fold_score, examples.vectors, *pair, metric) for pair in pairs]
-    found = dict(zip(pairs, run_concurrently(spark, *fits, at_once=fits_at_once)))
+    for tried in sorted(settings, key=lambda tried: -tried.trees * tried.max_depth):
+        alike[_without_trees(tried)].add(tried)
+    fits = [
+        partial(_fold_scores, fitting, examples.vectors, group, fold, metric)
+        for group, fold in itertools.product(alike.values(), folds)
+    ]
+    found = ChainMap(*run_concurrently(spark, *fits, at_once=fits_at_once))
     scores = [fmean(found[tried, fold] for fold in folds) if folds else None for tried in settings]
     best = scores.index(max(scores)) if folds else 0
     model = DefaultModel(examples.scaler, fit_trees(examples.vectors, settings[best]))
@@ -94,10 +127,22 @@ def _usable_folds(vectors: DataFrame) -> list[int]:
     return [fold for fold in sorted(labels) if labels[fold] == 2 and len(labels) > 1]
 
 
-def _fold_score(vectors: DataFrame, setting: Setting, fold: int, metric: Metric) -> float:
+def _without_trees(setting: Setting) -> Setting:
+    return replace(setting, trees=0)
+
+
+def _fold_scores(
+    fitting: DataFrame, vectors: DataFrame, alike: Collection[Setting], fold: int, metric: Metric
+) -> dict[tuple[Setting, int], float]:
+    """The scores on one `fold` of `vectors`, for settings that are `alike` but for their trees."""
     held_out = F.col("fold") == fold
-    scored = predict(fit_trees(vectors.where(~held_out), setting), vectors.where(held_out), "score")
-    if metric == "balanced_accuracy":
-        # The area under the curve of yes-or-no predictions is their balanced accuracy.
-        scored = scored.withColumn("score", flag(F.col("score") > 0.5))
-    return auc_gini(scored, ["fold"], "score").first().auc
+    longest = fit_trees(fitting.where(~held_out), max(alike, key=lambda tried: tried.trees))
+
+    def score(trees: int) -> float:
+        scored = predict(first_trees(longest, trees), vectors.where(held_out), "score")
+        if metric == "balanced_accuracy":
+            # The area under the curve of yes-or-no predictions is their balanced accuracy.
+            scored = scored.withColumn("score", flag(F.col("score") > 0.5))
+        return auc_gini(scored, ["fold"], "score").first().auc
+
+    return {(setting, fold): score(setting.trees) for setting in alike}

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import astuple
 from statistics import fmean
 
 import pytest
@@ -11,7 +12,15 @@ from creditmart.jobs import training
 from creditmart.jobs.scoring import score_dates
 from creditmart.modeling import dataset, diagnostics, evaluation
 from creditmart.modeling.bank import UnknownModelError, model_card
-from creditmart.modeling.boosting import Setting, fit_trees, predict, prepare_examples, train_gbt
+from creditmart.modeling.boosting import (
+    DefaultModel,
+    Setting,
+    first_trees,
+    fit_trees,
+    predict,
+    prepare_examples,
+    train_gbt,
+)
 from creditmart.modeling.logistic import odds_ratios
 from creditmart.modeling.scaling import Scaler
 from creditmart.modeling.search import draw_settings, random_search_cv
@@ -20,7 +29,7 @@ from creditmart.queries.inputs import TRAINING_WINDOW
 from creditmart.schemas import MEASURES
 from creditmart.session import literal_table
 from tests.brute_force import pairwise_auc
-from tests.tables import bag, clickstream, column, day, files_under
+from tests.tables import bag, clickstream, column, day, files_under, settings
 
 JULY, AUGUST = day("2023-07-01"), day("2023-08-01")
 FEW_TREES = Setting(trees=3)
@@ -55,6 +64,23 @@ def test_the_split_is_exact_whatever_the_layout(spark, any_size):
     assert bag(dataset.stratified_split(table, seed=1)) != bag(first)
 
 
+@pytest.mark.parametrize("train_ratio, test_rows", [(0.9, 2), (0.7, 5), (1, 0)])
+def test_the_test_share_takes_halves_up(spark, train_ratio, test_rows):
+    rows = spark.range(15).selectExpr("id", "0 AS label", "'train_test' AS period_name")
+    names = column(dataset.stratified_split(rows, train_ratio), "split_name")
+    assert names.count("test") == test_rows
+
+
+def test_categories_become_flags_and_survive_saving(spark, tmp_path):
+    rows = literal_table(spark, [(1.0, k) for k in ("b'", "a", "b'", None)], "x double, k string")
+    scaler = Scaler.fit(rows, ["x"], ["k"])
+    assert scaler.features == ["x", "k=b'", "k=a"]
+    vectors = [list(vector) for vector in column(rows.replace("a", "unseen"), scaler.vector())]
+    assert vectors == [[0, 1, 0], [0, 0, 0], [0, 1, 0], [0, 0, 0]]
+    scaler.save(spark, str(tmp_path / "scaler"))
+    assert Scaler.load(spark, str(tmp_path / "scaler")) == scaler
+
+
 def test_the_label_rate_takes_halves_to_even(spark):
     rows = literal_table(spark, [("train", 1)] + [("train", 0)] * 7, "split_name string, label int")
     assert dataset.split_stats(rows).collect() == [("train", 8, 0.12)]
@@ -144,7 +170,40 @@ def test_the_backtest_averages_a_customers_predictions(spark):
 def test_drawn_settings_are_distinct_and_repeatable():
     assert len(set(draw_settings(10))) == 10
     assert draw_settings(10) == draw_settings(10) != draw_settings(10, seed=1)
-    assert len(set(draw_settings(100))) == 96
+    assert len({astuple(setting)[:-1] for setting in draw_settings(96)}) == 96
+    assert {setting.min_split_gain for setting in draw_settings(3)} == {0.0, 0.1}
+    assert (len(set(draw_settings(100))), len(set(draw_settings(500)))) == (100, 192)
+
+
+def test_a_shorter_setting_is_scored_from_the_longer_fit(split):
+    vectors = prepare_examples(dataset.train_rows(split)).vectors
+    short, cut = fit_trees(vectors, Setting(trees=2)), first_trees(fit_trees(vectors, FEW_TREES), 2)
+    assert column(predict(cut, vectors, "p"), "p") == column(predict(short, vectors, "p"), "p")
+
+
+def test_the_bound_on_trial_rows_keeps_the_share_of_each_label(spark):
+    rows = spark.range(1000).selectExpr("int(id < 100) AS label", "0 AS fold", "id % 7D AS x")
+    examples = prepare_examples(rows, ["x"])
+    assert Counter(column(examples.at_most(200), "label")) == {0: 180, 1: 20}
+    assert examples.at_most(1000).count() == 1000
+
+
+def test_a_large_fit_ignores_file_layout_and_parallelism(spark, tmp_path):
+    # A third of the rows are copies of one.
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    rows = rows.selectExpr("hash(id) % 997 / 7 AS x", "hash(id, 1) % 89 / 3 AS y", "id")
+    rows = rows.selectExpr("*", "int(x + y + hash(id, 2) % 150 > 0) AS label", "0 AS fold")
+    chances = []
+    for files, tasks in [(2, "3"), (5, "11")]:
+        rows.repartition(files).write.parquet(path := str(tmp_path / str(files)))
+        names = ("spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism")
+        with settings(spark, dict.fromkeys(names, tasks)):
+            examples = prepare_examples(spark.read.parquet(path), ["x", "y"])
+            model = DefaultModel(examples.scaler, fit_trees(examples.vectors, Setting(trees=5)))
+        per_task = column(examples.vectors.groupBy(F.spark_partition_id()).count(), "count")
+        assert per_task == pytest.approx([20_000] * 3, rel=0.05)
+        chances.append(column(model.score(rows), "probability"))
+    assert chances[0] == pytest.approx(chances[1], abs=1e-12)
 
 
 @pytest.mark.parametrize("metric", ["auc", "balanced_accuracy"])
