@@ -6,7 +6,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.features.loans import DEFAULT_DPD, DEFAULT_MOB, is_delinquent, label_name
+from creditmart.features.loans import (
+    DEFAULT_DPD,
+    DEFAULT_MOB,
+    is_delinquent,
+    label_name,
+    loan_delinquency,
+)
 from creditmart.functions.common import add_up, first_match, flag, zero_if_null
 from creditmart.modeling.evaluation import auc_per_score
 from creditmart.operators.cleaning import conform
@@ -189,3 +195,26 @@ def profile_score_auc(labels: DataFrame, profiles: DataFrame, scores: Sequence[s
     known = by_customer_month(profiles, scores)
     scored = label_counts(labels).join(known, list(CUSTOMER_MONTH), "left")
     return auc_per_score(scored, "snapshot_date", scores, label="bad_rows", weight="label_rows")
+
+
+def label_changes(
+    labels: DataFrame, corrected: DataFrame, dpd: int = DEFAULT_DPD, mob: int = DEFAULT_MOB
+) -> DataFrame:
+    """The loans and dates whose label would change, appear or vanish in the `corrected` ledger.
+
+    That ledger has one row per loan and date, and every key of `labels`. The old label of a key is
+    its greatest.
+    """
+    key = ["loan_id", "snapshot_date"]
+    before = labels.groupBy(*key).agg(F.max("label").alias("old_label"))
+    after = loan_delinquency(corrected).withColumn(
+        "new_label", F.when(F.col("mob") == mob, flag(is_delinquent(dpd)))
+    )
+    old, new = F.col("old_label"), F.col("new_label")
+    cases = [(old.isNull(), "label_added"), (new.isNull(), "label_removed")]
+    finding = first_match(cases, "label_changed").alias("finding")
+    return (
+        after.join(before, key, "left")
+        .where(~old.eqNullSafe(new))
+        .select("loan_id", "customer_id", "snapshot_date", old, new, finding, "change_type")
+    )

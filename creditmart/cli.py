@@ -11,12 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from creditmart.analysis.stores import feature_summary
 from creditmart.datamart import Datamart
 from creditmart.features.loans import DEFAULT_DPD, DEFAULT_MOB
-from creditmart.jobs import core, corrections, customers, exports, extended, labels, monthly
+from creditmart.jobs import (
+    applications,
+    core,
+    corrections,
+    customers,
+    exports,
+    extended,
+    labels,
+    monthly,
+)
 from creditmart.jobs.landing import ingest_ledger_snapshot
 from creditmart.jobs.scoring import score_dates
-from creditmart.jobs.training import list_models, run_training
+from creditmart.jobs.training import Tuning, challenge_model, list_models, run_training
 from creditmart.modeling.bank import UnknownModelError
-from creditmart.modeling.dataset import TrainingWindow
+from creditmart.modeling.dataset import TRAIN_RATIO, TrainingWindow
 from creditmart.queries.catalog import all_queries
 from creditmart.run_dates import as_day, month_starts
 from creditmart.session import build_session
@@ -54,7 +63,8 @@ OPTIONS = {
     },
     "dpd": {"--dpd": dict(type=int, default=DEFAULT_DPD, help="days past due of a default")},
     "mob": {"--mob": dict(type=int, default=DEFAULT_MOB, help="month on book to observe")},
-    "model": {"--model-name": dict(required=True, help="name in the model bank")},
+    "model": {"--model-name": dict(help="name in the model bank, if not the chosen model")},
+    "incumbent": {"--incumbent": dict(help="the model to beat, if not the chosen one")},
     "resume": {"--resume": dict(action="store_true", help="record progress; skip finished dates")},
     "profiles": {
         "--newest-profiles": dict(action="store_true", help="use the last date's for all dates"),
@@ -65,10 +75,16 @@ OPTIONS = {
         "query": dict(choices=all_queries(), metavar="QUERY", help="one of: %(choices)s"),
         "--sources": dict(required=True, metavar="FOLDER", help="holds <table>.parquet or .csv"),
     },
-    "training": {
+    "window": {
         "--train-date": dict(required=True, type=as_day, help="yyyy-MM-dd"),
-        "--trials": dict(type=int, default=100, help="settings to cross-validate"),
-        "--metric": dict(choices=("auc", "balanced_accuracy"), default="auc"),
+        "--fit-months": dict(type=int, default=TrainingWindow.fit_months, help="months to fit on"),
+        "--oot-months": dict(type=int, default=TrainingWindow.oot_months, help="months held out"),
+    },
+    "training": {
+        "--train-ratio": dict(type=float, default=TRAIN_RATIO, help="share of rows to learn from"),
+        "--trials": dict(type=int, default=Tuning.trials, help="settings to cross-validate"),
+        "--metric": dict(choices=("auc", "balanced_accuracy"), default=Tuning.metric),
+        "--max-trial-rows": dict(type=int, default=Tuning.max_trial_rows, help="rows per trial"),
     },
     "stream": {
         "stream": dict(choices=STREAMS),
@@ -107,6 +123,16 @@ class Run:
             return month_starts(start, end)
         raise ValueError("give either --snapshot-date, or --start and an --end not before it")
 
+    @cached_property
+    def window(self) -> TrainingWindow:
+        months = (self.args.fit_months, self.args.oot_months)
+        ratio = vars(self.args).get("train_ratio", TRAIN_RATIO)
+        return TrainingWindow(self.args.train_date, *months, ratio)
+
+    @cached_property
+    def tuning(self) -> Tuning:
+        return Tuning(self.args.trials, self.args.metric, self.args.max_trial_rows)
+
     def arrivals(self, table: str) -> DataFrame:
         """The stream of files arriving for `table`."""
         return read_arrivals(self.spark, table, f"{self.args.arrivals}/{table}", self.args.format)
@@ -231,11 +257,27 @@ def _exports(run: Run) -> None:
     exports.load_export(run.mart, run.sources.table("export_lines"), run.args.source_name)
 
 
-@command("train", "sources", "mart", "training")
+@command("train", "sources", "mart", "window", "training")
 def _train(run: Run) -> DataFrame:
     """Tune, evaluate and register a default model on the stored labels."""
-    clickstream, window = run.sources.table("clickstream"), TrainingWindow(run.args.train_date)
-    return run_training(run.mart, clickstream, window, run.args.trials, run.args.metric)
+    return run_training(run.mart, run.sources.table("clickstream"), run.window, run.tuning)
+
+
+@command("challenge", "sources", "mart", "incumbent", "window", "training")
+def _challenge(run: Run) -> DataFrame:
+    """Train a new model, and choose it if it beats the incumbent on its holdout."""
+    incumbent = run.args.incumbent or run.mart.models.chosen()
+    clickstream = run.sources.table("clickstream")
+    return challenge_model(run.mart, clickstream, incumbent, run.window, run.tuning)
+
+
+@command("applications", "sources", "mart", "window", "dpd", "mob")
+def _applications(run: Run) -> None:
+    """Train on what was known at each stored loan's start, and score all loans as of that day."""
+    loans, definition = run.mart.silver_ledger.read(), (run.args.dpd, run.args.mob)
+    rows = applications.application_rows(loans, run.sources, run.window, *definition)
+    name = applications.train_application_model(run.mart, rows, run.window)
+    applications.score_applications(run.mart, rows, name)
 
 
 @command("models", "mart")
@@ -247,7 +289,8 @@ def _models(run: Run) -> DataFrame:
 @command("score", "sources", "mart", "dates", "model")
 def _score(run: Run) -> None:
     """Store the predictions of a registered model."""
-    score_dates(run.mart, run.sources.table("clickstream"), run.dates, run.args.model_name)
+    name = run.args.model_name or run.mart.models.chosen()
+    score_dates(run.mart, run.sources.table("clickstream"), run.dates, name)
 
 
 @command("stream", "stream", "mart", "dates")

@@ -2,36 +2,110 @@
 
 import logging
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.datamart import Datamart
 from creditmart.modeling.bank import model_card
 from creditmart.modeling.boosting import STANDARD_SETTING, Setting, train_gbt
-from creditmart.modeling.dataset import TrainingWindow, stratified_split, train_rows, training_set
+from creditmart.modeling.dataset import (
+    TrainingWindow,
+    single_definition,
+    stratified_split,
+    train_rows,
+    training_set,
+)
 from creditmart.modeling.evaluation import auc_gini
-from creditmart.modeling.search import Metric, draw_settings, random_search_cv
+from creditmart.modeling.search import MAX_TRIAL_ROWS, Metric, draw_settings, random_search_cv
+from creditmart.session import literal_table
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Tuning:
+    """How many settings to try, how to rank them, and on how many rows at most to fit each."""
+
+    trials: int = 100
+    metric: Metric = "auc"
+    max_trial_rows: int = MAX_TRIAL_ROWS
+
+
 def run_training(
+    mart: Datamart, clickstream: DataFrame, window: TrainingWindow, tuning: Tuning = Tuning()
+) -> DataFrame:
+    """Tune, evaluate and register a model on the stored labels. Returns one row per split.
+
+    The job fails if the window holds more than one label definition, and unless the model, loaded
+    back from the bank, gives the same out-of-time AUC.
+    """
+    return _tune_and_register(mart, _stored_split(mart, clickstream, window), window, tuning)
+
+
+def challenge_model(
     mart: Datamart,
     clickstream: DataFrame,
+    incumbent: str,
     window: TrainingWindow,
-    trials: int = 100,
-    metric: Metric = "auc",
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
-    """Tune, evaluate and register a model on the stored labels. Returns one row per split.
+    """Train a challenger, compare it with the `incumbent`, and record in the bank which to use.
 
-    The job fails unless the model, loaded back from the bank, gives the same out-of-time AUC.
+    Both are loaded by name and judged on the challenger's out-of-time rows, which neither has
+    learned from. Only a strictly higher AUC displaces the incumbent. Returns one row for each.
     """
+    challenger = window.model_version
+    if challenger == incumbent:
+        raise ValueError(f"a challenger trained at {window.train_date} would replace {incumbent}")
+    if mart.models.cards(incumbent).first().oot_start_date > window.oot_start:
+        raise ValueError(f"{incumbent} has learned from the holdout that starts {window.oot_start}")
+    split = _stored_split(mart, clickstream, window)
+    _tune_and_register(mart, split, window, tuning)
+
+    old, new = (reloaded_oot_auc(mart, name, split) for name in (incumbent, challenger))
+    is_better = new is not None and new > old
+    mart.models.choose(challenger if is_better else incumbent)
+
+    holdout = split.where(F.col("period_name") == "oot")
+    sizes = holdout.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    outcome = literal_table(
+        mart.spark,
+        [
+            ("incumbent", incumbent, *sizes, old, int(not is_better)),
+            ("challenger", challenger, *sizes, new, int(is_better)),
+        ],
+        "model_role string, model_version string, "
+        "holdout_rows long, holdout_bad_rows long, holdout_auc double, is_chosen int",
+    )
+    return outcome.join(mart.models.cards(incumbent, challenger), "model_version").select(
+        *outcome.columns[:2],
+        *("label_def", "fit_months", "oot_months", "train_ratio"),
+        *map(_split_rows, ("train", "test")),
+        "setting.min_split_gain",
+        *outcome.columns[2:],
+    )
+
+
+def _stored_split(mart: Datamart, clickstream: DataFrame, window: TrainingWindow) -> DataFrame:
     labelled = [day for day in mart.labels.dates() if window.fit_start <= day <= window.oot_end]
     if not labelled:
         raise ValueError(f"{mart.labels.path} has no date in {window.fit_start}..{window.oot_end}")
-    split = stratified_split(training_set(mart.labels.read(labelled), clickstream, window))
-    search = random_search_cv(train_rows(split), draw_settings(trials), metric)
+    labels = mart.labels.read(labelled)
+    log.info("training on %s labels of %d dates", single_definition(labels), len(labelled))
+    return stratified_split(training_set(labels, clickstream, window), window.train_ratio)
+
+
+def _tune_and_register(
+    mart: Datamart, split: DataFrame, window: TrainingWindow, tuning: Tuning
+) -> DataFrame:
+    search = random_search_cv(
+        train_rows(split),
+        draw_settings(tuning.trials),
+        tuning.metric,
+        max_trial_rows=tuning.max_trial_rows,
+    )
     name = window.model_version
     mart.models.save(name, search.model, model_card(search.model, search.best, split, window))
     log.info("registered %s with %s", name, search.best)
@@ -64,15 +138,15 @@ def reloaded_oot_auc(mart: Datamart, name: str, split: DataFrame) -> float | Non
 
 def list_models(mart: Datamart) -> DataFrame:
     """One row per registered model: its dates, the sizes of its splits and its out-of-time AUC."""
-    splits = F.col("splits")
     return mart.models.cards().select(
         "model_version",
         "train_date",
         "fit_start_date",
         "oot_start_date",
-        *(
-            F.coalesce(splits[name]["row_count"], F.lit(0)).alias(f"{name}_rows")
-            for name in ("train", "test", "oot")
-        ),
-        splits["oot"]["auc"].alias("auc_oot"),
+        *map(_split_rows, ("train", "test", "oot")),
+        F.col("splits")["oot"]["auc"].alias("auc_oot"),
     )
+
+
+def _split_rows(name: str) -> Column:
+    return F.coalesce(F.col("splits")[name]["row_count"], F.lit(0)).alias(f"{name}_rows")

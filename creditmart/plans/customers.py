@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.features.loans import DEFAULT_DPD, DEFAULT_MOB, default_label
+from creditmart.features.loans import DEFAULT_DPD, DEFAULT_MOB, default_label, is_delinquent
+from creditmart.functions.common import flag
 from creditmart.functions.parsing import parse_income, parse_number
 from creditmart.operators.cleaning import conform
+from creditmart.operators.filters import filter_present
 from creditmart.operators.versions import join_as_of, latest_side_by_side
 from creditmart.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, MEASURES
 
@@ -29,14 +31,36 @@ def application_features(
     These are the features that a lending decision could really have used.
     """
     labels = default_label(loans, dpd, mob, keep=("loan_start_date",))
+    ordered = labels.select("loan_id", "customer_id", "loan_start_date", "snapshot_date", "label")
+    return known_at_start(ordered, attributes, financials, clickstream)
+
+
+def applications(loans: DataFrame, dpd: int = DEFAULT_DPD, mob: int = DEFAULT_MOB) -> DataFrame:
+    """One row per loan of the silver ledger, with its worst `label` and first `label_date`, if any.
+
+    Where a loan's rows disagree, the earliest start and the greatest customer id count.
+    """
+    is_observed = F.col("mob") == mob
+    return (
+        filter_present(loans, "loan_id")
+        .groupBy("loan_id")
+        .agg(
+            F.max("customer_id").alias("customer_id"),
+            F.min("loan_start_date").alias("loan_start_date"),
+            F.max(F.when(is_observed, flag(is_delinquent(dpd)))).alias("label"),
+            F.min(F.when(is_observed, F.col("snapshot_date"))).alias("label_date"),
+        )
+    )
+
+
+def known_at_start(
+    rows: DataFrame, attributes: DataFrame, financials: DataFrame, clickstream: DataFrame
+) -> DataFrame:
+    """Add what the raw sources knew about each row's customer on its `loan_start_date`."""
     histories = _profile_histories(attributes, financials)
     histories["clickstream"] = conform(clickstream, CLICKSTREAM)
-    return join_as_of(labels, "customer_id", "loan_start_date", histories).select(
-        "loan_id",
-        "customer_id",
-        "loan_start_date",
-        "snapshot_date",
-        "label",
+    return join_as_of(rows, "customer_id", "loan_start_date", histories).select(
+        *rows.columns,
         *_profile_columns(),
         F.col("clickstream.snapshot_date").alias("clickstream_date"),
         *(f"clickstream.{name}" for name in MEASURES),

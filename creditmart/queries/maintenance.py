@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditmart.analysis.labels import label_changes
 from creditmart.datamart import Datamart
 from creditmart.functions.common import date_array, flag
 from creditmart.jobs import corrections, customers, labels
@@ -42,10 +43,13 @@ def label_store_redefine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the keyed ledger and merge the late rows into it."""
-    inputs, mart = Inputs(spark, data_dir), Datamart.scratch(spark)
-    corrections.load_keyed_ledger(mart, inputs.raw_ledger)
-    corrections.merge_corrections(mart, inputs.sources.table("ledger_late_rows"))
-    return mart.keyed_ledger.read().drop("received_at")
+    return _corrected_mart(Inputs(spark, data_dir)).keyed_ledger.read().drop("received_at")
+
+
+def label_changes_from_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans whose label would change, appear or vanish if it came from the keyed ledger."""
+    inputs = Inputs(spark, data_dir)
+    return label_changes(inputs.labels, _corrected_mart(inputs).keyed_ledger.read(RUN_DATES))
 
 
 def customer_attributes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +65,10 @@ def attribute_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each customer's personal details as validity intervals."""
     attributes = Inputs(spark, data_dir).raw_attributes
     return customers.store_attribute_history(Datamart.scratch(spark), attributes)
+
+
+def _corrected_mart(inputs: Inputs) -> Datamart:
+    mart = Datamart.scratch(inputs.sources.spark)
+    corrections.load_keyed_ledger(mart, inputs.raw_ledger)
+    corrections.merge_corrections(mart, inputs.sources.table("ledger_late_rows"))
+    return mart

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditmart.analysis.distributions import population_stability
 from creditmart.datamart import Datamart
-from creditmart.jobs import training
+from creditmart.jobs import applications, training
 from creditmart.jobs.scoring import score_dates
 from creditmart.modeling import boosting, dataset, diagnostics, evaluation
 from creditmart.modeling.logistic import odds_ratios
@@ -20,6 +20,9 @@ from creditmart.session import literal_table, materialize, run_concurrently
 
 SPLIT_COLUMNS = ("loan_id", "customer_id", "snapshot_date", "label", "period_name", "split_name")
 RETRAINING_DATES = (date(2024, 6, 1), date(2024, 9, 1), date(2024, 12, 1))
+CHALLENGER_WINDOW = dataset.TrainingWindow(
+    RETRAINING_DATES[-1], fit_months=9, oot_months=3, train_ratio=0.75
+)
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +95,29 @@ def training_job(spark: SparkSession, data_dir: str, trials: int = 10) -> DataFr
     """Write the label store, then tune, evaluate and register a model from it."""
     inputs, mart = Inputs(spark, data_dir), Datamart.scratch(spark)
     mart.labels.write(inputs.labels, RUN_DATES)
-    return training.run_training(mart, inputs.raw_clickstream, TRAINING_WINDOW, trials)
+    tuning = training.Tuning(trials)
+    return training.run_training(mart, inputs.raw_clickstream, TRAINING_WINDOW, tuning)
+
+
+def model_promotion(spark: SparkSession, data_dir: str, trials: int = 10) -> DataFrame:
+    """Register the standard model, train a later challenger, and choose between the two."""
+    inputs, mart = Inputs(spark, data_dir), Datamart.scratch(spark)
+    incumbent, _ = run_concurrently(
+        spark,
+        partial(register_standard_model, mart, inputs),
+        partial(mart.labels.write, inputs.labels, RUN_DATES),
+    )
+    return training.challenge_model(
+        mart, inputs.raw_clickstream, incumbent, CHALLENGER_WINDOW, training.Tuning(trials)
+    )
+
+
+def application_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn default risk from what was known when loans started, and score every loan with it."""
+    inputs, mart = Inputs(spark, data_dir), Datamart.scratch(spark)
+    rows = applications.application_rows(inputs.loans, inputs.sources, TRAINING_WINDOW)
+    name = applications.train_application_model(mart, rows, TRAINING_WINDOW)
+    return applications.score_applications(mart, rows, name)
 
 
 def model_bank_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +184,7 @@ def _training_set(inputs: Inputs, window: dataset.TrainingWindow = TRAINING_WIND
 
 
 def _split(inputs: Inputs, window: dataset.TrainingWindow = TRAINING_WINDOW) -> DataFrame:
-    return dataset.stratified_split(_training_set(inputs, window))
+    return dataset.stratified_split(_training_set(inputs, window), window.train_ratio)
 
 
 def _fitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, boosting.DefaultModel]:

@@ -82,9 +82,11 @@ def test_the_riskiest_deciles_capture_most_defaults(result):
     assert len(captured) == 10 and captured[2] > 0.5 and captured[-1] == 1
 
 
-@pytest.mark.query("hyperparameter_search", "small_dir", trials=2)
-def test_the_search_marks_its_best_trial(result):
+@pytest.mark.query("hyperparameter_search", "small_dir")
+def test_the_search_tries_ten_distinct_settings_and_marks_the_best(result):
     trials = result.collect()
+    assert [trial.trial for trial in trials] == list(range(1, 11))
+    assert len({trial[1:7] for trial in trials}) == 10
     [best] = [trial for trial in trials if trial.is_best]
     assert best.cv_auc == max(trial.cv_auc for trial in trials) > USEFUL_AUC
 
@@ -104,6 +106,27 @@ def test_the_training_job_reports_every_split(result, small_dir):
         assert row.auc > USEFUL_AUC and row.gini == pytest.approx(2 * row.auc - 1, abs=0.0005)
 
 
+@pytest.mark.query("model_promotion", "small_dir", trials=1)
+def test_both_models_are_judged_on_the_challengers_holdout(result):
+    challenger, incumbent = result.orderBy("model_role").collect()
+    assert incumbent[1:6] == ("credit_model_2024_09_01", "30dpd_6mob", 12, 2, 0.8)
+    assert challenger[1:6] == ("credit_model_2024_12_01", "30dpd_6mob", 9, 3, 0.75)
+    assert abs(challenger.train_rows - 3 * challenger.test_rows) <= 4
+    assert challenger[9:11] == incumbent[9:11] and incumbent.holdout_auc > USEFUL_AUC
+    is_better = challenger.holdout_auc > incumbent.holdout_auc
+    assert (challenger.is_chosen, incumbent.is_chosen) == (is_better, not is_better)
+
+
+@pytest.mark.query("application_scoring", "small_dir")
+def test_every_loan_is_scored_as_of_its_start(result, small_dir):
+    loans = {loan for [loan] in expected_rows("silver_ledger", small_dir, "loan_id") if loan}
+    rows = result.collect()
+    assert Counter(row.loan_id for row in rows) == Counter(loans)
+    assert all(0 <= row.probability <= 1 for row in rows)
+    unseen = [row for row in rows if row.period_name in ("before", "oot", "after")]
+    assert pairwise_auc([(row.label, row.probability) for row in unseen]) > USEFUL_AUC
+
+
 @pytest.mark.query("model_bank_versions", "small_dir")
 def test_reloaded_models_give_their_recorded_auc(result):
     listed = result.orderBy("train_date").collect()
