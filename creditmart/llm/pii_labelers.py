@@ -42,7 +42,7 @@ MAILBOX = r"[A-Za-z0-9._%+-]"
 
 
 class Kind(NamedTuple):
-    """How to find and judge one kind of personal data.
+    """How to find and weigh one kind of personal data.
 
     Texts without a match of `hint` are not searched for `pattern`. `well_formed` and `listed` test
     a match against the format's rules and a gazetteer; `cues` are words that tend to precede one.
@@ -196,7 +196,7 @@ SHAPES = {
 
 
 def candidates(text: Column) -> Column:
-    """All matches of all kinds by start, with whether each is `certain`, its `votes` and `shape`."""
+    """All matches by start, each with `kind`, whether it is `certain`, `votes` and `shape`."""
     hints = sorted({kind.hint for kind in KINDS})
 
     def of_kind(kind: Kind, hinted: Column) -> Column:
