@@ -1,36 +1,22 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-The join follows Wang et al., "Leveraging Set Relations in Exact Set Similarity Join" (2017), laid
-out so that neither a frequent shingle nor a large family of near copies lands in one task:
-
-1. Equal sets become one set, and sets that provably have no partner leave.
-2. Each set's rarest shingles, its prefix, go into an inverted index.
-3. Sets that look alike are dealt into *cells* of bounded size.
-4. Probing the index lists, skipping blocks by position, names the cells that must be compared.
-5. Two cells are compared through one set's answers, from which all the others' are derived.
-6. Only link counts and a spanning forest leave that task, never the pairs themselves.
+Equal sets become one set, and sets that provably have no partner leave. `set_join` links the rest,
+and connected components turn the links into classes.
 """
 
 from fractions import Fraction
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart.llm.components import connected_components
-from creditmart.llm.scratch import Store, stored, workspace
-from creditmart.llm.set_relations import compare_cells, probe_lists
+from creditmart.llm.scratch import stored, workspace
+from creditmart.llm.set_join import join_sets, least_overlap
 from creditmart.llm.shingles import shingle_set
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-# Larger families and longer index lists are cut into parts of this size, and every part meets
-# every other. The sizes bound the memory of a task and never change a result.
-CELL_SETS = 256
-CELL_SHINGLES = 250_000
-LIST_ENTRIES = 256
-
 
 def jaccard_classes(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
@@ -65,7 +51,7 @@ def jaccard_classes(
         )
         unsettled = store(_without_loners(classes, sketches, least))
         sets = store(_whole_sets(texts, unsettled, shingle_words))
-        answers = store(_join_sets(sets, least, store))
+        answers = store(join_sets(sets, least, store))
 
         edges = answers.where(F.col("node") > F.col("root"))
         outcomes = store(
@@ -107,11 +93,6 @@ def drop_near_duplicates(
     )
 
 
-def _least_overlap(size: Column, least: Fraction) -> Column:
-    """The fewest shingles that a set of `size` shares with any partner."""
-    return F.ceil(size * least.numerator / least.denominator)
-
-
 def _without_loners(classes: DataFrame, sketches: DataFrame, least: Fraction) -> DataFrame:
     """`classes` less those with so many shingles of their own that no partner can exist.
 
@@ -127,7 +108,7 @@ def _without_loners(classes: DataFrame, sketches: DataFrame, least: Fraction) ->
         .groupBy("owner")
         .agg(F.count("*").alias("private"))
     )
-    too_few_left = F.col("size") - F.col("private") < _least_overlap(F.col("size"), least)
+    too_few_left = F.col("size") - F.col("private") < least_overlap(F.col("size"), least)
     return classes.join(private, (owner == F.col("owner")) & too_few_left, "anti")
 
 
@@ -141,80 +122,3 @@ def _whole_sets(texts: DataFrame, classes: DataFrame, shingle_words: int) -> Dat
         .select("set_id", "size", "copies", "set.shingles")
         .dropDuplicates(["set_id"])
     )
-
-
-def _join_sets(sets: DataFrame, least: Fraction, store: Store) -> DataFrame:
-    """Rows that give a set, as `node`, some of its `links` and a `root` that it is connected to."""
-    indexed = store(_deal_into_cells(store(_prefixes(sets, least, store)), store))
-    crowded = indexed.groupBy("cell").count().where(F.col("count") > 1)
-    pairs = _cells_to_compare(indexed, least, store).union(crowded.select("cell", "cell"))
-    sides = store(pairs.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right")))))
-    return (
-        sets.join(indexed.join(sides, "cell").select("set_id", "cell", "left", "right"), "set_id")
-        .repartition("left", "right")
-        .sortWithinPartitions("left", "right", "set_id")
-        .mapInArrow(partial(compare_cells, least=least), "node long, root long, links long")
-    )
-
-
-def _prefixes(sets: DataFrame, least: Fraction, store: Store) -> DataFrame:
-    """Each set's `prefix` in the order of rising frequency, without the shingles it alone holds.
-
-    A shingle's position is given as the number `remaining` from it to the end of the set.
-    """
-    held = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    frequencies = store(
-        held.groupBy("shingle").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
-    )
-    from_the_end = Window.partitionBy("set_id").orderBy(F.desc("frequency"), F.desc("shingle"))
-    return (
-        held.join(frequencies, "shingle")
-        .withColumn("remaining", F.row_number().over(from_the_end))
-        .where(F.col("remaining") >= _least_overlap(F.col("size"), least))
-        .groupBy("set_id", "size")
-        .agg(F.collect_list(F.struct("frequency", "shingle", "remaining")).alias("prefix"))
-        .withColumn("prefix", F.sort_array("prefix"))
-    )
-
-
-def _deal_into_cells(prefixes: DataFrame, store: Store) -> DataFrame:
-    """Add `cell`. Any dealing gives the same result, but near copies should lie together.
-
-    A prefix starts with the rare shingles of a copy's own edits and goes on with those of its
-    family, so the first that is about as frequent as the last one names the family.
-    """
-    typical = F.element_at("prefix", -1)["frequency"]
-    family = F.filter("prefix", lambda entry: 2 * entry["frequency"] >= typical)[0]["shingle"]
-    named = prefixes.withColumn("family", family)
-    cell_count = F.ceil(F.greatest(F.count("*") / CELL_SETS, F.sum("size") / CELL_SHINGLES))
-    families = store(named.groupBy("family").agg(cell_count.alias("cells")))
-    cell = F.xxhash64("family", F.pmod(F.xxhash64("set_id"), "cells"))
-    return named.join(families, "family").select("set_id", "size", "prefix", cell.alias("cell"))
-
-
-def _cells_to_compare(indexed: DataFrame, least: Fraction, store: Store) -> DataFrame:
-    """The pairs of different cells, `left` and `right`, between which a link is possible."""
-    entries = store(
-        indexed.select("cell", "size", F.inline("prefix"))
-        .groupBy("shingle", "cell", "size")
-        .agg(F.max("remaining").alias("remaining"))
-    )
-    lists = store(
-        entries.groupBy("shingle")
-        .agg(
-            F.ceil(F.count("*") / LIST_ENTRIES).alias("parts"),
-            (F.min("cell") < F.max("cell")).alias("spans_cells"),
-        )
-        .where("spans_cells")
-    )
-    own_part = F.pmod(F.xxhash64("cell", "size"), "parts")
-    entry = F.struct("size", (F.col("size") - F.col("remaining")).alias("position"), "cell")
-    return (
-        entries.join(lists, "shingle")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .groupBy("shingle", F.least(own_part, "part"), F.greatest(own_part, "part"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select("entries")
-        .mapInArrow(partial(probe_lists, least=least), "left long, right long")
-        .distinct()
-    )

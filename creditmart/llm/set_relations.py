@@ -14,11 +14,11 @@ DELTA_COLUMNS = 4096
 
 
 class Entry(NamedTuple):
-    """A set of `size` in `cell` holds the list's shingle at `position`, counted from 0."""
+    """A set of `size` in `group` holds the list's shingle at `position`, counted from 0."""
 
     size: int
     position: int
-    cell: int
+    group: int
 
 
 class Member(NamedTuple):
@@ -33,7 +33,7 @@ class Member(NamedTuple):
 
 
 def probe_lists(batches: Iterable[pa.RecordBatch], least: Fraction) -> Iterator[pa.RecordBatch]:
-    """The pairs of cells that the index lists in the column `entries` cannot rule out."""
+    """The pairs of groups that the index lists in the column `entries` cannot rule out."""
     pairs = set()
     for batch in batches:
         for entries in batch["entries"]:
@@ -61,8 +61,8 @@ def probe(entries: Sequence[Entry], least: Fraction) -> Iterator[tuple[int, int]
             for other in block:
                 if size - other.position < needed:
                     break
-                if other.cell != own.cell:
-                    yield min(own.cell, other.cell), max(own.cell, other.cell)
+                if other.group != own.group:
+                    yield min(own.group, other.group), max(own.group, other.group)
 
 
 def compare_cells(batches: Iterable[pa.RecordBatch], least: Fraction) -> Iterator[pa.RecordBatch]:
@@ -86,20 +86,27 @@ def derived_overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
     and gains one wherever a partner differs from the first in the same shingle. For near copies
     the differences are a small part of the sets.
     """
-    shingles, columns = np.unique(np.concatenate(sets), return_inverse=True)
-    rows = np.repeat(np.arange(len(sets)), [len(each) for each in sets])
+    _, names, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    sizes = [len(each) for each in sets]
+    # A shingle that one set holds alone is in no intersection, and gets no column.
+    is_shared, column_count = holders[names] > 1, np.count_nonzero(holders > 1)
+    rows = np.repeat(np.arange(len(sets)), sizes)[is_shared]
+    columns = np.cumsum(holders > 1)[names[is_shared]] - 1
+
     answers = np.zeros(len(sets), np.int64)
     same_changes = np.zeros((len(sets), len(sets)), np.int64)
-    for start in range(0, len(shingles), DELTA_COLUMNS):
-        held = np.zeros((len(sets), min(DELTA_COLUMNS, len(shingles) - start)), bool)
+    for start in range(0, column_count, DELTA_COLUMNS):
+        held = np.zeros((len(sets), min(DELTA_COLUMNS, column_count - start)), bool)
         here = (columns >= start) & (columns < start + DELTA_COLUMNS)
         held[rows[here], columns[here] - start] = True
         answers += (held & held[0]).sum(axis=1)
         changed = held != held[0]
         deltas = changed[:, changed.any(axis=0)].astype(np.float32)
         same_changes += (deltas @ deltas.T).astype(np.int64)
-    lacking = len(sets[0]) - answers
-    return answers - lacking[:, None] + same_changes
+    lacking = answers[0] - answers
+    overlaps = answers - lacking[:, None] + same_changes
+    np.fill_diagonal(overlaps, sizes)
+    return overlaps
 
 
 def _compare(members: Sequence[Member], least: Fraction) -> list[tuple[int, int, int]]:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from creditmart.llm import jaccard, queries
+from creditmart.llm import jaccard, queries, set_join
 from creditmart.llm.set_relations import Entry, derived_overlaps, probe
 from tests.comparing import assert_same_table, run_sql
 from tests.llm.corpus import (
@@ -60,12 +60,27 @@ def test_classes_and_links_are_those_of_all_pairs(spark, width, percent):
     assert by_id(found) == all_pairs_classes(texts, width, percent)
 
 
-def test_cutting_families_and_lists_into_parts_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "CELL_SETS", 3)
-    monkeypatch.setattr(jaccard, "LIST_ENTRIES", 4)
+@pytest.mark.parametrize("width, percent", [(5, 80), (2, 50)])
+def test_cutting_families_and_lists_into_parts_changes_nothing(spark, monkeypatch, width, percent):
+    monkeypatch.setattr(set_join, "CELL_SETS", 3)
+    monkeypatch.setattr(set_join, "LIST_ENTRIES", 4)
     texts = families(7)
-    found = jaccard.jaccard_classes(documents(spark, texts.items()))
-    assert by_id(found) == all_pairs_classes(texts, 5, 80)
+    found = jaccard.jaccard_classes(documents(spark, texts.items()), width, percent / 100)
+    assert by_id(found) == all_pairs_classes(texts, width, percent)
+
+
+def test_a_large_family_of_close_copies_is_linked_without_comparing(spark, monkeypatch):
+    compared, compare = spark.sparkContext.accumulator(0), set_join.compare_cells
+
+    def counting(batches, least):
+        return compare((compared.add(len(batch)) or batch for batch in batches), least)
+
+    monkeypatch.setattr(set_join, "compare_cells", counting)
+    words, count = made_up_words(0, 200), 6000
+    texts = [" ".join([*words[: n % 200], str(n), *words[n % 200 + 1 :]]) for n in range(count)]
+    found = jaccard.jaccard_classes(documents(spark, texts))
+    assert bag(found, "component_id", "n_links") == {(0, count - 1): count}
+    assert compared.value == 0
 
 
 def test_the_threshold_is_inclusive_and_only_ascii_case_is_ignored(spark):
@@ -100,9 +115,9 @@ def test_derived_overlaps_are_the_true_ones(sets):
 @given(st.lists(st.builds(Entry, st.integers(16, 24), st.integers(0, 5), st.integers(0, 9))))
 def test_skipping_blocks_loses_no_pair_that_passes_the_position_filter(entries):
     expected = {
-        (a.cell, b.cell)
+        (a.group, b.group)
         for a, b in itertools.product(entries, repeat=2)
-        if a.cell < b.cell
+        if a.group < b.group
         and 9 * min(a.size - a.position, b.size - b.position) >= 4 * (a.size + b.size)
     }
     assert set(probe(sorted(entries), Fraction(4, 5))) == expected
