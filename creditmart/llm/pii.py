@@ -9,17 +9,16 @@ spans with each combination of kind, votes and shape, of which there is a fixed
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditmart.llm.fitting import fit_logistic, sigmoid
 from creditmart.llm.pii_labelers import KINDS, LABELERS, SHAPES, candidates
 from creditmart.llm.scratch import stored
 
-KIND_NAMES = [kind.name for kind in KINDS]
-
 # Before any data, labelers are right this often, and half of the candidates are personal data.
 # These beliefs weigh as much as the second number of spans.
 PRIOR_RELIABILITY = 0.8
@@ -33,28 +32,31 @@ EM_STEPS = 200
 CLASSIFIER_PULL = 1.0
 
 
+class KindModel(NamedTuple):
+    """The labelers' `reliabilities` on one kind, and the `weights` of 1, votes and shape."""
+
+    reliabilities: Mapping[str, float]
+    weights: list[float]
+
+
 @dataclass(frozen=True)
 class PiiModel:
-    """The labelers' `reliabilities`, and the classifier's weights for kind, votes and shape."""
+    """A label model and a span classifier for each of the `kinds`."""
 
-    reliabilities: Mapping[str, float]
-    kind_weights: Sequence[float]
-    feature_weights: Sequence[float]
+    kinds: Mapping[str, KindModel]
 
     def spans(self, found: Column, threshold: float = 0.5) -> Column:
         """Those of the `candidates` that are certain or whose `probability` exceeds `threshold`."""
+        weights = F.map_from_arrays(
+            F.lit(list(self.kinds)), F.lit([model.weights for model in self.kinds.values()])
+        )
 
         def classify(span: Column) -> Column:
-            kind = F.array_position(F.lit(KIND_NAMES), span["kind"]) - 1
-            terms = F.zip_with(
-                F.concat(span["votes"], span["shape"]),
-                F.lit(list(self.feature_weights)),
-                lambda feature, weight: feature * weight,
-            )
-            log_odds = F.aggregate(terms, F.lit(list(self.kind_weights))[kind], lambda a, b: a + b)
-            return span.withField("probability", 1 / (1 + F.exp(-log_odds))).dropFields(
-                "votes", "shape"
-            )
+            features = F.concat(F.lit([1]), span["votes"], span["shape"])
+            terms = F.zip_with(features, weights[span["kind"]], lambda x, weight: x * weight)
+            log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+            probability = 1 / (1 + F.exp(-log_odds))
+            return span.withField("probability", probability).dropFields("votes", "shape")
 
         return F.filter(
             F.transform(found, classify),
@@ -78,52 +80,48 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def fit_pii_model(spans: DataFrame) -> PiiModel:
-    """Fit the label model and then the classifier on rows of `kind`, `votes` and `shape`."""
+    """Fit the label models and then the classifiers on rows of `kind`, `votes` and `shape`."""
     rows = sorted(spans.groupBy("kind", "votes", "shape").count().collect())
-    kinds = np.eye(len(KINDS))[[KIND_NAMES.index(row.kind) for row in rows]]
+    return PiiModel({kind.name: _fit([r for r in rows if r.kind == kind.name]) for kind in KINDS})
+
+
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
+    """The share of personal data among the spans, and how often each labeler's vote is right.
+
+    Each row of `votes` stands for `counts` spans. Votes are taken to be independent given the
+    truth (Dawid and Skene, 1979).
+    """
+    share, reliabilities = 0.5, np.full(votes.shape[1], PRIOR_RELIABILITY)
+    for _ in range(EM_STEPS):
+        personal = counts * _posterior(votes, share, reliabilities)
+        right = personal @ (votes > 0) + (counts - personal) @ (votes < 0)
+        reliabilities = _smoothed(right, counts @ (votes != 0), PRIOR_RELIABILITY)
+        reliabilities = reliabilities.clip(*RELIABILITY_RANGE)
+        share = _smoothed(personal.sum(), counts.sum(), 0.5).clip(*SHARE_RANGE)
+    return share, reliabilities
+
+
+def _fit(rows: Sequence[Row]) -> KindModel:
     votes = np.array([row.votes for row in rows]).reshape(-1, len(LABELERS))
     shapes = np.array([row.shape for row in rows]).reshape(-1, len(SHAPES))
     counts = np.array([row["count"] for row in rows], float)
+    share, reliabilities = estimate_reliabilities(votes, counts)
 
-    shares, reliabilities = estimate_reliabilities(kinds, votes, counts)
-    soft_labels = _posterior(kinds, votes, shares, reliabilities)
     # Each span is also shown with one labeler silenced. Given all votes, the classifier would just
-    # copy the label model; this way it learns what shape and kind say where a labeler abstains.
+    # copy the label model; this way it learns what the shape says where a labeler abstains.
     heard = np.vstack([np.ones(len(LABELERS)), 1 - np.eye(len(LABELERS))])
     weights = fit_logistic(
-        np.vstack([np.hstack([kinds, votes * voices, shapes]) for voices in heard]),
-        np.tile(soft_labels, len(heard)),
+        np.vstack([np.column_stack([np.ones(len(rows)), votes * on, shapes]) for on in heard]),
+        np.tile(_posterior(votes, share, reliabilities), len(heard)),
         np.tile(counts / len(heard), len(heard)),
-        prior=np.concatenate([_logit(shares), _logit(reliabilities), np.zeros(len(SHAPES))]),
+        prior=np.hstack([_logit(share), _logit(reliabilities), np.zeros(len(SHAPES))]),
         pull=CLASSIFIER_PULL,
-    ).tolist()
-    named = dict(zip(LABELERS, reliabilities.tolist()))
-    return PiiModel(named, weights[: len(KINDS)], weights[len(KINDS) :])
-
-
-def estimate_reliabilities(
-    kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The share of personal data in each kind, and how often each labeler's vote is right.
-
-    Each row stands for `counts` spans, of the kind that it flags in `kinds`. Votes are taken to be
-    independent given the truth (Dawid and Skene, 1979).
-    """
-    shares = np.full(kinds.shape[1], 0.5)
-    reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
-    for _ in range(EM_STEPS):
-        personal = counts * _posterior(kinds, votes, shares, reliabilities)
-        right = personal @ (votes > 0) + (counts - personal) @ (votes < 0)
-        reliabilities = _smoothed(right, counts @ (votes != 0), PRIOR_RELIABILITY)
-        reliabilities = reliabilities.clip(*RELIABILITY_RANGE)
-        shares = _smoothed(personal @ kinds, counts @ kinds, 0.5).clip(*SHARE_RANGE)
-    return shares, reliabilities
+    )
+    return KindModel(dict(zip(LABELERS, reliabilities.tolist())), weights.tolist())
 
 
-def _posterior(
-    kinds: np.ndarray, votes: np.ndarray, shares: np.ndarray, reliabilities: np.ndarray
-) -> np.ndarray:
-    return sigmoid(kinds @ _logit(shares) + votes @ _logit(reliabilities))
+def _posterior(votes: np.ndarray, share: float, reliabilities: np.ndarray) -> np.ndarray:
+    return sigmoid(_logit(share) + votes @ _logit(reliabilities))
 
 
 def _smoothed(hits: np.ndarray, trials: np.ndarray, expected: float) -> np.ndarray:

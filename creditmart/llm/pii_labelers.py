@@ -38,14 +38,15 @@ STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road St Stre
 IMPERSONAL_CUES = "build invoice isbn model order part ref release serial sku tracking version"
 
 NOT_IN_A_NUMBER = r"(?<![0-9A-Za-z+.-])"
+AREA_CODE = r"(?:\([0-9]{3}\)|[0-9]{3})"
 MAILBOX = r"[A-Za-z0-9._%+-]"
 
 
 class Kind(NamedTuple):
     """How to find and weigh one kind of personal data.
 
-    Texts without a match of `hint` are not searched for `pattern`. `well_formed` and `listed` test
-    a match against the format's rules and a gazetteer; `cues` are words that tend to precede one.
+    Texts without a match of `hint` are not searched for `pattern`. `well_formed` tests a match
+    against the format's rules, `gazetteer` votes on it, and the words `cues` tend to precede it.
     If the kind is `certain`, every well-formed match is reported, whatever the votes.
     """
 
@@ -53,7 +54,7 @@ class Kind(NamedTuple):
     hint: str
     pattern: str
     well_formed: Test | None
-    listed: Test | None
+    gazetteer: Test | None
     cues: str
     certain: bool = False
 
@@ -66,6 +67,21 @@ def _starts_with(prefixes: Sequence[str], before: str = "^") -> Test:
     return lambda text: text.rlike(f"(?i){before}(?:{'|'.join(prefixes)})")
 
 
+def _vouches(test: Test) -> Test:
+    """A labeler that votes for what passes `test`, and else abstains."""
+    return lambda text: test(text).cast("int")
+
+
+def _vetoes(test: Test) -> Test:
+    """A labeler that votes against what fails `test`, which too much passes by chance."""
+    return lambda text: test(text).cast("int") - 1
+
+
+def _decides(test: Test) -> Test:
+    """A labeler that always votes."""
+    return lambda text: F.when(test(text), 1).otherwise(-1)
+
+
 def _is_ip_address(text: Column) -> Column:
     return F.forall(F.split(text, r"\."), lambda part: part.try_cast("double") <= 255)
 
@@ -109,7 +125,7 @@ KINDS = (
         "@",
         rf"(?:\G|(?<!{MAILBOX})){MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda text: F.lit(True),
-        _starts_with(MAIL_PROVIDERS, before="@"),
+        _vouches(_starts_with(MAIL_PROVIDERS, before="@")),
         "contact e-mail email mail mailto write",
         certain=True,
     ),
@@ -118,7 +134,7 @@ KINDS = (
         "[0-9]",
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         _is_ip_address,
-        _is_public_address,
+        _vetoes(_is_public_address),
         "address client host ip login",
         certain=True,
     ),
@@ -127,7 +143,7 @@ KINDS = (
         "[0-9]",
         r"[0-9](?:[ -]?[0-9]){12,}+",
         _is_card_number,
-        _starts_with(CARD_SCHEMES),
+        _vetoes(_starts_with(CARD_SCHEMES)),
         "amex card credit debit mastercard visa",
         certain=True,
     ),
@@ -136,14 +152,14 @@ KINDS = (
         "[0-9]",
         r"\+[0-9][ ().0-9-]+[0-9]",
         lambda text: F.length(_digits(text)).between(10, 15),
-        _starts_with(CALLING_CODES, before=r"^\+"),
+        _vetoes(_starts_with(CALLING_CODES, before=r"^\+")),
         "call fax mobile phone tel telephone",
         certain=True,
     ),
     Kind(
         "local_phone",
         "[0-9]",
-        rf"(?=[(0-9]){NOT_IN_A_NUMBER}(?<![0-9] )\(?[0-9]{{3}}\)?[ .-][0-9]{{3}}[ .-][0-9]{{4}}\b",
+        rf"(?=[(0-9]){NOT_IN_A_NUMBER}(?<![0-9] ){AREA_CODE}[ .-][0-9]{{3}}[ .-][0-9]{{4}}\b",
         lambda text: _digits(text).rlike("^[2-9][0-9]{2}[2-9]"),
         None,
         "call fax mobile phone tel telephone",
@@ -161,7 +177,7 @@ KINDS = (
         "[0-9]",
         r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
         _is_iban,
-        _starts_with(IBAN_COUNTRIES),
+        _vetoes(_starts_with(IBAN_COUNTRIES)),
         "account bank iban transfer",
     ),
     Kind(
@@ -169,7 +185,7 @@ KINDS = (
         "[0-9]",
         rf"(?=[0-9]){NOT_IN_A_NUMBER}[0-9]{{1,5}}(?: \p{{Lu}}\p{{Ll}}++){{2,3}}",
         None,
-        lambda text: F.arrays_overlap(F.split(text, " "), F.lit(STREET_WORDS)),
+        _decides(lambda text: F.arrays_overlap(F.split(text, " "), F.lit(STREET_WORDS))),
         "address deliver live lives resides ship",
     ),
     Kind(
@@ -177,7 +193,7 @@ KINDS = (
         " ",
         r"\p{Lu}(?<!\p{L}.)\p{Ll}++ \p{Lu}\p{Ll}++(?! \p{Lu}\p{Ll})",
         None,
-        _is_known_name,
+        _decides(_is_known_name),
         "contact customer dear dr frau herr mme mr mrs ms name patient prof señor signed",
     ),
 )
@@ -226,9 +242,6 @@ def _describe(kind: Kind, match: Column) -> Column:
 def _votes(kind: Kind, match: Column) -> dict[str, Column]:
     text, before, after = match["text"], match["before"], match["after"]
 
-    def either_way(test: Test | None) -> Column:
-        return F.when(test(text), 1).otherwise(-1) if test else F.lit(0)
-
     def follows(cues: str) -> Column:
         return before.rlike(rf"(?i)\b(?:{'|'.join(cues.split())})\b\W*(?:\w+\W+){{0,2}}\z")
 
@@ -237,9 +250,9 @@ def _votes(kind: Kind, match: Column) -> dict[str, Column]:
     )
     is_glued = before.rlike(r"[\w/#]\z") | after.rlike(r"^(?:[\w/]|\.[0-9])")
     return {
-        "format_regex": either_way(kind.well_formed),
+        "format_regex": _decides(kind.well_formed)(text) if kind.well_formed else F.lit(0),
         "placeholder_regex": -is_placeholder.cast("int"),
-        "gazetteer": either_way(kind.listed),
+        "gazetteer": kind.gazetteer(text) if kind.gazetteer else F.lit(0),
         "cue_context": follows(kind.cues).cast("int") - follows(IMPERSONAL_CUES).cast("int"),
         "glued_context": -is_glued.cast("int"),
     }

@@ -67,10 +67,13 @@ def test_the_classifier_adds_supported_spans_and_leaves_look_alikes(spark):
         "Please ask Dr. Anna Schmidt about it": ("name", "Anna Schmidt"),
         "my social security number is 219-09-9999": ("ssn", "219-09-9999"),
         "call (212) 555-0142 today": ("local_phone", "(212) 555-0142"),
+        "call +1 (212) 555-0142 today": ("phone", "+1 (212) 555-0142"),
+        "and 4111 1111 1111 1111": ("card", "4111 1111 1111 1111"),
         "IBAN DE89 3704 0044 0532 0130 00": ("iban", "DE89 3704 0044 0532 0130 00"),
         "the family lives at 12 Elm Street": ("street_address", "12 Elm Street"),
     }
     harmless = ["The Quick fox", "order 9807915762804491", "version 1.2.3.400", "part 000-12-3456"]
+    harmless.append("and 4283648832092180")
     found = by_id(find_personal_data(documents(spark, [*personal, *harmless] * 10)))
     for doc_id, text in enumerate([*personal, *harmless]):
         spans = [(span.kind, text[span.start : span.end]) for span in found[doc_id].spans]
@@ -83,8 +86,8 @@ def test_reliabilities_are_recovered_without_labels():
     votes = np.where(chance.random((50_000, 4)) < reliable, truth, -truth)
     votes *= chance.random(votes.shape) < 0.8
     votes, counts = np.unique(votes, axis=0, return_counts=True)
-    shares, estimated = estimate_reliabilities(np.ones((len(votes), 1)), votes, counts)
-    assert [*shares, *estimated] == pytest.approx([0.3, *reliable], abs=0.02)
+    share, estimated = estimate_reliabilities(votes, counts)
+    assert [share, *estimated] == pytest.approx([0.3, *reliable], abs=0.02)
 
 
 def test_long_runs_and_odd_rows_are_searched_whole(spark):
