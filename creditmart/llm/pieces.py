@@ -9,7 +9,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,15 +30,16 @@ def encode(docs: DataFrame, model_path: str | None = None, add_ends: bool = True
     spell one character, the last has its bytes. With `add_ends` the ids start and finish with the
     model's begin and end ids, which have no bytes.
 
-    Null text is empty text. Every row is encoded by itself, whatever its id. Other columns are
-    ignored, and no rows give no rows.
+    Null text is empty text, and bytes that are not UTF-8 first become replacement characters. Every
+    row is encoded by itself, whatever its id. Other columns are ignored, and no rows give no rows.
     """
 
     def rows(model: PieceModel, texts: pa.Array) -> Iterator[list[tuple]]:
         for part in text_slices(texts, SLICE_BYTES):
             yield list(model.encode(texts[part], add_ends))
 
-    return _map_column(docs, "text", model_path, rows, "ids array<int>, offsets array<int>")
+    added = "ids array<int>, offsets array<int>"
+    return _map_column(docs, F.make_valid_utf8("text"), model_path, rows, added)
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -47,7 +49,7 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
         filled = (ids.values.drop_null().to_pylist() if ids.is_valid else [] for ids in id_lists)
         yield [(model.decode(ids),) for ids in filled]
 
-    return _map_column(encoded, "ids", model_path, rows, "text string")
+    return _map_column(encoded, F.col("ids"), model_path, rows, "text string")
 
 
 def round_trip(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -65,12 +67,12 @@ def round_trip(docs: DataFrame, model_path: str | None = None) -> DataFrame:
             ]
 
     added = "packed_ids binary, offsets array<int>, decoded string"
-    return _map_column(docs, "text", model_path, rows, added)
+    return _map_column(docs, F.make_valid_utf8("text"), model_path, rows, added)
 
 
 def _map_column(
     table: DataFrame,
-    column: str,
+    column: Column,
     model_path: str | None,
     rows: Callable[[PieceModel, pa.Array], Iterable[Sequence[tuple]]],
     added: str,

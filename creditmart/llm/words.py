@@ -72,11 +72,14 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column, returns: str) -> Column:
-    """`function` applied to the values of `text` a slice at a time, with null as empty text."""
+    """`function` applied to the values of `text`, a slice at a time.
+
+    It gets null as empty text, and bytes that are not UTF-8 as the replacement character.
+    """
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = (texts[part].fill_null("") for part in text_slices(texts))
         return pa.concat_arrays([function(part) for part in parts])
 
     # The mark keeps the optimizer from evaluating the function again for a filter on its result.
-    return F.arrow_udf(apply, returns).asNondeterministic()(text)
+    return F.arrow_udf(apply, returns).asNondeterministic()(F.make_valid_utf8(text))

@@ -1,6 +1,7 @@
 """The stages one after another, and every query on empty tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from creditmart.llm import pieces, queries
@@ -48,6 +49,19 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     assert docs.where("n_chars != length(text)").count() == 0
 
 
+def test_broken_utf8_does_not_stop_the_pipeline(spark, tmp_path):
+    # The text is corrupted on purpose.
+    broken = F.concat("text", F.unhex(F.lit("FF")).cast("string"))
+    folder = write_tables(
+        tmp_path,
+        documents=documents(spark, [prose(0, 30)]).withColumn("text", broken),
+        labels=labels_of(spark, "quality", []),
+        benchmark=benchmark_of(spark, [(1, prose(1, 10))]),
+    )
+    encoded = corpus_pipeline.run(spark, folder)
+    assert pieces.decode(encoded).collect() == [(0, f"{prose(0, 30)}\ufffd")]
+
+
 @pytest.mark.parametrize(
     "query",
     [
