@@ -63,19 +63,19 @@ def draw_settings(
 ) -> list[Setting]:
     """`count` distinct settings from `space`, or all of them if it has no more.
 
-    The least split gain matters least. So its values take turns, and settings that differ in it
-    alone are drawn only once all others have been.
+    Each draw is tried with every number of trees, since one fit scores them all. The least split
+    gain matters least, so its values take turns, and a draw gets another one only at the end.
     """
-    gains = space.get("min_split_gain", [Setting.min_split_gain])
-    others = {name: values for name, values in space.items() if name != "min_split_gain"}
-    grid = [Setting(**dict(zip(others, values))) for values in itertools.product(*others.values())]
+    others = dict(space)
+    sizes = others.pop("trees", [Setting.trees])
+    gains = others.pop("min_split_gain", [Setting.min_split_gain])
+    grid = [dict(zip(others, values)) for values in itertools.product(*others.values())]
     random.Random(seed).shuffle(grid)
-    # Settings that differ only in their trees take the same turn, so that they can share a fit.
-    turns = {fit: turn for turn, fit in enumerate(dict.fromkeys(map(_without_trees, grid)))}
     drawn = (
-        replace(setting, min_split_gain=gains[(turns[_without_trees(setting)] + lap) % len(gains)])
+        Setting(trees=trees, min_split_gain=gains[(turn + lap) % len(gains)], **values)
         for lap in range(len(gains))
-        for setting in grid
+        for turn, values in enumerate(grid)
+        for trees in sizes
     )
     return list(itertools.islice(drawn, count))
 
