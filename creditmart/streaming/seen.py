@@ -1,6 +1,7 @@
 """The rows that a stream has seen, stored so that those of a few customers are cheap to find."""
 
-from collections.abc import Collection, Iterable, Mapping
+import itertools
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -21,6 +22,9 @@ BUCKETS = 1024
 # Files are sorted by bucket, and Parquet's page index skips the pages of buckets not asked for.
 PAGE_OPTIONS = {"parquet.page.row.count.limit": 1000}
 
+# Parquet would prune a list of values by its two ends only, so buckets are asked for as ranges.
+MAX_RANGES = 128
+
 
 class Added(NamedTuple):
     """A batch's `rows` as stored, and the `buckets` that they fall in, by date."""
@@ -63,14 +67,14 @@ class SeenRows:
         return Added(stored.drop("bucket"), dict(buckets))
 
     def read(self, buckets: Mapping[date, Collection[int]], batches: int) -> DataFrame:
-        """The rows that the first so many `batches` put in `buckets`."""
+        """The rows that the first so many `batches` put in `buckets`, and perhaps some between."""
         folders, level = [], 0
         while batches:
             folders += [(level, n) for n in range(batches - batches % self.fan_in, batches)]
             level, batches = level + 1, batches // self.fan_in
-        wanted = ", ".join(f"{bucket}L" for of_date in buckets.values() for bucket in of_date)
-        rows = self._load(folders, buckets)
-        return rows.where(f"bucket IN ({wanted})" if wanted else "false").drop("bucket")
+        ranges = _covering_ranges(sorted(itertools.chain(*buckets.values())))
+        wanted = " OR ".join(f"bucket >= {first} AND bucket <= {last}" for first, last in ranges)
+        return self._load(folders, buckets).where(wanted or "false").drop("bucket")
 
     def _level(self, level: int) -> NumberedFolders:
         return NumberedFolders(self.spark, f"{self.path}/level={level}")
@@ -95,3 +99,11 @@ class SeenRows:
             return literal_table(self.spark, [], schema)
         rows = self.spark.read.load(paths, "parquet", schema, basePath=self.path)
         return select_features(rows, schema.names)
+
+
+def _covering_ranges(ordered: Sequence[int]) -> list[tuple[int, int]]:
+    """At most `MAX_RANGES` ranges that hold all of `ordered`, leaving out the widest gaps."""
+    gaps = [(low, high) for low, high in itertools.pairwise(ordered) if high > low + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    ends = sorted(itertools.chain(ordered[:1], *widest, ordered[-1:]))
+    return list(zip(ends[::2], ends[1::2]))

@@ -5,6 +5,8 @@ import shutil
 import pytest
 
 from creditmart.cli import main
+from creditmart.jobs import training
+from creditmart.modeling.boosting import Setting
 from tests.tables import column, day
 
 JULY = day("2023-07-01")
@@ -46,6 +48,27 @@ def test_labels_follow_the_definition_given(run, mart, capsys):
     assert "feature_store" in capsys.readouterr().out
 
 
+def test_a_model_is_trained_challenged_and_used_as_configured(run, mart, monkeypatch):
+    monkeypatch.setattr(training, "draw_settings", lambda trials: [Setting(trees=1)] * trials)
+    window = "--fit-months 9 --oot-months 3"
+    tuning = "--train-ratio 0.75 --trials 1 --max-trial-rows 40"
+    for line in [
+        "labels --start 2023-07-01 --end 2024-11-01",
+        f"train --train-date 2024-09-01 {window} {tuning}",
+        f"challenge --train-date 2024-12-01 {tuning} --incumbent credit_model_2024_09_01",
+        "score --snapshot-date 2023-07-01",
+        f"applications --train-date 2024-09-01 {window}",
+    ]:
+        assert run(line + " {sources} {mart}") == 0
+    cards = mart.models.cards().select("model_version", "fit_months", "oot_months", "train_ratio")
+    assert sorted(cards.collect()) == [
+        ("application_model_2024_09_01", 9, 3, 1.0),
+        ("credit_model_2024_09_01", 9, 3, 0.75),
+        ("credit_model_2024_12_01", 12, 2, 0.75),
+    ]
+    assert mart.predictions(mart.models.chosen()).dates() == [JULY]
+
+
 def test_scoring_with_an_unknown_model_fails_clearly(run, caplog):
     assert run("score {sources} {mart} --snapshot-date 2023-07-01 --model-name absent") == 1
     assert "no model 'absent'" in caplog.text

@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from creditmart.jobs.training import register_model
 from creditmart.modeling.boosting import Setting, batch_score
@@ -136,7 +137,10 @@ def test_one_late_row_reads_a_small_part_of_its_month(spark, tmp_path):
         "0 AS label",
     )
     seen.add(month, 0)
-    found = seen.read(seen.add(month.where("customer_id = '7'"), 1).buckets, batches=1)
+    batch = month.where("customer_id = '7'")
+    for other in (JUNE, AUGUST):
+        batch = batch.union(month.limit(500).withColumn("snapshot_date", F.lit(other)))
+    found = seen.read(seen.add(batch, 1).buckets, batches=1)
     assert "7" in [row.customer_id for row in found.collect()]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() <= 2000
