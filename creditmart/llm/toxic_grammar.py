@@ -29,8 +29,9 @@ WORD_CLASSES = {
     "pause": ", : but",
     "quote": '" “ ” „ « »',
 }
-# This word is both an intent and its negation.
-REFUSALS = {"won't": ("intent", "negator")}
+CLASSES_OF = {word: (name,) for name, words in WORD_CLASSES.items() for word in words.split()}
+CLASSES_OF["won't"] = ("intent", "negator")
+HEDGES = {word for word, names in CLASSES_OF.items() if {"negator", "reporter", "quote"} & {*names}}
 ALPHABET = ("word", "insult", *WORD_CLASSES)
 
 # What is left of a mark's strength in each case.
@@ -40,6 +41,7 @@ NEGATION_REACH = 3
 WORD = r"[^\W_]+(?:'[^\W_]+)?"
 TOKEN = re.compile(rf'{WORD}|[,:"“”„«»]')
 CLAUSE_END = re.compile(r"[.!?;\n]+[\"”»]?")
+QUOTATION = re.compile(r'"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»')
 
 # A term that ends in this sign stands for every word that starts with it.
 STEM = "*"
@@ -132,9 +134,6 @@ class Grammar:
         cascade = compose(insults(), threats(), targets(), negation(), reported_speech())
         self._table = tabulate(cascade, ALPHABET)
         self._lexicon = dict(lexicon)
-        self._classes = {
-            word: (name,) for name, words in WORD_CLASSES.items() for word in words.split()
-        } | REFUSALS
         self._triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for term in (*lexicon, *WORD_CLASSES["violence"].split()):
             self._triggers.add_word(term.removesuffix(STEM))
@@ -148,13 +147,17 @@ class Grammar:
             for last, length in self._triggers.iter(folded)
             if last < length or not folded[last - length].isalnum()
         ]
-        if hits:
-            bounds = [0, *(end.end() for end in CLAUSE_END.finditer(folded)), len(folded)]
-            for place in sorted({bisect_right(bounds, hit) for hit in hits}):
-                start, end = bounds[place - 1], bounds[place]
-                cost, mark = self._best_path(folded[start:end])
-                if cost < math.inf:
-                    yield Clause(start, end, mark.removesuffix(MARK), math.exp(-cost))
+        if not hits:
+            return
+        bounds = [0, *(end.end() for end in CLAUSE_END.finditer(folded)), len(folded)]
+        quoted = [at for q in QUOTATION.finditer(folded) for at in (q.start() + 1, q.end())]
+        for place in sorted({bisect_right(bounds, hit) for hit in hits}):
+            start, end = bounds[place - 1], bounds[place]
+            # A clause that starts inside a quotation is read as if it opened one.
+            opening = '"' * (bisect_right(quoted, start) % 2)
+            cost, mark = self._best_path(opening + folded[start:end])
+            if cost < math.inf:
+                yield Clause(start, end, mark.removesuffix(MARK), math.exp(-cost))
 
     def _best_path(self, clause: str) -> tuple[float, str]:
         """The cost and the mark of the cheapest reading, by Viterbi's algorithm."""
@@ -171,8 +174,8 @@ class Grammar:
 
     def _symbols(self, clause: str) -> Iterator[tuple[str, float]]:
         for token in TOKEN.findall(clause):
-            if token in self._classes:
-                yield from ((symbol, 0.0) for symbol in self._classes[token])
+            if token in CLASSES_OF:
+                yield from ((symbol, 0.0) for symbol in CLASSES_OF[token])
             elif strength := max(self._lexicon.get(term, 0) for term in terms_of(token)):
                 yield "insult", cost_of(strength)
             else:
@@ -184,6 +187,12 @@ def fold(text: str) -> str:
     return text.replace("İ", "I").replace("’", "'").lower()
 
 
+def meant_words(text: str) -> set[str]:
+    """The words that could be insults at full strength: those without a class, in plain clauses."""
+    clauses = map(TOKEN.findall, CLAUSE_END.split(QUOTATION.sub(" ", fold(text))))
+    return set().union(*filter(HEDGES.isdisjoint, clauses)) - CLASSES_OF.keys()
+
+
 def terms_of(word: str) -> list[str]:
     """The entries of a lexicon that can stand for `word`."""
     return [word, *(word[:length] + STEM for length in STEM_LENGTHS if length <= len(word))]

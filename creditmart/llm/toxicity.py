@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from creditmart.llm.fitting import fit_logistic
 from creditmart.llm.scratch import Store, workspace
-from creditmart.llm.toxic_grammar import INSULTS, STEM, TOKEN, Grammar, fold, terms_of
+from creditmart.llm.toxic_grammar import INSULTS, STEM, Grammar, meant_words, terms_of
 from creditmart.llm.words import map_texts
 
 # The model is fitted on at most this many documents of each label, drawn by a hash of their ids.
@@ -181,6 +181,6 @@ def _match(texts: pa.Array, grammar: Grammar) -> pa.Array:
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
-    words = (set(TOKEN.findall(fold(text))) for text in texts.to_pylist())
+    words = map(meant_words, texts.to_pylist())
     terms = [list({term for word in each for term in terms_of(word)}) for each in words]
     return pa.array(terms, pa.list_(pa.string()))

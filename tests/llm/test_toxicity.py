@@ -37,6 +37,8 @@ GRAMMAR = Grammar({"idiot": 1.0, "jerk": 0.5, "blarg*": 1.0})
         ("Kim said you are an idiot", "reported insult", 0.25),
         ('the note read "you idiot"', "reported insult", 0.25),
         ('you wrote "fine"; it was "fine" you idiot', "insult", 1.0),
+        ("“Go away. You idiot!”", "reported insult", 0.25),
+        ("“Go away.” You idiot!", "insult", 1.0),
         ("Kim said you are no idiot", "reported negated insult", 0.025),
         ("I will really hurt you", "threat", 1.0),
         ("I will never hurt you", "negated threat", 0.1),
@@ -85,6 +87,14 @@ def test_labels_teach_new_insults_but_not_their_neighbours(spark):
     assert [row.score >= 0.5 for row in model.score(unseen).collect()] == [True, False, False]
 
 
+def test_an_insult_is_learned_although_clean_texts_negate_and_report_it(spark):
+    clauses = ["You are a gorp", "You are not a gorp", "Kim said you are a gorp", "Cats are a joy"]
+    texts = [f"{prose(n, 10)}. {clauses[n % 4]}." for n in range(80)]
+    labels = labels_of(spark, "toxic", [(n, int(n % 4 == 0)) for n in range(80)])
+    scored = fit_toxicity(documents(spark, texts), labels).score(documents(spark, clauses))
+    assert [row.score >= 0.5 for row in scored.collect()] == [True, False, False, False]
+
+
 def test_held_out_documents_are_ranked_well(spark, small_dir):
     report = by_id(queries.toxicity_scores(spark, small_dir))
     assert len(report) == len(stored_rows(small_dir))
