@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 MAX_SPELLINGS = 16
 
 # Python's parser, which the analysis borrows, would read these differently from Java's.
-JAVA_ONLY_SYNTAX = re.compile(r"&&|\[[^\]]*(?<!\\)\[|\\v|\(\?[a-zA-Z]*[uUx]")
+JAVA_ONLY_SYNTAX = re.compile(r"&&|\[[^\]]*(?<!\\)\[|\\[v0]|\(\?[a-zA-Z]*[uUx]")
 
 
 class Query(NamedTuple):
