@@ -5,6 +5,7 @@ ordered from rare to frequent, such a pair must share a word near the start of b
 al., 2008), so the join is on those words alone. Built-in functions do everything.
 """
 
+import json
 import math
 import re
 from collections.abc import Sequence
@@ -25,6 +26,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A block ends at a blank line or where a line ends a sentence, so wrapped notices stay whole.
 BLOCK_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)"
 
+TEMPLATE_RECORDS = "array<struct<template int, label string, wanted array<int>, needed int>>"
+
 
 class Notice(NamedTuple):
     """A `text` that signals the licence `label`."""
@@ -162,20 +165,25 @@ def _containment_join(
 ) -> DataFrame:
     """Each pair of a block and a template that it contains, once."""
     rank_of = {word: rank for rank, word in enumerate(rarest_first, start=1)}
-    entries = []
+    records, prefix_words = [], set()
     for template, notice in enumerate(templates):
-        ranks = sorted({rank_of[word] for word in _words(notice)})
-        needed = math.ceil(Fraction(threshold).limit_denominator(10_000) * len(ranks))
-        shared = {"template": template, "label": notice.label, "wanted": ranks, "needed": needed}
-        entries += [shared | {"rank": rank} for rank in ranks[: len(ranks) - needed + 1]]
-    structs = (F.struct(*(F.lit(v).alias(name) for name, v in entry.items())) for entry in entries)
-    prefixes = blocks.sparkSession.range(1).select(F.inline(F.array(*structs)))
-    least_needed = min(entry["needed"] for entry in entries)
+        words = sorted(set(_words(notice)), key=rank_of.get)
+        needed = math.ceil(Fraction(threshold).limit_denominator(10_000) * len(words))
+        wanted = [rank_of[word] for word in words]
+        records.append(dict(template=template, label=notice.label, wanted=wanted, needed=needed))
+        prefix_words.update(words[: len(words) - needed + 1])
+    prefixes = (
+        blocks.sparkSession.range(1)
+        .select(F.inline(F.from_json(F.lit(json.dumps(records)), TEMPLATE_RECORDS)))
+        .withColumn("rank", F.explode(F.slice("wanted", 1, F.size("wanted") - F.col("needed") + 1)))
+    )
+    least_needed = min(record["needed"] for record in records)
 
     ranks = F.transform("words", lambda w: F.array_position(F.lit(rarest_first), w).cast("int"))
     size, common = F.size("ranks"), F.array_intersect("ranks", "wanted")
     return (
         blocks.where(F.size("words") >= least_needed)
+        .where(F.exists("words", lambda word: word.isin(sorted(prefix_words))))
         .select("row", "block", F.sort_array(ranks).alias("ranks"))
         .select("*", F.posexplode(F.slice("ranks", 1, size - least_needed + 1)).alias("at", "rank"))
         # The templates are an argument of the call, not data, so their prefixes are few.
