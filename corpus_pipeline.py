@@ -26,8 +26,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, drop what this empties, and count `n_chars` again."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Delete later copies of runs of 3 lines, drop what this empties, and count `n_chars` again.
+
+    A single long line does not count here. Deleting each unedited paragraph of a near copy would
+    leave a fragment, which the next stage could no longer recognise.
+    """
+    remaining = drop_repeated_lines(docs, min_lines=3, min_chars=None)
+    return remaining.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,13 +23,14 @@ DOCUMENT = ["doc_id", "text_hash"]
 
 
 def dedup_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int | None = MIN_CHARS
 ) -> DataFrame:
     """Each row of `docs` as `doc_id`, the remaining `text`, `n_removed_lines` and `removed_runs`.
 
-    A run of lines counts if it has `min_lines` lines or `min_chars` characters. It is deleted if
-    the same run starts earlier, in the same text or under a smaller `doc_id`. So the first copy of
-    every line stays. `removed_runs` are half-open ranges of line numbers, from 0.
+    A run of lines counts if it has `min_lines` lines or, unless that is None, `min_chars`
+    characters. It is deleted if the same run starts earlier, in the same text or under a smaller
+    `doc_id`. So the first copy of every line stays. `removed_runs` are half-open ranges of line
+    numbers, from 0.
 
     Lines end at line feeds and compare by a 64-bit hash, without outer white space. Blank lines
     neither count nor break a run, and go only when they lie inside one. Null and empty texts and
@@ -48,7 +49,7 @@ def dedup_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int | None = MIN_CHARS
 ) -> DataFrame:
     """`docs` with the texts that `dedup_lines` leaves, less the rows that it empties."""
     return (
@@ -59,7 +60,7 @@ def drop_repeated_lines(
     )
 
 
-def _with_remaining_text(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _with_remaining_text(docs: DataFrame, min_lines: int, min_chars: int | None) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
@@ -89,12 +90,13 @@ def _hashed_lines(text: Column) -> Column:
     return F.filter(lines, lambda line: line["chars"] > 0)
 
 
-def _window_widths(lines: Column, min_lines: int, min_chars: int) -> Column:
+def _window_widths(lines: Column, min_lines: int, min_chars: int | None) -> Column:
     """The number of lines in the window from each line on; null where the text ends too soon."""
 
     def counts(start: Column, width: Column) -> Column:
         chars = F.aggregate(F.slice(lines, start + 1, width)["chars"], F.lit(0), lambda a, b: a + b)
-        return (start + width <= F.size(lines)) & ((width == min_lines) | (chars >= min_chars))
+        is_long = F.lit(False) if min_chars is None else chars >= min_chars
+        return (start + width <= F.size(lines)) & ((width == min_lines) | is_long)
 
     widths = F.sequence(F.lit(1), F.lit(min_lines))
     return F.transform(

@@ -25,8 +25,8 @@ def empty_dir(spark, tiny_dir, tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_cases(spark, tmp_path):
-    footer, item = prose("footer", 60), prose("item", 20)
-    texts = {n: prose(n, 100) for n in range(150)}
+    footer, item = "about us\ncontact\nimprint", prose("item", 20)
+    texts = {n: prose(n, 100).replace(" ", "\n", 2) for n in range(150)}
     texts |= {n: prose(n, 100).replace(" ", "%%% ") for n in range(200, 240)} | {240: None, 241: ""}
     texts |= {300: texts[0], 301: f"{prose(301, 40)}\n{footer}", 302: f"{prose(302, 40)}\n{footer}"}
     texts |= {400: f"{texts[1]} and more", 500: f"{prose(500, 40)} {item.upper()}"}
