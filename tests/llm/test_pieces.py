@@ -27,18 +27,38 @@ def model_file():
     return Path(os.environ["TOKENIZER_DIR"], pieces.DEFAULT_MODEL).read_bytes()
 
 
-@pytest.fixture(scope="module", params=["as given", "nfkc", "nfkc without extra spaces"])
+def field(number, content):
+    """A length-delimited field of a protocol buffer."""
+    size = len(content)
+    return bytes([number << 3 | 2, size & 127 | 128, size >> 7 & 127 | 128, size >> 14]) + content
+
+
+def hand_made_model(model_type):
+    """A few pieces without byte fallback, one of them across a space and one a protected symbol."""
+    types = {"<unk>": 2, "<s>": 3, "</s>": 3, "ﬁ": 4}
+    types |= dict.fromkeys([*"▁abthe", "he", "▁a", "a▁", "a▁b"], 1)
+    listed = (
+        field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, -rank, 0x18, kind))
+        for rank, (text, kind) in enumerate(types.items())
+    )
+    return b"".join(listed) + field(2, bytes([0x18, model_type]))
+
+
+@pytest.fixture(
+    scope="module", params=["as given", "nfkc", "nfkc without extra spaces", "unigram", "bpe"]
+)
 def models(request, model_file):
-    """Our model and the library's, perhaps with a compiled character map put in."""
+    """Our model and the library's. All but the first get a compiled character map put in."""
+    hand_made = {"unigram": hand_made_model(1), "bpe": hand_made_model(2)}
+    model_file = hand_made.get(request.param, model_file)
     if request.param != "as given":
-        spec = SentencePieceNormalizer(
+        normalizer = SentencePieceNormalizer(
             rule_name="nmt_nfkc",
             add_dummy_prefix=True,
             escape_whitespaces=True,
             remove_extra_whitespaces="extra" in request.param,
-        ).serialized_normalizer_spec()
-        size = len(spec)
-        model_file += bytes([0x1A, size & 127 | 128, size >> 7 & 127 | 128, size >> 14]) + spec
+        )
+        model_file += field(3, normalizer.serialized_normalizer_spec())
     return PieceModel(model_file), SentencePieceProcessor(model_proto=model_file)
 
 
