@@ -5,7 +5,7 @@ call a document toxic. A score depends on the text alone.
 """
 
 import heapq
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from creditmart.llm.fitting import fit_logistic
 from creditmart.llm.scratch import Store, workspace
 from creditmart.llm.toxic_grammar import INSULTS, STEM, Grammar, meant_words, terms_of
-from creditmart.llm.words import map_texts
+from creditmart.llm.words import map_texts, text_slices
 
 # The model is fitted on at most this many documents of each label, drawn by a hash of their ids.
 MAX_EXAMPLES = 10_000
@@ -118,9 +118,10 @@ def _draw_examples(docs: DataFrame, verdicts: DataFrame, max_examples: int) -> D
 
 def _learn_lexicon(examples: DataFrame, store: Store) -> dict[str, float]:
     """The listed insults and the terms that explain the toxic examples, each with its precision."""
-    terms = map_texts(_distinct_terms, F.col("text"), "array<string>")
-    worded = examples.select(F.xxhash64("text").alias("example"), "toxic", terms.alias("terms"))
-    held = store(worded).select("example", "toxic", F.explode("terms").alias("term"))
+    named = examples.select(
+        F.xxhash64("text").alias("example"), "toxic", F.make_valid_utf8("text").alias("text")
+    )
+    held = store(named.mapInArrow(_distinct_terms, "example long, toxic boolean, term string"))
     is_listed = F.col("term").isin(INSULTS)
     gain = F.col("in_toxic") - CLEAN_EXAMPLE_WEIGHT * F.col("in_clean")
     candidates = (
@@ -180,7 +181,12 @@ def _match(texts: pa.Array, grammar: Grammar) -> pa.Array:
     return pa.array([list(grammar.clauses(text)) for text in texts.to_pylist()], CLAUSES_IN_ARROW)
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    words = map(meant_words, texts.to_pylist())
-    terms = [list({term for word in each for term in terms_of(word)}) for each in words]
-    return pa.array(terms, pa.list_(pa.string()))
+def _distinct_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each example and term. They outweigh the texts, so they leave slice by slice."""
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            words = map(meant_words, batch["text"][part].fill_null("").to_pylist())
+            listed = [list({term for word in each for term in terms_of(word)}) for each in words]
+            terms = pa.array(listed, pa.list_(pa.string()))
+            holders = batch[part].drop_columns("text").take(terms.value_parent_indices())
+            yield holders.append_column("term", terms.flatten())
