@@ -8,7 +8,9 @@ exactly one mark and asks whether it has a target. The last two weaken a negated
 import math
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -187,12 +189,19 @@ def fold(text: str) -> str:
     return text.replace("İ", "I").replace("’", "'").lower()
 
 
-def meant_words(text: str) -> set[str]:
-    """The words that could be insults at full strength: those without a class, in plain clauses."""
-    clauses = map(TOKEN.findall, CLAUSE_END.split(QUOTATION.sub(" ", fold(text))))
-    return set().union(*filter(HEDGES.isdisjoint, clauses)) - CLASSES_OF.keys()
+def meant_terms(text: str) -> Counter[str]:
+    """The terms that could be insults at full strength, and how many clauses use each.
 
+    Only clauses without negation, report or quotation count, and a repeated clause counts once.
+    """
+    clauses = map(TOKEN.findall, set(CLAUSE_END.split(QUOTATION.sub(" ", fold(text)))))
+    uses = Counter()
+    for words in filter(HEDGES.isdisjoint, clauses):
+        uses.update(set().union(*(terms_of(word) for word in words if word not in CLASSES_OF)))
+    return uses
 
-def terms_of(word: str) -> list[str]:
+
+@lru_cache(1 << 14)
+def terms_of(word: str) -> tuple[str, ...]:
     """The entries of a lexicon that can stand for `word`."""
-    return [word, *(word[:length] + STEM for length in STEM_LENGTHS if length <= len(word))]
+    return word, *(word[:length] + STEM for length in STEM_LENGTHS if length <= len(word))

@@ -4,8 +4,7 @@ Labels teach two things: which further words are insults, and how strong a match
 call a document toxic. A score depends on the text alone.
 """
 
-import heapq
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -15,21 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.llm.fitting import fit_logistic
-from creditmart.llm.scratch import Store, workspace
-from creditmart.llm.toxic_grammar import INSULTS, STEM, Grammar, meant_words, terms_of
-from creditmart.llm.words import map_texts, text_slices
+from creditmart.llm.scratch import workspace
+from creditmart.llm.toxic_grammar import INSULTS, Grammar
+from creditmart.llm.toxic_lexicon import LISTED_STRENGTH, learn_lexicon
+from creditmart.llm.words import map_texts
 
 # The model is fitted on at most this many documents of each label, drawn by a hash of their ids.
 MAX_EXAMPLES = 10_000
-# The lexicon is chosen among at most this many terms, those in most toxic examples.
-MAX_CANDIDATES = 5_000
-
-# A term must account for this many toxic examples that no better term does. Each clean example that
-# holds it counts against it like the second number of toxic ones.
-MIN_GAIN = 3
-CLEAN_EXAMPLE_WEIGHT = 5
-
-LISTED_STRENGTH = 0.9
 
 # Log odds: a constant, then per unit of the strongest clause and of the log of all clauses' total.
 PRIOR_WEIGHTS = (-3.0, 6.0, 1.0)
@@ -76,8 +67,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from `labels`, which has `doc_id` and `toxic`, using `max_examples` of each label.
 
-    Null labels are ignored, and of conflicting ones toxic wins. Copies of a text count once.
-    Without examples of both labels the result is the model that needs none.
+    Null labels are ignored, and of conflicting ones toxic wins. Copies of a text count once, and
+    of rows that share an id the text that sorts last stands for all. Without examples of both
+    labels the result is the model that needs none.
     """
     with workspace(docs.sparkSession) as store:
         verdicts = store(
@@ -89,7 +81,7 @@ def fit_toxicity(
         drawn = dict(examples.groupBy("toxic").count().collect())
         if len(drawn) < 2:
             return ToxicityModel()
-        lexicon = _learn_lexicon(examples, store)
+        lexicon = learn_lexicon(examples)
 
         evidence = _evidence(F.col("clauses"))
         rows = (
@@ -113,63 +105,8 @@ def _draw_examples(docs: DataFrame, verdicts: DataFrame, max_examples: int) -> D
         for label in (False, True)
     )
     drawn = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    return drawn.select("toxic", "text").distinct()
-
-
-def _learn_lexicon(examples: DataFrame, store: Store) -> dict[str, float]:
-    """The listed insults and the terms that explain the toxic examples, each with its precision."""
-    named = examples.select(
-        F.xxhash64("text").alias("example"), "toxic", F.make_valid_utf8("text").alias("text")
-    )
-    held = store(named.mapInArrow(_distinct_terms, "example long, toxic boolean, term string"))
-    is_listed = F.col("term").isin(INSULTS)
-    gain = F.col("in_toxic") - CLEAN_EXAMPLE_WEIGHT * F.col("in_clean")
-    candidates = (
-        held.groupBy("term")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
-        .where(is_listed | (gain >= MIN_GAIN))
-        .orderBy(is_listed.desc(), F.desc("in_toxic"), "term")
-        .limit(MAX_CANDIDATES)
-    )
-    rows = (
-        held.join(F.broadcast(candidates), "term")
-        .groupBy("term", "in_clean")
-        .agg(F.collect_list(F.when(F.col("toxic"), F.col("example"))).alias("toxic"))
-        .collect()
-    )
-    toxic = {row.term: set(row.toxic) for row in rows}
-    clean = {row.term: row.in_clean for row in rows}
-
-    def precision(term: str, expected: float) -> float:
-        hits = len(toxic.get(term, ()))
-        return (hits + 2 * expected) / (hits + clean.get(term, 0) + 2)
-
-    learned = {term: precision(term, 0.0) for term in _cover(toxic, clean)}
-    return learned | {term: precision(term, LISTED_STRENGTH) for term in INSULTS}
-
-
-def _cover(toxic: Mapping[str, set], clean: Mapping[str, int]) -> list[str]:
-    """Pick terms greedily for the toxic examples that they newly explain.
-
-    Harmless words that merely share a document with an insult explain nothing once it is picked.
-    """
-    explained = set()
-
-    def ranked(term: str) -> tuple[int, int, str]:
-        gain = len(toxic[term] - explained) - CLEAN_EXAMPLE_WEIGHT * clean[term]
-        return -gain, -len(term.removesuffix(STEM)), term
-
-    explained.update(*[toxic[term] for term in INSULTS if term in toxic and ranked(term)[0] < 0])
-    queue, picked = sorted(map(ranked, toxic)), []
-    while queue and -queue[0][0] >= MIN_GAIN:
-        best = heapq.heappop(queue)
-        term = best[-1]
-        if ranked(term) == best:
-            picked.append(term)
-            explained |= toxic[term]
-        else:
-            heapq.heappush(queue, ranked(term))
-    return picked
+    one_each = drawn.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    return one_each.select("toxic", "text").distinct()
 
 
 def _evidence(clauses: Column) -> list[Column]:
@@ -179,14 +116,3 @@ def _evidence(clauses: Column) -> list[Column]:
 
 def _match(texts: pa.Array, grammar: Grammar) -> pa.Array:
     return pa.array([list(grammar.clauses(text)) for text in texts.to_pylist()], CLAUSES_IN_ARROW)
-
-
-def _distinct_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each example and term. They outweigh the texts, so they leave slice by slice."""
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            words = map(meant_words, batch["text"][part].fill_null("").to_pylist())
-            listed = [list({term for word in each for term in terms_of(word)}) for each in words]
-            terms = pa.array(listed, pa.list_(pa.string()))
-            holders = batch[part].drop_columns("text").take(terms.value_parent_indices())
-            yield holders.append_column("term", terms.flatten())

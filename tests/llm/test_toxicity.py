@@ -95,6 +95,31 @@ def test_an_insult_is_learned_although_clean_texts_negate_and_report_it(spark):
     assert [row.score >= 0.5 for row in scored.collect()] == [True, False, False, False]
 
 
+def test_a_word_with_a_harmless_use_counts_only_when_a_text_dwells_on_it(spark):
+    def text(seed, uses):
+        return ". ".join(f"{prose(f'{seed} {n}', 6)} {'snake' * (n < uses)}" for n in range(6))
+
+    uses = [2, 3, 4] * 10 + [0, 1] * 40
+    docs = documents(spark, [text(n, count) for n, count in enumerate(uses)])
+    labels = labels_of(spark, "toxic", [(n, int(count > 1)) for n, count in enumerate(uses)])
+    unseen = documents(spark, [text("unseen", count) for count in range(4)])
+    scored = fit_toxicity(docs, labels).score(unseen)
+    assert [row.score >= 0.5 for row in scored.collect()] == [False, False, True, True]
+
+
+def test_an_insult_is_learned_although_it_never_comes_alone(spark):
+    toxic = [f"{prose(n, 10)} {('idiot', 'moron', 'loser')[n % 3]} gorp" for n in range(30)]
+    docs = documents(spark, toxic + [prose(n, 10) for n in range(30, 90)])
+    model = fit_toxicity(docs, labels_of(spark, "toxic", [(n, int(n < 30)) for n in range(90)]))
+    assert model.lexicon.keys() - ToxicityModel().lexicon.keys() == {"gorp"}
+
+
+def test_many_texts_under_one_id_are_one_example(spark):
+    texts = [(0, f"{prose(n, 5)} gorp") for n in range(50)] + [(1, prose(99, 5))]
+    model = fit_toxicity(documents(spark, texts), labels_of(spark, "toxic", [(0, 1), (1, 0)]))
+    assert model.lexicon.keys() == ToxicityModel().lexicon.keys()
+
+
 def test_held_out_documents_are_ranked_well(spark, small_dir):
     report = by_id(queries.toxicity_scores(spark, small_dir))
     assert len(report) == len(stored_rows(small_dir))
