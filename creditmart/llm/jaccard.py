@@ -6,7 +6,7 @@ and connected components turn the links into classes.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.llm.components import connected_components
@@ -80,16 +80,18 @@ def drop_near_duplicates(
     """
     classes = jaccard_classes(docs, shingle_words, threshold)
     firsts = classes.where(F.col("doc_id") == F.col("component_id"))
-    longest_first = Window.partitionBy("doc_id").orderBy(
-        F.octet_length("row.text").desc(), F.xxhash64("row.text")
-    )
+    counted = stored(docs.groupBy("doc_id").count().join(firsts, "doc_id", "semi"))
+    # Stored apart, the repeated ids have a known size, and Spark broadcasts them if they are few.
+    single, repeated = counted.where(F.col("count") == 1), stored(counted.where(F.col("count") > 1))
+
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    longest = F.max_by("row", F.struct(F.octet_length("row.text"), F.xxhash64("row.text")))
+    chosen = rows.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(longest.alias("row"))
     return (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .join(firsts, "doc_id", "semi")
-        .withColumn("rank", F.row_number().over(longest_first))
-        .where(F.col("rank") == 1)
+        rows.join(single.hint("shuffle_hash"), "doc_id", "semi")
+        .union(stored(chosen))
+        .union(rows.where(F.col("doc_id").isNull()))
         .select("row.*")
-        .union(docs.where(F.col("doc_id").isNull()))
     )
 
 

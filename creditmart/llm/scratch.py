@@ -14,8 +14,12 @@ from creditmart.session import default_settings, scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Nothing reads the shuffles behind a written table again, so they need not wait for the cleaner.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+WRITE_SETTINGS = {
+    # Nothing reads the shuffles behind a written table again, so they need not wait for a cleaner.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split a hot key even where a grouping on it follows the join, and then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -36,6 +40,6 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    with default_settings(rows.sparkSession, RELEASE_SHUFFLES):
+    with default_settings(rows.sparkSession, WRITE_SETTINGS):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
