@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from creditmart.llm import pieces
 from creditmart.llm.decontamination import drop_contaminated
 from creditmart.llm.jaccard import drop_near_duplicates
-from creditmart.llm.line_dedup import drop_repeated_lines
+from creditmart.llm.line_dedup import NearCopies, drop_repeated_lines
 from creditmart.llm.quality import drop_low_quality
 from creditmart.llm.queries import read_table
 from creditmart.llm.scratch import stored, workspace
 from creditmart.session import build_session
 
+NEAR_COPIES = NearCopies(shingle_words=5, threshold=0.8)
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the calibrated rules reject, null and empty ones among them."""
@@ -26,18 +28,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of 3 lines, drop what this empties, and count `n_chars` again.
+    """Delete later copies of runs of 3 lines or 200 characters, and count `n_chars` again.
 
-    A single long line does not count here. Deleting each unedited paragraph of a near copy would
-    leave a fragment, which the next stage could no longer recognise.
+    What this empties is dropped. So is a near copy of a document that it loses lines to, which
+    would be left as a fragment that the next stage could no longer recognise.
     """
-    remaining = drop_repeated_lines(docs, min_lines=3, min_chars=None)
+    remaining = drop_repeated_lines(docs, min_lines=3, min_chars=200, near_copies=NEAR_COPIES)
     return remaining.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked by a similarity of 0.8 on 5-word shingles."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(docs, NEAR_COPIES.shingle_words, NEAR_COPIES.threshold)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

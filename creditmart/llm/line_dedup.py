@@ -9,6 +9,10 @@ first alone would miss runs that only later documents share. So all positions ar
 and those that still agree after the same extension are grouped. Built-in functions do everything.
 """
 
+from fractions import Fraction
+from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +26,13 @@ MIN_CHARS = 200
 DOCUMENT = ["doc_id", "text_hash"]
 
 
+class NearCopies(NamedTuple):
+    """Texts with a Jaccard similarity of `threshold` or more on shingles of `shingle_words`."""
+
+    shingle_words: int
+    threshold: float
+
+
 def dedup_lines(
     docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int | None = MIN_CHARS
 ) -> DataFrame:
@@ -49,18 +60,27 @@ def dedup_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int | None = MIN_CHARS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int | None = MIN_CHARS,
+    near_copies: NearCopies | None = None,
 ) -> DataFrame:
-    """`docs` with the texts that `dedup_lines` leaves, less the rows that it empties."""
+    """`docs` with the texts that `dedup_lines` leaves, less the rows that it empties.
+
+    With `near_copies`, a row also goes if it is a near copy of a document with a smaller id in
+    which one of its deleted runs first stood. Both texts are compared as they were given.
+    """
     return (
-        _with_remaining_text(docs, min_lines, min_chars)
+        _with_remaining_text(docs, min_lines, min_chars, near_copies)
         .where(F.col("runs").isNull() | F.col("remaining").rlike(r"\S"))
         .select(F.col("row").withField("text", F.col("remaining")).alias("row"))
         .select("row.*")
     )
 
 
-def _with_remaining_text(docs: DataFrame, min_lines: int, min_chars: int | None) -> DataFrame:
+def _with_remaining_text(
+    docs: DataFrame, min_lines: int, min_chars: int | None, near_copies: NearCopies | None = None
+) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
@@ -70,7 +90,11 @@ def _with_remaining_text(docs: DataFrame, min_lines: int, min_chars: int | None)
         hashed = store(identified.select(*DOCUMENT, _hashed_lines(text).alias("lines")))
         hashed = hashed.withColumn("widths", _window_widths(F.col("lines"), min_lines, min_chars))
         anchored = hashed.join(_anchors(store(_fingerprints(hashed)), store), DOCUMENT)
-        runs = stored(_later_runs(store(_extensions(anchored, min_lines)), store))
+        later = _later_extensions(store(_extensions(anchored, min_lines)), store)
+        runs = stored(_chained(later))
+        if near_copies is not None:
+            copies = stored(_copies_of_sources(rows, later, near_copies, store))
+            rows = rows.join(copies.hint("shuffle_hash"), DOCUMENT, "anti")
 
     kept = F.array_join(F.flatten(outside_ranges(F.split(text, "\n"), F.col("runs"))), "\n")
     remaining = F.when(F.col("runs").isNull(), text).otherwise(kept)
@@ -160,18 +184,72 @@ def _extensions(anchored: DataFrame, min_lines: int) -> DataFrame:
     return anchored.select(*DOCUMENT, F.inline(F.flatten(F.transform(starts, forwards))))
 
 
-def _later_runs(extensions: DataFrame, store: Store) -> DataFrame:
-    """Per document, the extensions that are not the first of their kind, chained into `runs`."""
+def _later_extensions(extensions: DataFrame, store: Store) -> DataFrame:
+    """The extensions that are not the first of their kind, each with that one's `first_place`."""
     place = F.struct(*DOCUMENT, "start")
     firsts = store(
         extensions.groupBy("run_hash")
         .agg(F.min(place).alias("first_place"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
+    return extensions.join(firsts, "run_hash").where(place > F.col("first_place"))
+
+
+def _chained(extensions: DataFrame) -> DataFrame:
+    """Per document, its `extensions` chained into `runs`."""
     return (
-        extensions.join(firsts, "run_hash")
-        .where(place > F.col("first_place"))
-        .groupBy(*DOCUMENT)
+        extensions.groupBy(*DOCUMENT)
         .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
         .withColumn("runs", merge_ranges(F.col("runs")))
     )
+
+
+def _copies_of_sources(
+    rows: DataFrame, later: DataFrame, near_copies: NearCopies, store: Store
+) -> DataFrame:
+    """The documents that are near copies of a *source*, where one of their runs first stood.
+
+    A run has one source, so the pairs are no more than the runs, however common a line is.
+    """
+    least = Fraction(near_copies.threshold).limit_denominator(10_000)
+    document = F.struct(*DOCUMENT).alias("document")
+    pairs = store(
+        later.where(F.col("doc_id") > F.col("first_place.doc_id"))
+        .select(document, F.col("first_place").dropFields("start").alias("source"))
+        .distinct()
+    )
+    paired = store(pairs.select(F.inline(F.array("document", "source"))).distinct())
+    shingles = _shingles(F.col("text"), near_copies.shingle_words)
+    sets = store(
+        rows.select(*DOCUMENT, "row.text")
+        .join(paired.hint("shuffle_hash"), DOCUMENT, "semi")
+        .distinct()
+        .select(document, shingles.alias("shingles"))
+        .withColumn("size", F.size("shingles").cast("long"))
+    )
+    sources = sets.toDF("source", "source_shingles", "source_size")
+
+    def reaches(part: Column, whole: Column) -> Column:
+        return part.cast("long") * least.denominator >= whole * least.numerator
+
+    def joined(ends: DataFrame) -> DataFrame:
+        return ends.join(sets.hint("merge"), "document").join(sources.hint("merge"), "source")
+
+    # Sizes alone rule out most pairs, before any shingles are shuffled for them.
+    sizes = F.col("size"), F.col("source_size")
+    possible = reaches(F.least(*sizes), F.greatest(*sizes))
+    pairs = store(joined(pairs).where(possible).select("document", "source"))
+    shared = F.size(F.array_intersect("shingles", "source_shingles"))
+    similar = let(shared, lambda both: reaches(both, sum(sizes) - both))
+    return joined(pairs).where(similar).select("document.*")
+
+
+def _shingles(text: Column, width: int) -> Column:
+    """The distinct shingles that `shingle_set` defines, hashed by built-in functions."""
+
+    def hashed(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
+
+    folded = F.translate(F.make_valid_utf8(text), ascii_uppercase, ascii_lowercase)
+    return F.array_distinct(let(F.array_remove(F.split(folded, r"\s+"), ""), hashed))

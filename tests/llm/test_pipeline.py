@@ -29,6 +29,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     texts = {n: prose(n, 100).replace(" ", "\n", 2) for n in range(150)}
     texts |= {n: prose(n, 100).replace(" ", "%%% ") for n in range(200, 240)} | {240: None, 241: ""}
     texts |= {300: texts[0], 301: f"{prose(301, 40)}\n{footer}", 302: f"{prose(302, 40)}\n{footer}"}
+    texts |= {n: f"{prose(n, 40)}\n{prose('footer', 60)}" for n in (303, 304)}
+    texts |= {150: prose(150, 100), 401: f"{prose(150, 100)} and more"}
     texts |= {400: f"{texts[1]} and more", 500: f"{prose(500, 40)} {item.upper()}"}
     folder = write_tables(
         tmp_path,
@@ -39,16 +41,26 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     *filters, (_, encode) = corpus_pipeline.STAGES
 
     left = set(texts)
-    for (_, stage), gone in zip(filters, [range(200, 242), [300], [400], [500]], strict=True):
+    for (_, stage), gone in zip(filters, [range(200, 242), [300], [400, 401], [500]], strict=True):
         given, docs = docs, stored(stage(spark, docs, folder))
         left -= set(gone)
         assert docs.dtypes == given.dtypes and set(column(docs, "doc_id")) == left
 
-    expected = sorted((n, prose(302, 40) if n == 302 else texts[n]) for n in left)
+    expected = sorted((n, prose(n, 40) if n in (302, 304) else texts[n]) for n in left)
     assert sorted(pieces.decode(encode(spark, docs, folder)).collect()) == expected
     assert docs.where("n_chars != length(text)").count() == 0
 
 
+def test_a_near_copy_leaves_no_fragment_but_a_short_text_of_its_own_stays(spark):
+    article = "\n".join(prose(n, 60) for n in range(3))
+    footer, refrain = prose("footer", 400), prose("refrain", 60)
+    texts = [article, f"{article} and more", f"{prose(4, 150)}\n{footer}"]
+    texts += [f"{prose(5, 20)}\n{footer}", "\n".join([refrain] * 10), (1, texts[1])]
+    left = corpus_pipeline.line_dedup(spark, with_clashing_columns(documents(spark, texts)), "")
+    expected = [(0, article), (2, texts[2]), (3, prose(5, 20)), (4, refrain)]
+    assert sorted(left.select("doc_id", "text").collect()) == expected
+
+
 def test_broken_utf8_does_not_stop_the_pipeline(spark, tmp_path):
     # The text is corrupted on purpose.
     broken = F.concat("text", F.unhex(F.lit("FF")).cast("string"))
