@@ -5,23 +5,26 @@ text keeps returning to them. Those get a part of the strength, so that their cl
 """
 
 import heapq
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditmart.llm.scratch import workspace
 from creditmart.llm.toxic_grammar import INSULTS, STEM, meant_terms
-from creditmart.llm.words import map_texts, text_slices
+from creditmart.llm.words import text_slices
 
 # A term, and how many clauses of a text must use it.
 Cue = tuple[str, int]
 TIMES = (1, 2, 3)
 
-# The lexicon is chosen among at most this many cues, those in most toxic examples.
-MAX_CANDIDATES = 5_000
+# Cues are fetched from Spark this many at a time. It bounds memory and never changes the result.
+PAGE_CUES = 5_000
 
 # A cue must account for this many toxic examples that no better cue does. Each clean example that
 # holds it counts against it like the second number of toxic ones.
@@ -32,106 +35,182 @@ MIN_COMPANION_GAIN = 10
 
 LISTED_STRENGTH = 0.9
 
-TALLY = "term string, times int, in_toxic long, in_clean long"
+# A set of toxic examples is a number with one bit for each. A `part` has them from `first` on.
+TALLY = "term string, times int, in_toxic long, in_clean long, part struct<first long, bits binary>"
 TALLY_IN_ARROW = pa.struct(
-    {"term": pa.string(), "times": pa.int32(), "in_toxic": pa.int64(), "in_clean": pa.int64()}
+    {
+        "term": pa.string(),
+        "times": pa.int32(),
+        "in_toxic": pa.int64(),
+        "in_clean": pa.int64(),
+        "part": pa.struct({"first": pa.int64(), "bits": pa.binary()}),
+    }
 )
 
 
+class Candidate(NamedTuple):
+    """A cue, the number of clean examples that hold it, and its toxic `holders` as bits."""
+
+    term: str
+    times: int
+    in_clean: int
+    holders: int
+
+    def gain(self, explained: int) -> int:
+        """The holders that are not yet `explained`, less the weight of the clean examples."""
+        return (self.holders & ~explained).bit_count() - CLEAN_EXAMPLE_WEIGHT * self.in_clean
+
+    def rank(self, explained: int) -> tuple[int, int, int, str]:
+        """A key that sorts the best cue first, in the same order as `_best_page`."""
+        return -self.gain(explained), self.times, -len(self.term.removesuffix(STEM)), self.term
+
+    def precision(self, expected: float) -> float:
+        """The toxic share of the examples that hold the cue, drawn a little to `expected`."""
+        hits = self.holders.bit_count()
+        return (hits + 2 * expected) / (hits + self.in_clean + 2)
+
+
 def learn_lexicon(examples: DataFrame) -> dict[str, float]:
-    """The listed insults and the terms that explain `examples`, which have `toxic` and `text`.
+    """The listed insults and the terms that explain `examples`: distinct `toxic` and `text`.
 
     A term's strength is its precision, divided by the number of clauses that it takes.
     """
-    clean = _candidates(examples)
-    toxic = _holders(examples.where("toxic"), list(clean))
+    with workspace(examples.sparkSession) as store:
+        candidates = store(_candidates(examples))
+        listed = _fetch(candidates.where(_is_listed()))
+        picked = _with_explainers(candidates, [cue for cue in listed if cue.gain(0) > 0])
+        picked = _with_companions(candidates, picked)
+    return (
+        dict(sorted((cue.term, cue.precision(0) / cue.times) for cue in picked))
+        | dict.fromkeys(INSULTS, LISTED_STRENGTH)
+        | {cue.term: cue.precision(LISTED_STRENGTH) for cue in listed}
+    )
 
-    def precision(cue: Cue, expected: float) -> float:
-        hits = len(toxic.get(cue, ()))
-        return (hits + 2 * expected) / (hits + clean.get(cue, 0) + 2)
 
-    learned = [(term, precision((term, times), 0) / times) for term, times in _choose(toxic, clean)]
-    return dict(sorted(learned)) | {term: precision((term, 1), LISTED_STRENGTH) for term in INSULTS}
+def _is_listed() -> Column:
+    return F.col("term").isin(INSULTS) & (F.col("times") == 1)
 
 
-def _candidates(examples: DataFrame) -> dict[Cue, int]:
-    """The cues that could be chosen, each with the number of clean examples that hold it."""
-    is_listed = F.col("term").isin(INSULTS) & (F.col("times") == 1)
-    gain = F.col("in_toxic") - CLEAN_EXAMPLE_WEIGHT * F.col("in_clean")
-    rows = (
-        examples.select("toxic", F.make_valid_utf8("text").alias("text"))
-        .mapInArrow(_tally_cues, TALLY)
+def _candidates(examples: DataFrame) -> DataFrame:
+    """All cues that could be chosen, with the fields of a `Candidate` and their first `gain`."""
+    texts = examples.select(
+        "toxic", F.xxhash64("text").alias("key"), F.make_valid_utf8("text").alias("text")
+    )
+    numbers = {row.key: n for n, row in enumerate(texts.where("toxic").select("key").collect())}
+    return (
+        texts.mapInArrow(partial(_tally_cues, numbers=numbers), TALLY)
         .groupBy("term", "times")
-        .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
-        .where(is_listed | (gain >= MIN_GAIN))
-        .orderBy(is_listed.desc(), F.desc("in_toxic"), "term", "times")
-        .take(MAX_CANDIDATES)
+        .agg(
+            F.sum("in_clean").alias("in_clean"),
+            (F.sum("in_toxic") - CLEAN_EXAMPLE_WEIGHT * F.sum("in_clean")).alias("gain"),
+            F.collect_list("part").alias("holders"),
+        )
+        .where(_is_listed() | (F.col("gain") >= MIN_GAIN))
+        .withColumn("holders", F.arrow_udf(_join_parts, "binary")("holders"))
     )
-    return {(row.term, row.times): row.in_clean for row in rows}
-
 
-def _holders(examples: DataFrame, cues: Sequence[Cue]) -> dict[Cue, set[int]]:
-    """For each of `cues`, the numbers of the `examples` that hold it."""
-    find = partial(_held_cues, places={cue: place for place, cue in enumerate(cues)})
-    held = examples.select(map_texts(find, F.col("text"), "array<int>")).toArrow().column(0)
-    holders = {cue: set() for cue in cues}
-    for example, places in enumerate(held):
-        for place in places.as_py():
-            holders[cues[place]].add(example)
-    return holders
 
-
-def _choose(toxic: Mapping[Cue, set[int]], clean: Mapping[Cue, int]) -> list[Cue]:
-    """Pick cues greedily for the toxic examples that they newly explain, then their companions.
+def _with_explainers(candidates: DataFrame, known: Sequence[Candidate]) -> list[Candidate]:
+    """The `known` cues, then cues picked greedily for the toxic examples that they newly explain.
 
     A harmless word that merely shares its documents with an insult explains nothing once that is
-    picked. A companion explains nothing new either, but no single insult accounts for it.
+    picked. Gains only fall, so a cue is the best of all while it ranks no worse than the last of
+    its page did. After that, all cues are ranked again on the examples still unexplained.
     """
+    picked = list(known)
+    explained = reduce(or_, (cue.holders for cue in picked), 0)
+    more = True
+    while more:
+        ranked = candidates.withColumn("gain", _least_gain([explained]))
+        page = _best_page(ranked.where(F.col("gain") >= MIN_GAIN))
+        more = len(page) == PAGE_CUES
+        queue = [(cue.rank(explained), cue) for cue in page]
+        last = queue[-1] if more else None
+        while queue and (last is None or queue[0] <= last):
+            rank, cue = heapq.heappop(queue)
+            if cue.rank(explained) == rank:
+                picked.append(cue)
+                explained |= cue.holders
+            elif cue.gain(explained) >= MIN_GAIN:
+                heapq.heappush(queue, (cue.rank(explained), cue))
+    return picked
+
 
-    def gain(cue: Cue, explained: set[int]) -> int:
-        return len(toxic[cue] - explained) - CLEAN_EXAMPLE_WEIGHT * clean[cue]
-
-    def ranked(cue: Cue, explained: set[int]) -> tuple[int, int, int, Cue]:
-        term, times = cue
-        return -gain(cue, explained), times, -len(term.removesuffix(STEM)), cue
-
-    listed = [(term, 1) for term in INSULTS]
-    picked = [cue for cue in listed if cue in toxic and gain(cue, set()) > 0]
-    explained = set().union(*(toxic[cue] for cue in picked))
-    queue = sorted(ranked(cue, explained) for cue in toxic)
-    while queue and -queue[0][0] >= MIN_GAIN:
-        best = heapq.heappop(queue)
-        cue = best[-1]
-        if ranked(cue, explained) == best:
-            picked.append(cue)
-            explained |= toxic[cue]
-        else:
-            heapq.heappush(queue, ranked(cue, explained))
-
-    for *_, cue in sorted(ranked(cue, set()) for cue in toxic if picked):
-        if all(gain(cue, toxic[other]) >= MIN_COMPANION_GAIN for other in picked):
-            picked.append(cue)
+def _with_companions(candidates: DataFrame, known: Sequence[Candidate]) -> list[Candidate]:
+    """The `known` cues, then those that explain nothing new but that no single cue accounts for."""
+    picked = list(known)
+    more = bool(picked)
+    while more:
+        least_gain = _least_gain([cue.holders for cue in picked])
+        page = _best_page(candidates.where(least_gain >= MIN_COMPANION_GAIN))
+        more = len(page) == PAGE_CUES
+        for cue in page:
+            if all(cue.gain(other.holders) >= MIN_COMPANION_GAIN for other in picked):
+                picked.append(cue)
     return picked
 
 
+def _least_gain(explained: Sequence[int]) -> Column:
+    """The least that a candidate gains against any one of the `explained` sets of examples."""
+
+    def unexplained(holders: pa.Array) -> pa.Array:
+        sets = map(int.from_bytes, holders.to_pylist())
+        counts = [min((held & ~other).bit_count() for other in explained) for held in sets]
+        return pa.array(counts, pa.int64())
+
+    count = F.arrow_udf(unexplained, "long").asNondeterministic()
+    return count("holders") - CLEAN_EXAMPLE_WEIGHT * F.col("in_clean")
+
+
+def _best_page(candidates: DataFrame) -> list[Candidate]:
+    letters = F.length("term") - F.col("term").endswith(STEM).cast("int")
+    best_first = candidates.orderBy(F.desc("gain"), "times", letters.desc(), "term")
+    return _fetch(best_first.limit(PAGE_CUES))
+
+
+def _fetch(candidates: DataFrame) -> list[Candidate]:
+    return [
+        Candidate(row.term, row.times, row.in_clean, int.from_bytes(row.holders))
+        for row in candidates.collect()
+    ]
+
+
 def _cues(text: str) -> Iterator[Cue]:
     return ((term, times) for term, uses in meant_terms(text).items() for times in TIMES[:uses])
 
 
-def _tally_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many examples of each label hold each cue, counted a slice of the texts at a time."""
+def _tally_cues(
+    batches: Iterable[pa.RecordBatch], numbers: Mapping[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """Which toxic examples and how many clean ones hold each cue, a slice of texts at a time."""
     for batch in batches:
         for part in text_slices(batch["text"]):
-            held, in_toxic = Counter(), Counter()
-            for example in batch[part].to_pylist():
-                cues = list(_cues(example["text"] or ""))
-                held.update(cues)
+            examples = batch[part].to_pylist()
+            first = min((numbers[each["key"]] for each in examples if each["toxic"]), default=0)
+            holders, in_clean = defaultdict(int), Counter()
+            for example in examples:
+                cues = _cues(example["text"] or "")
                 if example["toxic"]:
-                    in_toxic.update(cues)
-            rows = [(*cue, in_toxic[cue], total - in_toxic[cue]) for cue, total in held.items()]
+                    bit = 1 << numbers[example["key"]] - first
+                    for cue in cues:
+                        holders[cue] |= bit
+                else:
+                    in_clean.update(cues)
+            rows = [
+                (*cue, bits.bit_count(), in_clean.pop(cue, 0), (first, _as_bytes(bits)))
+                for cue, bits in holders.items()
+            ]
+            rows += [(*cue, 0, count, None) for cue, count in in_clean.items()]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, TALLY_IN_ARROW))
 
 
-def _held_cues(texts: pa.Array, places: Mapping[Cue, int]) -> pa.Array:
-    held = [[places[cue] for cue in _cues(text) if cue in places] for text in texts.to_pylist()]
-    return pa.array(held, pa.list_(pa.int32()))
+def _join_parts(parts: pa.Array) -> pa.Array:
+    joined = (
+        reduce(or_, (int.from_bytes(part["bits"]) << part["first"] for part in each.as_py()), 0)
+        for each in parts
+    )
+    return pa.array([_as_bytes(bits) for bits in joined], pa.binary())
+
+
+def _as_bytes(bits: int) -> bytes:
+    return bits.to_bytes((bits.bit_length() + 7) // 8)

@@ -5,7 +5,7 @@ import zlib
 
 import pytest
 
-from creditmart.llm import queries
+from creditmart.llm import queries, toxic_lexicon
 from creditmart.llm.toxic_grammar import Grammar
 from creditmart.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.brute_force import pairwise_auc
@@ -114,6 +114,28 @@ def test_an_insult_is_learned_although_it_never_comes_alone(spark):
     assert model.lexicon.keys() - ToxicityModel().lexicon.keys() == {"gorp"}
 
 
+def test_near_copies_of_a_long_text_do_not_crowd_out_other_insults(spark):
+    toxic = [f"{prose('rant', 4000)} idiot {n}" for n in range(40)]
+    toxic += [f"{n} you gorp" for n in range(100, 105)]
+    toxic += [f"{n} {('jerk', 'moron', 'loser')[n % 3]} snarl" for n in range(200, 230)]
+    docs = documents(spark, toxic + [prose(n, 10) for n in range(60)])
+    model = fit_toxicity(docs, labels_of(spark, "toxic", [(n, int(n < 75)) for n in range(135)]))
+    assert model.lexicon.keys() - ToxicityModel().lexicon.keys() == {"gorp", "snarl"}
+    unseen = documents(spark, ["you are a gorp", prose("rant", 50)])
+    assert [row.score >= 0.5 for row in model.score(unseen).collect()] == [True, False]
+
+
+def test_the_lexicon_does_not_depend_on_the_page_size(spark, monkeypatch):
+    chance, insults = random.Random(5), made_up_words(5, 8)
+    toxic = [f"{n} {' '.join(chance.sample(insults, 3))}" for n in range(90)]
+    docs = documents(spark, toxic + insults[:2])
+    examples = docs.select((docs.doc_id < 90).alias("toxic"), "text")
+    at_once = toxic_lexicon.learn_lexicon(examples)
+    assert at_once.keys() - ToxicityModel().lexicon.keys() == set(insults)
+    monkeypatch.setattr(toxic_lexicon, "PAGE_CUES", 6)
+    assert toxic_lexicon.learn_lexicon(examples) == at_once
+
+
 def test_many_texts_under_one_id_are_one_example(spark):
     texts = [(0, f"{prose(n, 5)} gorp") for n in range(50)] + [(1, prose(99, 5))]
     model = fit_toxicity(documents(spark, texts), labels_of(spark, "toxic", [(0, 1), (1, 0)]))
