@@ -59,13 +59,16 @@ def benchmark_matches(
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
     min_item_words: int = MIN_ITEM_WORDS,
+    with_short: bool = False,
 ) -> DataFrame:
     """Each `doc_id` and `item_id` that occurs in it, with the least `distance` in word edits.
 
     An item of n words may differ by n times `error_rate` edits, rounded down. Case and punctuation
     are ignored, and in scripts without spaces each letter is a word.
 
-    Items under `min_item_words`, so null and empty ones, occur by chance and are not looked for.
+    Items under `min_item_words` also occur by chance, so they are no proof of a leak. `with_short`
+    adds their exact occurrences, and a column `short` that marks them. Wordless items never occur.
+
     Null and empty documents hold no item. Rows that share an id are searched one by one and
     reported together, null ids too. Other columns are ignored; either table may be empty.
     """
@@ -74,7 +77,7 @@ def benchmark_matches(
     rate = Fraction(error_rate).limit_denominator(10_000)
 
     with workspace(docs.sparkSession) as store:
-        cut = partial(_cut_items, rate=rate, min_words=min_item_words)
+        cut = partial(_cut_items, rate=rate, min_words=min_item_words, with_short=with_short)
         items = store(_keyed_rows(benchmark.select("item_id", "text").distinct(), "item_id", cut))
         pieces = items.select(
             F.col("row").alias("item"),
@@ -101,47 +104,56 @@ def benchmark_matches(
             lambda part: F.slice("words", part["start"] + 1, part["end"] - part["start"]),
         )
         distance = F.arrow_udf(_least_distances, "long").asNondeterministic()
-        return stored(
+        matches = stored(
             candidates.join(suspects, "row")
             .select("doc_id", "item", "budget", passages.alias("passages"))
             .join(items.withColumnRenamed("row", "item"), "item")
             .withColumn("distance", distance("words", "passages"))
             .where(F.col("distance") <= F.col("budget"))
-            .groupBy("doc_id", "item_id")
+            .groupBy("doc_id", "item_id", (F.size("words") < min_item_words).alias("short"))
             .agg(F.min("distance").alias("distance"))
         )
+    return matches if with_short else matches.drop("short")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Each row of `docs` as `doc_id`, `contaminated`, `n_items`, `item_ids` and `least_distance`.
 
     These sum up `benchmark_matches`, which takes the `options`. A clean row's distance is null.
+    A last column, `short_item_ids`, lists the short items found exactly. They count in no other.
     """
+    short = F.col("short")
     found = (
-        benchmark_matches(docs, benchmark, **options)
+        benchmark_matches(docs, benchmark, with_short=True, **options)
         .groupBy(F.col("doc_id").alias("matched_id"))
         .agg(
-            F.count("*").alias("n_items"),
-            F.sort_array(F.collect_list("item_id")).alias("item_ids"),
-            F.min("distance").alias("least_distance"),
+            F.count_if(~short).alias("n_items"),
+            F.sort_array(F.collect_list(F.when(~short, F.col("item_id")))).alias("item_ids"),
+            F.min(F.when(~short, F.col("distance"))).alias("least_distance"),
+            F.sort_array(F.collect_list(F.when(short, F.col("item_id")))).alias("short_item_ids"),
         )
     )
+    n_items = F.coalesce("n_items", F.lit(0))
     same_id = F.col("doc_id").eqNullSafe(F.col("matched_id"))
     return (
         docs.select("doc_id")
         .join(found, same_id, "left")
         .select(
             "doc_id",
-            F.col("n_items").isNotNull().alias("contaminated"),
-            F.coalesce("n_items", F.lit(0)).alias("n_items"),
+            (n_items > 0).alias("contaminated"),
+            n_items.alias("n_items"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
             "least_distance",
+            F.coalesce("short_item_ids", F.array()).alias("short_item_ids"),
         )
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of `docs`, unchanged, whose id has none of the `benchmark_matches`."""
+    """The rows of `docs`, unchanged, whose id has none of the `benchmark_matches`.
+
+    Short items drop nothing; `flag_contaminated` shows where they occur.
+    """
     found = benchmark_matches(docs, benchmark, **options).select("doc_id")
     return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "anti")
 
@@ -203,14 +215,14 @@ def _plain_words(texts: pa.Array) -> Words:
     return split_words(pc.replace_substring_regex(spaced, UNSPACED_LETTER, r" \0 "))
 
 
-def _cut_items(texts: pa.Array, rate: Fraction, min_words: int) -> pa.StructArray:
+def _cut_items(texts: pa.Array, rate: Fraction, min_words: int, with_short: bool) -> pa.StructArray:
     """Each item's words, and the keys of its pieces: one more than the edits it is allowed."""
     words = _plain_words(texts)
     windows = window_hashes(words.hashes(), KEY_WORDS)
     starts, widths = [], []
     for first, length in zip(words.bounds().tolist(), words.per_row().tolist()):
-        if length >= min_words:
-            count = int(length * rate) + 1
+        if length >= (1 if with_short else min_words):
+            count = int(length * rate) + 1 if length >= min_words else 1
             cuts = first + np.arange(count + 1) * length // count
             starts.append(cuts[:-1])
             widths.append(np.minimum(np.diff(cuts), KEY_WORDS))

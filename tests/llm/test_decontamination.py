@@ -85,6 +85,22 @@ def test_odd_rows_on_both_sides(spark):
     assert drop_contaminated(docs, benchmark_of(spark, [])).count() == len(texts)
 
 
+def test_short_items_are_found_exactly_and_drop_nothing(spark):
+    # The items are made up for the test.
+    items = [(1, "Émile"), (2, "the old stone bridge"), (3, prose(3, 5)), (4, "?!"), (5, None)]
+    texts = ["ÉMILE, émile", "over the old stone bridge to Émile", "the old iron bridge", None]
+    texts += [f"{prose(3, 4)} Émile"]
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, items)
+    assert sorted(flag_contaminated(docs, benchmark, error_rate=0.4).collect()) == [
+        (0, False, 0, [], None, [1]),
+        (1, False, 0, [], None, [1, 2]),
+        (2, False, 0, [], None, []),
+        (3, False, 0, [], None, []),
+        (4, True, 1, [3], 1, [1]),
+    ]
+    assert bag(drop_contaminated(docs, benchmark)) == bag(docs.where("doc_id < 4"))
+
+
 def test_the_report_matches_brute_force(spark, tiny_dir):
     items = {row["item_id"]: row["text"] for row in stored_rows(tiny_dir, "benchmark")}
     expected = {match[:2] for match in all_matches(stored_texts(tiny_dir), items, 20)}
