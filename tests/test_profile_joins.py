@@ -5,6 +5,7 @@ import pytest
 from creditmart.analysis import labels
 from creditmart.queries.inputs import Inputs
 from creditmart.queries.labels import HEALTH_SCORES
+from creditmart.session import materialize
 from tests import tables
 from tests.test_plans import plan_of
 
@@ -24,3 +25,10 @@ def inputs(spark, tmp_path):
 def test_scores_are_ranked_without_a_broadcast(inputs):
     figures = labels.profile_score_auc(inputs.labels, inputs.extended_financials, HEALTH_SCORES)
     assert "Broadcast" not in plan_of(figures)
+
+
+def test_segments_are_found_without_a_broadcast(inputs):
+    attributes = materialize(inputs.attributes)
+    rates = labels.default_rate_by_segment(inputs.labels, attributes, inputs.financials)
+    assert "Broadcast" not in plan_of(rates)
+    assert {"Baker", "Good"} < set(tables.column(rates, "segment"))
