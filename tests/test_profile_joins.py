@@ -3,6 +3,7 @@
 import pytest
 
 from creditmart.analysis import labels
+from creditmart.operators.joins import join_on_keys
 from creditmart.queries.inputs import Inputs
 from creditmart.queries.labels import HEALTH_SCORES
 from creditmart.session import materialize
@@ -32,3 +33,12 @@ def test_segments_are_found_without_a_broadcast(inputs):
     rates = labels.default_rate_by_segment(inputs.labels, attributes, inputs.financials)
     assert "Broadcast" not in plan_of(rates)
     assert {"Baker", "Good"} < set(tables.column(rates, "segment"))
+
+
+def test_a_lookup_that_looks_small_is_not_broadcast(inputs):
+    profiles = inputs.financials.selectExpr(
+        "customer_id", "processing_date AS snapshot_date", "credit_mix"
+    )
+    joined = join_on_keys(inputs.labels, ["customer_id", "snapshot_date"], lookups=[profiles])
+    assert "Broadcast" not in plan_of(joined)
+    assert tables.column(joined, "credit_mix") == ["Good"]
