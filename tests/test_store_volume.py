@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from creditmart.jobs import core, landing
+from creditmart.jobs import core, extended, landing
 from creditmart.sources.raw import Sources
 from creditmart.sources.snapshots import SnapshotTable
 from tests import tables
@@ -40,6 +40,12 @@ def write_plans(monkeypatch):
     return plans
 
 
+def test_the_cumulative_store_is_written_straight_from_its_join(mart, sources, write_plans):
+    stored = extended.backfill_cumulative(mart, sources, DATES)
+    assert tables.bag(stored, "run_date", "fe_sum") == {(JULY, 20): 1, (AUGUST, 0): 1}
+    assert not any("REBALANCE" in plan for plan in write_plans.values())
+
+
 def test_bronze_files_are_compressed_csv_with_a_header(mart, sources):
     landing.land_ledger(mart, sources.table("loan_ledger"), [JULY])
     (file,) = Path(mart.bronze_ledger.folder(JULY)).glob("*.csv.gz")
