@@ -3,9 +3,11 @@
 import gzip
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from creditmart.jobs import core, extended, landing
+from creditmart.operators import joins
 from creditmart.sources.raw import Sources
 from creditmart.sources.snapshots import SnapshotTable
 from tests import tables
@@ -57,3 +59,21 @@ def test_the_core_store_is_written_straight_from_its_join(mart, sources, write_p
     stored = core.backfill_features(mart, sources, [JULY])
     assert tables.bag(stored, "loan_id", "fe_sum") == {("L1", 20): 1}
     assert not any("REBALANCE" in plan for plan in write_plans.values())
+
+
+def test_extended_profiles_are_not_shuffled_once_repeated(mart, sources, write_plans):
+    stored = extended.store_extended_financials(mart, sources, DATES)
+    assert sorted(tables.column(stored, "processing_date")) == [JULY, AUGUST]
+    assert not any("REBALANCE" in plan for plan in write_plans.values())
+    (file,) = Path(mart.extended_financials.folder(JULY)).glob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize("words, most_kept", [(joins.BITMAP_WORDS, 105), (1, 1000)])
+def test_thinning_a_table_for_a_join_loses_no_match(spark, monkeypatch, words, most_kept):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    base = spark.range(0, 1000, 10)
+    thinned = joins.possible_matches(spark.range(1000), base.union(base), ["id"])
+    kept = tables.column(thinned, "id")
+    assert sorted(key for key in kept if key % 10 == 0) == list(range(0, 1000, 10))
+    assert len(kept) <= most_kept
