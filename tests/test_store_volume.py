@@ -77,3 +77,9 @@ def test_thinning_a_table_for_a_join_loses_no_match(spark, monkeypatch, words, m
     kept = tables.column(thinned, "id")
     assert sorted(key for key in kept if key % 10 == 0) == list(range(0, 1000, 10))
     assert len(kept) <= most_kept
+
+
+def test_a_datamart_regroups_only_its_labels(mart, sources, write_plans):
+    counts = tables.bag(core.build_datamart(mart, sources, DATES))
+    assert {("bronze_loan", JULY, 1), ("bronze_loan", AUGUST, 0)} < set(counts)
+    assert [path for path, plan in write_plans.items() if "REBALANCE" in plan] == [mart.labels.path]
