@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from creditmart.analysis.stores import feature_summary
 from creditmart.jobs import core, extended, landing
 from creditmart.operators import joins
 from creditmart.sources.raw import Sources
@@ -83,3 +84,9 @@ def test_a_datamart_regroups_only_its_labels(mart, sources, write_plans):
     counts = tables.bag(core.build_datamart(mart, sources, DATES))
     assert {("bronze_loan", JULY, 1), ("bronze_loan", AUGUST, 0)} < set(counts)
     assert [path for path, plan in write_plans.items() if "REBALANCE" in plan] == [mart.labels.path]
+
+
+def test_a_summarised_store_is_joined_from_thinned_tables(mart, sources, write_plans):
+    summary = feature_summary(extended.backfill_extended(mart, sources, [JULY]))
+    assert ("fe_sum", 1, 20) in tables.bag(summary, "feature_name", "row_count", "mean_value")
+    assert write_plans[mart.extended_features.path].count("LeftSemi") == 3
