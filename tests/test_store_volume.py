@@ -90,3 +90,9 @@ def test_a_summarised_store_is_joined_from_thinned_tables(mart, sources, write_p
     summary = feature_summary(extended.backfill_extended(mart, sources, [JULY]))
     assert ("fe_sum", 1, 20) in tables.bag(summary, "feature_name", "row_count", "mean_value")
     assert write_plans[mart.extended_features.path].count("LeftSemi") == 3
+
+
+def test_the_extended_store_is_written_straight_from_its_join(mart, sources, write_plans):
+    stored = extended.backfill_extended(mart, sources, DATES)
+    assert tables.bag(stored, "loan_id", "snapshot_date", "fe_sum") == {("L1", JULY, 20): 1}
+    assert not any("REBALANCE" in plan for plan in write_plans.values())
