@@ -1,5 +1,7 @@
 """What the training jobs refuse, record and leave alone."""
 
+from threading import Barrier
+
 import pytest
 
 from creditmart.jobs import applications, labels, training
@@ -51,6 +53,26 @@ def test_a_challenger_must_be_strictly_better(spark, mart, monkeypatch, june_mis
             training.challenge_model(mart, clicks, LATER.model_version, window)
 
 
+def test_incumbent_and_challenger_are_judged_side_by_side(spark, mart, monkeypatch):
+    monkeypatch.setattr(training, "draw_settings", lambda trials: [STUMP])
+    labels.backfill_labels(mart, ledger(spark, *LOANS), MONTHS)
+    clicks = clickstream(spark, *(key | {"fe_1": float(n % 2)} for n, key in enumerate(KEYS)))
+    split = training.stratified_split(training.training_set(mart.labels.read(), clicks, EARLIER))
+    incumbent = training.register_model(mart, split, EARLIER, STUMP)
+    judge, both_started, judged = training.reloaded_oot_auc, Barrier(2, timeout=30), []
+
+    def meeting(mart, name, split):
+        judged.append(name)
+        # The first call only confirms that the challenger was saved whole.
+        if len(judged) > 1:
+            both_started.wait()
+        return judge(mart, name, split)
+
+    monkeypatch.setattr(training, "reloaded_oot_auc", meeting)
+    report = training.challenge_model(mart, clicks, incumbent, LATER)
+    assert column(report, "holdout_auc") == [1.0, 1.0] and len(judged) == 3
+
+
 def test_applications_are_scored_on_what_was_known_at_their_start(spark, mart, tmp_path):
     known = [
         {"customer_id": str(n), "occupation": "AB"[n % 2], "snapshot_date": "2023-01-01"}
