@@ -1,7 +1,7 @@
 """How much work the search does, and that it does it on all rows."""
 
 from creditmart.jobs.training import Tuning
-from creditmart.modeling import boosting, search
+from creditmart.modeling import boosting, evaluation, search
 from tests.tables import column
 
 
@@ -33,3 +33,20 @@ def test_trials_are_fitted_on_all_rows_by_default(spark, monkeypatch):
     monkeypatch.setattr(search, "fit_trees", counting)
     found = search.random_search_cv(small.vectors, [boosting.Setting(trees=1)])
     assert fitted_rows == [40, 40, 40, 60] and column(found.trials, "is_best") == [1]
+
+
+def test_settings_that_share_a_fit_are_scored_in_one_pass(spark, monkeypatch):
+    rows = labelled(spark, 120)
+    tried = [boosting.Setting(trees=trees, max_depth=1) for trees in (1, 4)]
+    alone = [search.random_search_cv(rows, [one], features=["x", "y"]).trials for one in tried]
+    expected = [column(trials, "cv_auc")[0] for trials in alone]
+    passes, slices = [], evaluation.ordered_slices
+
+    def counting(*arguments):
+        passes.append(arguments)
+        return slices(*arguments)
+
+    monkeypatch.setattr(evaluation, "ordered_slices", counting)
+    together = search.random_search_cv(rows, tried, features=["x", "y"]).trials
+    assert column(together, "cv_auc") == expected and expected[0] != expected[1]
+    assert len(passes) == 3
